@@ -100,3 +100,56 @@ def legacy_chat_migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_records(decoded_legacy(spark, tables_dir)).select(
         *LEGACY_KEY, chat_message_value().alias("value")
     )
+
+
+# DuckDB reference SQL over the table views, used by the tests as an independent check.
+# Topic decoding with DuckDB's JSON reader; both queries below build on it.
+CHAT_DECODED_CTE = """
+src AS (
+  SELECT topic, "partition", "offset", "timestamp" AS broker_time,
+         CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key_text,
+         CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v
+  FROM chat_messages
+), parsed AS (
+  SELECT *,
+    CASE WHEN v IS NULL OR v = '' OR NOT json_valid(v) THEN false ELSE json_type(v) = 'OBJECT' END AS is_obj
+  FROM src
+), typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(v, '$.timestamp') END AS ts_type,
+    CASE WHEN is_obj THEN json_extract_string(v, '$.timestamp') END AS ts_text,
+    CASE WHEN is_obj THEN json_type(v, '$.answer') END AS answer_type
+  FROM parsed
+), ms AS (
+  SELECT *,
+    CASE
+      WHEN ts_type IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST(ts_text AS BIGINT)
+      WHEN ts_type = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(ts_text AS DOUBLE)) AS BIGINT)
+      WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, '-?[0-9]+') THEN TRY_CAST(ts_text AS BIGINT)
+    END AS ts_raw
+  FROM typed
+), decoded AS (
+  SELECT topic, "partition", "offset", broker_time, key_text, v,
+    CASE WHEN is_obj THEN json_extract_string(v, '$.question') END AS question,
+    CASE WHEN is_obj THEN json_extract_string(v, '$.answer') END AS answer,
+    CASE WHEN ts_raw BETWEEN -62135596800000 AND 253402300799999 THEN ts_raw END AS ts_ms,
+    CASE
+      WHEN NOT is_obj THEN 'malformed'
+      WHEN len(list_filter(json_keys(v), lambda k: k NOT IN ('question', 'answer', 'timestamp'))) > 0 THEN 'unknown_field'
+      WHEN NOT coalesce(ts_raw BETWEEN -62135596800000 AND 253402300799999, false) THEN 'bad_timestamp'
+      WHEN answer_type IS NULL OR answer_type = 'NULL' THEN 'null_answer'
+    END AS reason
+  FROM ms
+)"""
+
+CHAT_DECODE_SQL = (
+    "WITH" + CHAT_DECODED_CTE + """
+SELECT topic, "partition", "offset", question, answer, ts_ms AS "timestamp"
+FROM decoded WHERE reason IS NULL"""
+)
+
+CHAT_REJECTS_SQL = (
+    "WITH" + CHAT_DECODED_CTE + """
+SELECT topic, "partition", "offset", key_text AS key, v AS value, reason
+FROM decoded WHERE reason IS NOT NULL"""
+)

@@ -281,3 +281,48 @@ def shard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     export_shards(placed, out_dir, ["key_id", "record_key", "created_at"])
     schema = "key_id BIGINT, record_key STRING, created_at TIMESTAMP, ip STRING"
     return spark.read.schema(schema).parquet(out_dir).select("key_id", "ip")
+
+
+# DuckDB reference SQL over the table views, used by the tests as an independent check.
+# MD5 tokens: first four digest bytes, little-endian, unsigned.
+_MD5_TOKEN = "CAST(('0x' || substr(md5({x}), 7, 2) || substr(md5({x}), 5, 2) || substr(md5({x}), 3, 2) || substr(md5({x}), 1, 2)) AS BIGINT)"
+
+_MD5_RING_CTE = """
+vnodes AS (
+  SELECT node_seq, ip, name,
+         {token} AS token
+  FROM ring_nodes, range(0, 100) r(i)
+), ring AS (
+  SELECT token, arg_max(ip, node_seq) AS ip, arg_max(name, node_seq) AS name FROM vnodes GROUP BY token
+)""".format(token=_MD5_TOKEN.format(x="('Node(ip=' || ip || ', name=' || name || ')' || CAST(i AS VARCHAR))"))
+
+RING_BUILD_MD5_SQL = "WITH" + _MD5_RING_CTE + "\nSELECT token, ip, name FROM ring"
+
+KEY_TOKENS_MD5_SQL = "SELECT key_id, " + _MD5_TOKEN.format(x="record_key") + " AS token FROM shard_keys"
+
+SHARD_ASSIGN_MD5_SQL = (
+    "WITH"
+    + _MD5_RING_CTE
+    + """,
+keys AS (SELECT key_id, record_key, """
+    + _MD5_TOKEN.format(x="record_key")
+    + """ AS token FROM shard_keys),
+lowest AS (SELECT ip, name FROM ring ORDER BY token LIMIT 1),
+placed AS (
+  SELECT k.key_id, k.record_key, k.token, r.ip, r.name
+  FROM keys k ASOF LEFT JOIN ring r ON k.token <= r.token
+)
+SELECT p.key_id, p.record_key, p.token,
+       CASE WHEN p.token IS NULL THEN NULL ELSE coalesce(p.ip, (SELECT ip FROM lowest)) END AS ip,
+       CASE WHEN p.token IS NULL THEN NULL ELSE coalesce(p.name, (SELECT name FROM lowest)) END AS name
+FROM placed p"""
+)
+
+SHARD_LOAD_MD5_SQL = (
+    "WITH placed AS ("
+    + SHARD_ASSIGN_MD5_SQL
+    + """)
+SELECT n.ip, count(p.key_id) AS n_rows
+FROM (SELECT DISTINCT ip FROM ring_nodes) n LEFT JOIN placed p ON p.ip = n.ip
+GROUP BY n.ip"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ringtide.operators.decode import accepted_records, decode_envelope, decode_legacy_lines
 from ringtide.operators.sink import ParquetRankingSink, append_new_rankings
+from ringtide.plans.chat import CHAT_DECODED_CTE
 from ringtide.operators.windows import (
     HOUR_MS,
     MINUTE_MS,
@@ -100,3 +101,38 @@ def trending_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink.seed(read_table(spark, tables_dir, "item_buy_counts"))
     append_new_rankings(ranked, sink)
     return sink.read()
+
+
+# DuckDB reference SQL: batch sliding-window Top-N over the decoded topic.
+def _topn_sql(item: str, size_minutes: int, slide_minutes: int, n: int, extra_filter: str = "") -> str:
+    return (
+        "WITH" + CHAT_DECODED_CTE + f""",
+kept AS (
+  SELECT {item} AS item_id, ts_ms FROM decoded
+  WHERE reason IS NULL AND contains(answer, 'answer') {extra_filter}
+), counts AS (
+  SELECT (CAST(floor(ts_ms / ({slide_minutes} * 60000.0)) AS BIGINT) + i) * {slide_minutes} * 60000 AS window_end_ms,
+         item_id, count(*) AS cnt
+  FROM kept, range(1, {size_minutes // slide_minutes} + 1) g(i)
+  GROUP BY 1, 2
+)
+SELECT window_end_ms, item_id, cnt,
+       row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS rnk
+FROM counts QUALIFY rnk <= {n}"""
+    )
+
+
+TRENDING_TOPN_SQL = _topn_sql("answer", 60, 1, 5)
+TRENDING_TOP3_SQL = _topn_sql("answer", 60, 1, 3)
+TRENDING_TOPN_HOURLY_SQL = _topn_sql("answer", 60, 60, 5)
+TRENDING_TOPN_BY_QUESTION_SQL = _topn_sql("question", 60, 1, 5, "AND question IS NOT NULL")
+
+SLIDING_COUNTS_SQL = (
+    "WITH"
+    + CHAT_DECODED_CTE
+    + """
+SELECT (CAST(floor(ts_ms / 60000.0) AS BIGINT) + i) * 60000 AS window_end_ms, answer AS item_id, count(*) AS cnt
+FROM decoded, range(1, 61) g(i)
+WHERE reason IS NULL AND contains(answer, 'answer')
+GROUP BY 1, 2"""
+)

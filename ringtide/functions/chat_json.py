@@ -1,10 +1,10 @@
-"""Column expressions that decode, validate and encode chat records.
+"""Decoding, validating and encoding chat records with built-in expressions.
 
 A chat record is a JSON object with exactly the fields ``question``, ``answer``
 and ``timestamp`` (epoch milliseconds). Values are read with one fixed schema;
 the timestamp is read as a VARIANT so that a JSON number and a JSON string can be
-told apart without a second parse. Everything here is a built-in expression and
-stays inside whole-stage code generation.
+told apart without a second parse. Everything here runs on the JVM as built-in
+expressions; no row goes through Python.
 
 Validation gives the first failing reason, in this order:
 
@@ -17,7 +17,7 @@ Validation gives the first failing reason, in this order:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The fixed value schema of a chat message.
@@ -98,33 +98,38 @@ def packed_timestamp_digits(ts: Column) -> Column:
     return F.when((is_int | (kind == "STRING")) & text.rlike(r"^[0-9]{17}$"), text)
 
 
-def decode_chat_json(text: Column, timestamp_rule: str = "lenient") -> Column:
-    """Decode one JSON chat message into a struct.
+def decode_chat_json(df: DataFrame, text: str, timestamp_rule: str = "lenient") -> DataFrame:
+    """Add the decoded fields of the JSON chat message in column ``text``.
 
-    Fields: ``question``, ``answer``, ``timestamp`` (epoch ms), ``reason`` (null
-    when the message is accepted) and ``raw_timestamp`` (the VARIANT as read, for
-    repair jobs). ``timestamp_rule`` is ``"lenient"`` for the topic and
-    ``"legacy"`` for the JSON-lines dump.
+    Added columns: ``question``, ``answer``, ``timestamp`` (epoch ms),
+    ``reason`` (null when the message is accepted) and ``raw_timestamp`` (the
+    VARIANT as read, for repair jobs). ``timestamp_rule`` is ``"lenient"`` for
+    the topic and ``"legacy"`` for the JSON-lines dump.
+
+    The work is split into successive projections so that each parse runs
+    once per row: Catalyst does not merge a projection into the next one when
+    that would repeat a non-trivial expression such as ``from_json``.
     """
-    rec = F.from_json(text, VALUE_SCHEMA)
-    keys = F.json_object_keys(text)
-    unknown = F.exists(keys, lambda k: ~k.isin(*CHAT_FIELDS))
-    raw_ts = rec.getField("timestamp")
-    ms = legacy_timestamp_ms(raw_ts) if timestamp_rule == "legacy" else lenient_timestamp_ms(raw_ts)
-    answer = rec.getField("answer")
-    reason = (
-        F.when(text.isNull() | (text == "") | keys.isNull(), F.lit(MALFORMED))
-        .when(unknown, F.lit(UNKNOWN_FIELD))
-        .when(ms.isNull(), F.lit(BAD_TIMESTAMP))
-        .when(answer.isNull(), F.lit(NULL_ANSWER))
+    to_ms = legacy_timestamp_ms if timestamp_rule == "legacy" else lenient_timestamp_ms
+    parsed = df.withColumn("_rec", F.from_json(F.col(text), VALUE_SCHEMA)).withColumn(
+        "_keys", F.json_object_keys(F.col(text))
     )
-    return F.struct(
-        rec.getField("question").alias("question"),
-        answer.alias("answer"),
-        ms.alias("timestamp"),
-        reason.alias("reason"),
-        raw_ts.alias("raw_timestamp"),
+    fields = parsed.select(
+        "*",
+        F.col("_rec.question").alias("question"),
+        F.col("_rec.answer").alias("answer"),
+        F.col("_rec.timestamp").alias("raw_timestamp"),
+        (F.col(text).isNull() | (F.col(text) == "") | F.col("_keys").isNull()).alias("_malformed"),
+        F.exists("_keys", lambda k: ~k.isin(*CHAT_FIELDS)).alias("_unknown"),
+    ).drop("_rec", "_keys")
+    timed = fields.withColumn("timestamp", to_ms(F.col("raw_timestamp")))
+    reason = (
+        F.when(F.col("_malformed"), F.lit(MALFORMED))
+        .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
+        .when(F.col("timestamp").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("answer").isNull(), F.lit(NULL_ANSWER))
     )
+    return timed.withColumn("reason", reason).drop("_malformed", "_unknown")
 
 
 def encode_chat_json(question: Column, answer: Column, timestamp_ms: Column) -> Column:

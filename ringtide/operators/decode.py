@@ -24,16 +24,15 @@ def decode_envelope(envelope: DataFrame) -> DataFrame:
     value as UTF-8 text, and the decoded fields ``question``, ``answer``,
     ``timestamp`` (epoch ms), ``reason`` and ``raw_timestamp``.
     """
-    value_text = F.col("value").cast("string")
-    return envelope.select(
+    texts = envelope.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
         F.col("key").cast("string").alias("key"),
-        value_text.alias("value"),
-        decode_chat_json(value_text).alias("rec"),
-    ).select("*", "rec.*").drop("rec")
+        F.col("value").cast("string").alias("value"),
+    )
+    return decode_chat_json(texts, "value")
 
 
 def accepted_records(decoded: DataFrame) -> DataFrame:
@@ -63,14 +62,10 @@ def decode_legacy_lines(lines: DataFrame) -> DataFrame:
     Returns file_name, line_no, the stored line, and the decoded fields with the
     legacy timestamp rule (13-digit epoch ms or 17-digit packed calendar time).
     """
-    cleaned = clean_legacy_line(F.col("line"))
-    return (
-        lines.select(*LEGACY_KEY, "line", cleaned.alias("text"))
-        .where(F.col("text") != "")
-        .select(*LEGACY_KEY, "line", decode_chat_json(F.col("text"), "legacy").alias("rec"))
-        .select("*", "rec.*")
-        .drop("rec")
+    cleaned = lines.select(*LEGACY_KEY, "line", clean_legacy_line(F.col("line")).alias("text")).where(
+        F.col("text") != ""
     )
+    return decode_chat_json(cleaned, "text", "legacy").drop("text")
 
 
 def chat_message_value() -> F.Column:

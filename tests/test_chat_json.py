@@ -42,13 +42,9 @@ CASES = [
 
 
 def _decode(spark, texts, rule="lenient"):
-    df = spark.createDataFrame([(t,) for t in texts], "v string")
-    return [
-        tuple(r)
-        for r in df.select(decode_chat_json(F.col("v"), rule).alias("d"))
-        .select("d.question", "d.answer", "d.timestamp", "d.reason")
-        .collect()
-    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    decoded = decode_chat_json(df, "v", rule).orderBy("i")
+    return [tuple(r) for r in decoded.select("question", "answer", "timestamp", "reason").collect()]
 
 
 def test_topic_rules(spark):

@@ -60,29 +60,27 @@ def packed_to_epoch_ms(digits: Column) -> Column:
     return F.when(digits.rlike(r"^[0-9]{17}$"), F.unix_millis(stamp))
 
 
-def lenient_timestamp_ms(ts: Column) -> Column:
+def lenient_timestamp_ms(kind: Column, text: Column, number: Column) -> Column:
     """Epoch ms from the topic's timestamp field, or null when it is not acceptable.
 
-    Accepts a JSON number (a fraction is cut toward zero) or a string holding a
-    whole number; the value must lie within the years 1 to 9999.
+    ``kind`` is the field's ``schema_of_variant``, ``text`` its string form and
+    ``number`` its decimal value. Accepts a JSON number (a fraction is cut toward
+    zero) or a string holding a whole number, within the years 1 to 9999.
     """
-    kind = F.schema_of_variant(ts)
     _, is_num = _number_kind(kind)
-    as_number = F.try_variant_get(ts, "$", "decimal(38,6)").try_cast("bigint")
-    text = F.try_variant_get(ts, "$", "string")
     as_string = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
-    ms = F.when(is_num, as_number).when(kind == "STRING", as_string)
+    ms = F.when(is_num, number.try_cast("bigint")).when(kind == "STRING", as_string)
     return F.when(_in_range(ms), ms)
 
 
-def legacy_timestamp_ms(ts: Column) -> Column:
+def legacy_timestamp_ms(kind: Column, text: Column, number: Column) -> Column:
     """Epoch ms from the legacy dump's timestamp field, or null when not acceptable.
 
     The value must be a JSON integer: 17 digits are a packed calendar time
     (see :func:`packed_to_epoch_ms`) and 13 digits are already epoch ms.
     """
-    is_int, _ = _number_kind(F.schema_of_variant(ts))
-    digits = F.when(is_int, F.try_variant_get(ts, "$", "string"))
+    is_int, _ = _number_kind(kind)
+    digits = F.when(is_int, text)
     ms = (
         F.when(digits.rlike(r"^[0-9]{17}$"), packed_to_epoch_ms(digits))
         .when(digits.rlike(r"^[0-9]{13}$"), digits.try_cast("bigint"))
@@ -98,6 +96,9 @@ def packed_timestamp_digits(ts: Column) -> Column:
     return F.when((is_int | (kind == "STRING")) & text.rlike(r"^[0-9]{17}$"), text)
 
 
+DECODED_FIELDS = ("question", "answer", "timestamp", "reason", "raw_timestamp")
+
+
 def decode_chat_json(df: DataFrame, text: str, timestamp_rule: str = "lenient") -> DataFrame:
     """Add the decoded fields of the JSON chat message in column ``text``.
 
@@ -106,30 +107,52 @@ def decode_chat_json(df: DataFrame, text: str, timestamp_rule: str = "lenient")
     VARIANT as read, for repair jobs). ``timestamp_rule`` is ``"lenient"`` for
     the topic and ``"legacy"`` for the JSON-lines dump.
 
-    The work is split into successive projections so that each parse runs
-    once per row: Catalyst does not merge a projection into the next one when
-    that would repeat a non-trivial expression such as ``from_json``.
+    Each parse runs once per row:
+
+    * the work is split into successive projections, which Catalyst does not
+      merge when that would repeat a non-trivial expression such as
+      ``from_json``;
+    * the result passes through a one-row generator (``inline``), so a filter
+      on ``reason`` stays above the parse instead of being pushed into the scan
+      with the parse copied into its condition.
     """
     to_ms = legacy_timestamp_ms if timestamp_rule == "legacy" else lenient_timestamp_ms
+    passthrough = [c for c in df.columns if c not in DECODED_FIELDS]
     parsed = df.withColumn("_rec", F.from_json(F.col(text), VALUE_SCHEMA)).withColumn(
         "_keys", F.json_object_keys(F.col(text))
     )
     fields = parsed.select(
-        "*",
+        *passthrough,
         F.col("_rec.question").alias("question"),
         F.col("_rec.answer").alias("answer"),
         F.col("_rec.timestamp").alias("raw_timestamp"),
         (F.col(text).isNull() | (F.col(text) == "") | F.col("_keys").isNull()).alias("_malformed"),
         F.exists("_keys", lambda k: ~k.isin(*CHAT_FIELDS)).alias("_unknown"),
-    ).drop("_rec", "_keys")
-    timed = fields.withColumn("timestamp", to_ms(F.col("raw_timestamp")))
+    )
+    parts = fields.select(
+        "*",
+        F.schema_of_variant("raw_timestamp").alias("_kind"),
+        F.try_variant_get("raw_timestamp", "$", "string").alias("_ts_text"),
+        F.try_variant_get("raw_timestamp", "$", "decimal(38,6)").alias("_ts_number"),
+    )
+    timed = parts.select(
+        *passthrough,
+        "question",
+        "answer",
+        "raw_timestamp",
+        "_malformed",
+        "_unknown",
+        to_ms(F.col("_kind"), F.col("_ts_text"), F.col("_ts_number")).alias("timestamp"),
+    )
     reason = (
         F.when(F.col("_malformed"), F.lit(MALFORMED))
         .when(F.col("_unknown"), F.lit(UNKNOWN_FIELD))
         .when(F.col("timestamp").isNull(), F.lit(BAD_TIMESTAMP))
         .when(F.col("answer").isNull(), F.lit(NULL_ANSWER))
     )
-    return timed.withColumn("reason", reason).drop("_malformed", "_unknown")
+    out_cols = [*passthrough, "question", "answer", "timestamp", "reason", "raw_timestamp"]
+    decoded = timed.withColumn("reason", reason).select(*out_cols)
+    return decoded.select(F.inline(F.array(F.struct(*out_cols))))
 
 
 def encode_chat_json(question: Column, answer: Column, timestamp_ms: Column) -> Column:

@@ -21,14 +21,14 @@ from ringtide.operators.decode import (
 )
 from ringtide.operators.sequence import with_global_index
 from ringtide.session import use_utc
-from ringtide.sources.tables import read_table
+from ringtide.sources.tables import read_table, read_topic
 
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
 
 
 def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return decode_envelope(read_table(spark, tables_dir, "chat_messages"))
+    return decode_envelope(read_topic(spark, tables_dir))
 
 
 def decoded_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ringtide.operators.decode import accepted_records, decode_envelope
 from ringtide.operators.watermark import with_batch_watermark
 from ringtide.operators.windows import MINUTE_MS, counts_only, sliding_counts, top_n_per_window
 from ringtide.session import use_utc
-from ringtide.sources.tables import read_table
+from ringtide.sources.tables import read_table, read_topic
 
 TRENDING_DELAY_MS = 10_000
 SENSOR_DELAY_MS = 5_000
@@ -32,7 +32,7 @@ def marked_topic_records(spark: SparkSession, tables_dir: str, envelope: DataFra
     """Accepted topic records with their arrival second's ``watermark_ms`` (10 s delay)."""
     use_utc(spark)
     if envelope is None:
-        envelope = read_table(spark, tables_dir, "chat_messages")
+        envelope = read_topic(spark, tables_dir)
     records = accepted_records(decode_envelope(envelope))
     return with_batch_watermark(records, F.col("broker_time"), F.col("timestamp"), TRENDING_DELAY_MS)
 

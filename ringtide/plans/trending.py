@@ -23,7 +23,7 @@ from ringtide.operators.windows import (
     window_reports,
 )
 from ringtide.session import run_dir, use_utc
-from ringtide.sources.tables import read_table
+from ringtide.sources.tables import read_table, read_topic
 
 # The answer filter of the trending job: keep answers containing this text.
 ANSWER_MARK = "answer"
@@ -36,7 +36,7 @@ def answer_filter(answer: Column) -> Column:
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return accepted_records(decode_envelope(read_table(spark, tables_dir, "chat_messages")))
+    return accepted_records(decode_envelope(read_topic(spark, tables_dir)))
 
 
 def trending_counts(

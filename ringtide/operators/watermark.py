@@ -36,7 +36,7 @@ def batch_watermarks(
     delay_ms: int,
     carried_max_ms: int | None = None,
 ) -> DataFrame:
-    """(arrival_second, watermark_ms) for every arrival second present in ``rows``.
+    """(arrival_second, second_max, watermark_ms) for every arrival second present in ``rows``.
 
     ``carried_max_ms`` is the largest event time seen before ``rows`` (by a
     stream's earlier micro-batches); it seeds the running maximum.
@@ -61,24 +61,46 @@ def batch_watermarks(
         per_second.select(
             "arrival_second",
             "arrival_day",
+            "second_max",
             F.max("second_max").over(earlier_in_day).alias("before_in_day"),
         )
         .join(day_prefix, "arrival_day")
         .select(
             "arrival_second",
+            "second_max",
             (F.greatest("before_in_day", "before_day", carried) - F.lit(delay_ms)).alias("watermark_ms"),
         )
     )
 
 
+def attach_watermarks(keyed: DataFrame, marks: DataFrame) -> DataFrame:
+    """Join each row (with ``arrival_second``) to its second's ``watermark_ms``.
+
+    ``marks`` is one row per arrival second, bounded by the time span rather
+    than the data volume; it is materialised, counted and broadcast when small
+    enough, else joined by shuffle.
+    """
+    lookup = checked_broadcast(marks.select("arrival_second", "watermark_ms").checkpoint())
+    return keyed.join(lookup, "arrival_second", "left")
+
+
 def with_batch_watermark(
     rows: DataFrame,
     arrival_time: Column,
     event_ms: Column,
     delay_ms: int,
     carried_max_ms: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
-    """``rows`` plus ``arrival_second`` and its batch's ``watermark_ms`` (null when unset)."""
+    """``rows`` plus ``arrival_second`` and its batch's ``watermark_ms`` (null when unset).
+
+    The rows are read twice (per-second maxima, then the join). With
+    ``materialize`` they are checkpointed first, so an expensive upstream (JSON
+    decoding) runs once; pass ``False`` when ``rows`` is already persisted.
+    Select only the columns needed before calling this.
+    """
     keyed = rows.withColumn("arrival_second", arrival_second(arrival_time))
+    if materialize:
+        keyed = keyed.checkpoint()
     marks = batch_watermarks(keyed, F.col("arrival_second"), event_ms, delay_ms, carried_max_ms)
-    return keyed.join(checked_broadcast(marks.checkpoint()), "arrival_second", "left")
+    return attach_watermarks(keyed, marks)

@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtide.operators.watermark import with_batch_watermark
+from ringtide.operators.watermark import arrival_second, attach_watermarks, batch_watermarks
 from ringtide.operators.windows import HOUR_MS, MINUTE_MS, sliding_counts
 
 COUNTS_SCHEMA = "window_end_ms BIGINT, item_id STRING, cnt BIGINT"
@@ -46,6 +46,8 @@ class WindowRule:
 
 
 Emitter = Callable[[DataFrame, str], None]
+# A prepared micro-batch: its rows, or its rows and the cached frames to release afterwards.
+Prepared = DataFrame | tuple[DataFrame, list[DataFrame]]
 
 
 class WindowedCountState:
@@ -87,7 +89,8 @@ class WindowedCounter:
     """``foreachBatch`` handler: per-arrival-second watermarks, window counts, emission.
 
     ``prepare`` turns a micro-batch into rows with ``item_id`` (null for rows that
-    only advance time), ``event_ms`` and ``arrival_time``.
+    only advance time), ``event_ms`` and ``arrival_time``; it may also return
+    frames it cached, which are released when the batch is done.
     """
 
     def __init__(
@@ -95,7 +98,7 @@ class WindowedCounter:
         spark: SparkSession,
         state_dir: str,
         rule: WindowRule,
-        prepare: Callable[[DataFrame, int], DataFrame],
+        prepare: Callable[[DataFrame, int], Prepared],
         emit: Emitter,
     ):
         self.state = WindowedCountState(spark, state_dir)
@@ -106,12 +109,17 @@ class WindowedCounter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rule = self.rule
         carried_max, open_counts = self.state.load(batch_id - 1)
-        rows = self.prepare(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared = self.prepare(batch, batch_id)
+        rows, held = prepared if isinstance(prepared, tuple) else (prepared, [])
+        keyed = rows.withColumn("arrival_second", arrival_second(F.col("arrival_time"))).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
-            batch_max = rows.agg(F.max("event_ms")).first()[0]
-            marked = with_batch_watermark(
-                rows, F.col("arrival_time"), F.col("event_ms"), rule.delay_ms, carried_max
-            )
+            marks = batch_watermarks(
+                keyed, F.col("arrival_second"), F.col("event_ms"), rule.delay_ms, carried_max
+            ).checkpoint()
+            batch_max = marks.agg(F.max("second_max")).first()[0]
+            marked = attach_watermarks(keyed, marks)
             counts = sliding_counts(
                 marked,
                 F.col("item_id"),
@@ -137,7 +145,9 @@ class WindowedCounter:
             self.emit(closed, str(batch_id))
             self.state.save(batch_id, new_max, still_open)
         finally:
-            rows.unpersist()
+            keyed.unpersist()
+            for df in held:
+                df.unpersist()
 
     def flush(self) -> None:
         """Close every open window: the input has ended."""

@@ -26,4 +26,20 @@ def reference_sql() -> dict[str, str]:
         "key_tokens_md5": sharding.KEY_TOKENS_MD5_SQL,
         "shard_assign_md5": sharding.SHARD_ASSIGN_MD5_SQL,
         "shard_load_md5": sharding.SHARD_LOAD_MD5_SQL,
+        "ring_build_murmur": sharding.RING_BUILD_MURMUR_SQL,
+        "key_tokens_murmur": sharding.KEY_TOKENS_MURMUR_SQL,
+        "shard_assign_murmur": sharding.SHARD_ASSIGN_MURMUR_SQL,
+        "shard_load": sharding.SHARD_LOAD_SQL,
+        "shard_assign_messages": sharding.SHARD_ASSIGN_MESSAGES_SQL,
+        "shard_load_messages": sharding.SHARD_LOAD_MESSAGES_SQL,
+        "ring_collisions_plain": sharding.RING_COLLISIONS_PLAIN_SQL,
+        "ring_ownership_share": sharding.RING_OWNERSHIP_SHARE_SQL,
+        "ring_apply_changes": sharding.RING_APPLY_CHANGES_SQL,
+        "shard_moves_per_change": sharding.SHARD_MOVES_PER_CHANGE_SQL,
+        "shard_move_matrix": sharding.SHARD_MOVE_MATRIX_SQL,
+        "shard_load_final": sharding.SHARD_LOAD_FINAL_SQL,
+        "shard_moves_add": sharding.SHARD_MOVES_ADD_SQL,
+        "shard_moves_remove": sharding.SHARD_MOVES_REMOVE_SQL,
+        "shard_moves_add_md5": sharding.SHARD_MOVES_ADD_MD5_SQL,
+        "shard_moves_remove_md5": sharding.SHARD_MOVES_REMOVE_MD5_SQL,
     }

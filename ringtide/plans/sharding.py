@@ -326,3 +326,228 @@ SELECT n.ip, count(p.key_id) AS n_rows
 FROM (SELECT DISTINCT ip FROM ring_nodes) n LEFT JOIN placed p ON p.ip = n.ip
 GROUP BY n.ip"""
 )
+
+
+# MurmurHash64A (seed 0x1234ABCD) of a string's UTF-8 bytes as a DuckDB expression on
+# unsigned 128-bit integers reduced modulo 2^64; single-element list_transform calls bind
+# intermediate values once.
+_P = "18446744073709551616::UHUGEINT"
+_M = "14313749767032793493::UHUGEINT"
+
+
+def _le_hex(hex_text: str) -> str:
+    """A hex byte string read little-endian, as a '0x…' literal text."""
+    return (
+        f"('0x' || array_to_string(list_transform(range(length({hex_text}) // 2 - 1, -1, -1), "
+        f"lambda mm_j: substr({hex_text}, 2 * mm_j + 1, 2)), ''))"
+    )
+
+
+def _murmur_sql(x: str) -> str:
+    h = f"hex(encode({x}))"
+    n = f"octet_length(encode({x}))"
+    mix = f"list_transform([(({{k}}) * {_M}) % {_P}], lambda mm_k1: ((xor(mm_k1, mm_k1 >> 47)) * {_M}) % {_P})[1]"
+    block = f"CAST({_le_hex(f'substr({h}, 16 * mm_i + 1, 16)')} AS UHUGEINT)"
+    blocks = f"list_transform(range({n} // 8), lambda mm_i: {mix.format(k=block)})"
+    seed = f"xor(305441741::UHUGEINT, (({n})::UHUGEINT * {_M}) % {_P})"
+    body = f"list_reduce(list_prepend({seed}, {blocks}), lambda mm_acc, mm_k: (xor(mm_acc, mm_k) * {_M}) % {_P})"
+    tail = f"CAST({_le_hex(f'substr({h}, 16 * ({n} // 8) + 1)')} AS UHUGEINT)"
+    with_tail = f"CASE WHEN {n} % 8 = 0 THEN {body} ELSE (xor({body}, {tail}) * {_M}) % {_P} END"
+    final = (
+        f"list_transform([{with_tail}], lambda mm_a: list_transform([(xor(mm_a, mm_a >> 47) * {_M}) % {_P}], "
+        f"lambda mm_b: xor(mm_b, mm_b >> 47))[1])[1]"
+    )
+    return (
+        f"(CASE WHEN {x} IS NULL THEN NULL ELSE list_transform([{final}], lambda mm_u: CASE WHEN mm_u >= 9223372036854775808::UHUGEINT "
+        f"THEN CAST(CAST(mm_u AS HUGEINT) - 18446744073709551616::HUGEINT AS BIGINT) ELSE CAST(mm_u AS BIGINT) END)[1] END)"
+    )
+
+
+_NODE_LABEL = "('Node(ip=' || ip || ', name=' || name || ')' || CAST(i AS VARCHAR))"
+
+_MURMUR_RING_CTE = f"""
+vnodes AS (
+  SELECT node_seq, ip, name, {_murmur_sql(_NODE_LABEL)} AS token
+  FROM ring_nodes, range(0, 100) r(i)
+), ring AS (
+  SELECT token, arg_max(ip, node_seq) AS ip, arg_max(name, node_seq) AS name FROM vnodes GROUP BY token
+)"""
+
+RING_BUILD_MURMUR_SQL = "WITH" + _MURMUR_RING_CTE + "\nSELECT token, ip, name FROM ring"
+
+KEY_TOKENS_MURMUR_SQL = "SELECT key_id, " + _murmur_sql("record_key") + " AS token FROM shard_keys"
+
+
+def _assign_sql(ring_cte: str, token_of, source: str, key_expr: str, id_cols: str) -> str:
+    """Place rows of ``source`` on ``ring``: next token at or above, else the smallest."""
+    return f"""WITH{ring_cte},
+items AS (SELECT {id_cols}, {key_expr} AS key_text, {token_of('key_text_src')} AS token FROM (
+  SELECT *, {key_expr} AS key_text_src FROM {source})),
+lowest AS (SELECT ip, name FROM ring ORDER BY token LIMIT 1),
+placed AS (SELECT i.*, r.ip AS r_ip, r.name AS r_name FROM items i ASOF LEFT JOIN ring r ON i.token <= r.token)
+SELECT *, CASE WHEN token IS NULL THEN NULL ELSE coalesce(r_ip, (SELECT ip FROM lowest)) END AS ip,
+          CASE WHEN token IS NULL THEN NULL ELSE coalesce(r_name, (SELECT name FROM lowest)) END AS name
+FROM placed"""
+
+
+SHARD_ASSIGN_MURMUR_SQL = (
+    "SELECT key_id, key_text AS record_key, token, ip, name FROM ("
+    + _assign_sql(_MURMUR_RING_CTE, _murmur_sql, "shard_keys", "record_key", "key_id")
+    + ")"
+)
+
+SHARD_LOAD_SQL = (
+    "WITH placed AS ("
+    + SHARD_ASSIGN_MURMUR_SQL
+    + """)
+SELECT n.ip, count(p.key_id) AS n_rows
+FROM (SELECT DISTINCT ip FROM ring_nodes) n LEFT JOIN placed p ON p.ip = n.ip
+GROUP BY n.ip"""
+)
+
+_MESSAGES_PLACED = (
+    "SELECT topic, \"partition\", \"offset\", token, ip FROM ("
+    + _assign_sql(
+        _MURMUR_RING_CTE,
+        _murmur_sql,
+        "chat_messages",
+        "CASE WHEN key IS NULL THEN NULL ELSE decode(key) END",
+        'topic, "partition", "offset"',
+    )
+    + ")"
+)
+
+SHARD_ASSIGN_MESSAGES_SQL = _MESSAGES_PLACED
+
+SHARD_LOAD_MESSAGES_SQL = (
+    "WITH placed AS ("
+    + _MESSAGES_PLACED
+    + """)
+SELECT n.ip, count(p.token) AS n_messages
+FROM (SELECT DISTINCT ip FROM ring_nodes) n LEFT JOIN placed p ON p.ip = n.ip
+GROUP BY n.ip"""
+)
+
+RING_COLLISIONS_PLAIN_SQL = f"""
+WITH vnodes AS (
+  SELECT node_seq, ip, name, {_murmur_sql("(name || CAST(i AS VARCHAR))")} AS token
+  FROM ring_nodes, range(0, 100) r(i)
+)
+SELECT token, arg_max(name, node_seq) AS owner_name, count(DISTINCT (ip, name)) AS n_nodes
+FROM vnodes GROUP BY token HAVING count(DISTINCT (ip, name)) >= 2"""
+
+RING_OWNERSHIP_SHARE_SQL = (
+    "WITH"
+    + _MURMUR_RING_CTE
+    + """,
+spans AS (
+  SELECT ip, token,
+         CAST(token AS HUGEINT) - coalesce(CAST(lag(token) OVER (ORDER BY token) AS HUGEINT), -9223372036854775809::HUGEINT)
+         + CASE WHEN token = min(token) OVER () THEN 9223372036854775807::HUGEINT - CAST(max(token) OVER () AS HUGEINT) ELSE 0 END
+         AS owned
+  FROM ring
+)
+SELECT n.ip, count(s.token) AS n_tokens, coalesce(CAST(sum(s.owned) AS DOUBLE) / 18446744073709551616.0, 0.0) AS share
+FROM (SELECT DISTINCT ip FROM ring_nodes) n LEFT JOIN spans s ON s.ip = n.ip
+GROUP BY n.ip"""
+)
+
+# Ring versions: version 0 is the node table; version k adds change k of the log (in change_seq order).
+_VERSIONED_RING_CTE = f"""
+changes AS (
+  SELECT row_number() OVER (ORDER BY change_seq) AS version, change_seq, lower(trim(action)) AS action, ip, name
+  FROM ring_changes
+), events AS (
+  SELECT 0 AS version, 0 AS phase, node_seq AS seq, 'add' AS action, ip, name FROM ring_nodes
+  UNION ALL
+  SELECT version, 1 AS phase, change_seq AS seq, action, ip, name FROM changes
+), event_tokens AS (
+  SELECT e.*, {_murmur_sql(_NODE_LABEL)} AS token FROM events e, range(0, 100) r(i)
+), versions AS (
+  SELECT 0 AS v UNION ALL SELECT version FROM changes
+), rings AS (
+  SELECT v AS version, token, arg_max(action, (phase, seq)) AS action,
+         arg_max(ip, (phase, seq)) AS ip, arg_max(name, (phase, seq)) AS name
+  FROM versions, event_tokens WHERE event_tokens.version <= v
+  GROUP BY v, token
+), ring_v AS (SELECT version, token, ip, name FROM rings WHERE action = 'add')"""
+
+RING_APPLY_CHANGES_SQL = (
+    "WITH"
+    + _VERSIONED_RING_CTE
+    + "\nSELECT token, ip, name FROM ring_v WHERE version = (SELECT max(v) FROM versions)"
+)
+
+_KEYS_ON_VERSIONS = f""",
+keys AS (SELECT key_id, record_key, {_murmur_sql("record_key")} AS token FROM shard_keys WHERE record_key IS NOT NULL),
+kv AS (SELECT k.*, v AS version FROM keys k, versions),
+lowest AS (SELECT version, arg_min(ip, token) AS ip FROM ring_v GROUP BY version),
+placed AS (
+  SELECT kv.key_id, kv.record_key, kv.version, coalesce(r.ip, l.ip) AS ip
+  FROM kv ASOF LEFT JOIN ring_v r ON kv.version = r.version AND kv.token <= r.token
+  LEFT JOIN lowest l ON l.version = kv.version
+)"""
+
+SHARD_MOVES_PER_CHANGE_SQL = (
+    "WITH"
+    + _VERSIONED_RING_CTE
+    + _KEYS_ON_VERSIONS
+    + """
+SELECT c.change_seq, a.key_id, a.ip AS old_ip, b.ip AS new_ip
+FROM changes c
+JOIN placed a ON a.version = c.version - 1
+JOIN placed b ON b.version = c.version AND b.key_id = a.key_id
+WHERE a.ip IS DISTINCT FROM b.ip"""
+)
+
+SHARD_MOVE_MATRIX_SQL = (
+    "WITH moves AS (" + SHARD_MOVES_PER_CHANGE_SQL + ")\n"
+    "SELECT change_seq, old_ip, new_ip, count(*) AS n_rows FROM moves GROUP BY 1, 2, 3"
+)
+
+SHARD_LOAD_FINAL_SQL = (
+    "WITH"
+    + _VERSIONED_RING_CTE
+    + _KEYS_ON_VERSIONS
+    + """
+SELECT o.ip, count(p.key_id) AS n_rows
+FROM (SELECT DISTINCT ip FROM ring_v WHERE version = (SELECT max(v) FROM versions)) o
+LEFT JOIN placed p ON p.ip = o.ip AND p.version = (SELECT max(v) FROM versions)
+GROUP BY o.ip"""
+)
+
+
+def _single_change_moves_sql(change_seq: int, token_sql) -> str:
+    """Moves between the node-table ring and that ring with one logged change applied."""
+    label = _NODE_LABEL
+    return f"""
+WITH events AS (
+  SELECT 0 AS phase, node_seq AS seq, 'add' AS action, ip, name, 0 AS v FROM ring_nodes
+  UNION ALL
+  SELECT 1, change_seq, lower(trim(action)), ip, name, 1 FROM ring_changes WHERE change_seq = {change_seq}
+), event_tokens AS (SELECT e.*, {token_sql(label)} AS token FROM events e, range(0, 100) r(i)),
+rings AS (
+  SELECT w.v AS version, token, arg_max(action, (phase, seq)) AS action, arg_max(ip, (phase, seq)) AS ip
+  FROM (VALUES (0), (1)) w(v), event_tokens WHERE event_tokens.v <= w.v GROUP BY w.v, token
+), ring_v AS (SELECT version, token, ip FROM rings WHERE action = 'add'),
+keys AS (SELECT key_id, record_key, {token_sql("record_key")} AS token FROM shard_keys WHERE record_key IS NOT NULL),
+kv AS (SELECT k.*, w.v AS version FROM keys k, (VALUES (0), (1)) w(v)),
+lowest AS (SELECT version, arg_min(ip, token) AS ip FROM ring_v GROUP BY version),
+placed AS (
+  SELECT kv.key_id, kv.record_key, kv.version, coalesce(r.ip, l.ip) AS ip
+  FROM kv ASOF LEFT JOIN ring_v r ON kv.version = r.version AND kv.token <= r.token
+  LEFT JOIN lowest l ON l.version = kv.version
+)
+SELECT a.key_id, a.record_key, a.ip AS old_ip, b.ip AS new_ip
+FROM placed a JOIN placed b ON a.key_id = b.key_id AND a.version = 0 AND b.version = 1
+WHERE a.ip IS DISTINCT FROM b.ip"""
+
+
+def _md5_sql(x: str) -> str:
+    return _MD5_TOKEN.format(x=x)
+
+
+SHARD_MOVES_ADD_SQL = _single_change_moves_sql(1, _murmur_sql)
+SHARD_MOVES_REMOVE_SQL = _single_change_moves_sql(2, _murmur_sql)
+SHARD_MOVES_ADD_MD5_SQL = _single_change_moves_sql(1, _md5_sql)
+SHARD_MOVES_REMOVE_MD5_SQL = _single_change_moves_sql(2, _md5_sql)

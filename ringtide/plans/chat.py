@@ -103,13 +103,14 @@ def legacy_chat_migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB reference SQL over the table views, used by the tests as an independent check.
-# Topic decoding with DuckDB's JSON reader; both queries below build on it.
-CHAT_DECODED_CTE = """
+def decoded_cte(source: str = "chat_messages") -> str:
+    """CTEs ``src`` .. ``decoded``: topic messages of ``source`` decoded with DuckDB's JSON reader."""
+    return f"""
 src AS (
   SELECT topic, "partition", "offset", "timestamp" AS broker_time,
          CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key_text,
          CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v
-  FROM chat_messages
+  FROM {source}
 ), parsed AS (
   SELECT *,
     CASE WHEN v IS NULL OR v = '' OR NOT json_valid(v) THEN false ELSE json_type(v) = 'OBJECT' END AS is_obj
@@ -129,7 +130,7 @@ src AS (
     END AS ts_raw
   FROM typed
 ), decoded AS (
-  SELECT topic, "partition", "offset", broker_time, key_text, v,
+  SELECT topic, "partition", "offset", broker_time, key_text, v, ts_type, ts_text,
     CASE WHEN is_obj THEN json_extract_string(v, '$.question') END AS question,
     CASE WHEN is_obj THEN json_extract_string(v, '$.answer') END AS answer,
     CASE WHEN ts_raw BETWEEN -62135596800000 AND 253402300799999 THEN ts_raw END AS ts_ms,
@@ -142,6 +143,9 @@ src AS (
   FROM ms
 )"""
 
+
+CHAT_DECODED_CTE = decoded_cte()
+
 CHAT_DECODE_SQL = (
     "WITH" + CHAT_DECODED_CTE + """
 SELECT topic, "partition", "offset", question, answer, ts_ms AS "timestamp"
@@ -153,3 +157,74 @@ CHAT_REJECTS_SQL = (
 SELECT topic, "partition", "offset", key_text AS key, v AS value, reason
 FROM decoded WHERE reason IS NOT NULL"""
 )
+
+CHAT_PACKED_REPAIR_SQL = (
+    "WITH" + CHAT_DECODED_CTE + """
+SELECT topic, "partition", "offset", question, answer, CAST(ts_text AS BIGINT) AS packed,
+       epoch_ms(try_strptime(substr(ts_text, 1, 14), '%Y%m%d%H%M%S')) AS "timestamp"
+FROM decoded
+WHERE reason = 'bad_timestamp' AND answer IS NOT NULL
+  AND ts_type IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'VARCHAR') AND regexp_full_match(ts_text, '[0-9]{17}')
+  AND try_strptime(substr(ts_text, 1, 14), '%Y%m%d%H%M%S') IS NOT NULL"""
+)
+
+CHAT_PUBLISH_SQL = (
+    "WITH" + CHAT_DECODED_CTE + """
+SELECT 'key:' || CAST(row_number() OVER (ORDER BY broker_time, "partition", "offset") - 1 AS VARCHAR) AS key,
+       CAST(json_object('question', question, 'answer', answer, 'timestamp', ts_ms) AS VARCHAR) AS value
+FROM decoded WHERE reason IS NULL"""
+)
+
+# The legacy dump: strip a leading byte-order mark and surrounding blanks, skip empty lines,
+# and read timestamps as 13-digit epoch ms or 17-digit packed calendar times.
+LEGACY_DECODED_CTE = """
+lg_cleaned AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '^[ \t\r]+|[ \t\r]+$', '', 'g') AS v
+  FROM legacy_chat_log
+), lg_parsed AS (
+  SELECT *, CASE WHEN NOT json_valid(v) THEN false ELSE json_type(v) = 'OBJECT' END AS is_obj
+  FROM lg_cleaned WHERE v <> ''
+), lg_typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(v, '$.timestamp') END AS ts_type,
+    CASE WHEN is_obj THEN json_extract_string(v, '$.timestamp') END AS ts_text,
+    CASE WHEN is_obj THEN json_type(v, '$.answer') END AS answer_type
+  FROM lg_parsed
+), lg_ms AS (
+  SELECT *,
+    CASE
+      WHEN ts_type NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN NULL
+      WHEN regexp_full_match(ts_text, '[0-9]{17}') THEN epoch_ms(try_strptime(substr(ts_text, 1, 14), '%Y%m%d%H%M%S'))
+      WHEN regexp_full_match(ts_text, '[0-9]{13}') THEN CAST(ts_text AS BIGINT)
+    END AS ts_raw
+  FROM lg_typed
+), legacy AS (
+  SELECT file_name, line_no, line,
+    CASE WHEN is_obj THEN json_extract_string(v, '$.question') END AS question,
+    CASE WHEN is_obj THEN json_extract_string(v, '$.answer') END AS answer,
+    ts_raw AS ts_ms,
+    CASE
+      WHEN NOT is_obj THEN 'malformed'
+      WHEN len(list_filter(json_keys(v), lambda k: k NOT IN ('question', 'answer', 'timestamp'))) > 0 THEN 'unknown_field'
+      WHEN NOT coalesce(ts_raw BETWEEN -62135596800000 AND 253402300799999, false) THEN 'bad_timestamp'
+      WHEN answer_type IS NULL OR answer_type = 'NULL' THEN 'null_answer'
+    END AS reason
+  FROM lg_ms
+)"""
+
+LEGACY_CHAT_DECODE_SQL = (
+    "WITH" + LEGACY_DECODED_CTE + """
+SELECT file_name, line_no, question, answer, ts_ms AS "timestamp" FROM legacy WHERE reason IS NULL"""
+)
+
+LEGACY_CHAT_REJECTS_SQL = (
+    "WITH" + LEGACY_DECODED_CTE + """
+SELECT file_name, line_no, line, reason FROM legacy WHERE reason IS NOT NULL"""
+)
+
+LEGACY_CHAT_MIGRATE_SQL = (
+    "WITH" + LEGACY_DECODED_CTE + """
+SELECT file_name, line_no, CAST(json_object('question', question, 'answer', answer, 'timestamp', ts_ms) AS VARCHAR) AS value
+FROM legacy WHERE reason IS NULL"""
+)

@@ -16,6 +16,9 @@ from ringtide.operators.decode import accepted_records, decode_envelope
 from ringtide.operators.watermark import with_batch_watermark
 from ringtide.operators.windows import MINUTE_MS, counts_only, sliding_counts, top_n_per_window
 from ringtide.session import use_utc
+from ringtide.plans.chat import decoded_cte
+from ringtide.plans.topic import RESUME_STARTS_CTE
+from ringtide.plans.trending import counts_sql, ranked_sql, report_sql, sink_sql
 from ringtide.sources.tables import read_table, read_topic
 
 TRENDING_DELAY_MS = 10_000
@@ -105,3 +108,70 @@ def sensor_stream_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return counts.where(F.col("window_end_ms") <= final_watermark).select(
         "window_end_ms", F.col("item_id").alias("sensor_id"), "cnt"
     )
+
+
+# DuckDB reference SQL over the table views, used by the tests as an independent check.
+def arrival_marks_sql(rows: str, arrival: str, event: str, delay_ms: int) -> str:
+    """CTEs ``secs``, ``marks`` and ``marked``: each row of CTE ``rows`` with its arrival second's watermark."""
+    return f"""
+secs AS (SELECT epoch_ms({arrival}) // 1000 AS sec, max({event}) AS smax FROM {rows} GROUP BY 1),
+marks AS (
+  SELECT sec, max(smax) OVER (ORDER BY sec ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay_ms} AS wm
+  FROM secs
+),
+marked AS (SELECT r.*, m.wm FROM {rows} r JOIN marks m ON m.sec = epoch_ms(r.{arrival}) // 1000)"""
+
+
+def topic_rule_cte(source: str = "chat_messages") -> str:
+    """CTEs through ``marked``: accepted records of ``source`` with their watermark (10 s delay)."""
+    return (
+        decoded_cte(source)
+        + ",\naccepted AS (SELECT * FROM decoded WHERE reason IS NULL),"
+        + arrival_marks_sql("accepted", "broker_time", "ts_ms", TRENDING_DELAY_MS)
+    )
+
+
+KEPT_MARKED = "(SELECT answer AS item_id, ts_ms, wm FROM marked WHERE contains(answer, 'answer'))"
+
+
+def stream_topn_sql(n: int = 5, prefix: str = "", source: str = "chat_messages") -> str:
+    return "WITH " + prefix + topic_rule_cte(source) + "\n" + ranked_sql(counts_sql(KEPT_MARKED, admitted=True), n)
+
+
+STREAM_TOPN_SQL = stream_topn_sql(5)
+STREAM_COUNTS_SQL = "WITH" + topic_rule_cte() + "\n" + counts_sql(KEPT_MARKED, admitted=True)
+STREAM_REPORT_SQL = "WITH" + topic_rule_cte() + report_sql(ranked_sql(counts_sql(KEPT_MARKED, admitted=True), 5))
+STREAM_JDBC_SQL = (
+    "WITH" + topic_rule_cte() + ", ranked AS (" + ranked_sql(counts_sql(KEPT_MARKED, admitted=True), 3) + ")"
+    + sink_sql("SELECT * FROM ranked").replace("WITH new_rows", ", new_rows", 1)
+)
+RESUME_GROUP_TOPN_SQL = stream_topn_sql(
+    5,
+    prefix=RESUME_STARTS_CTE.strip() + """,
+resumed AS (
+  SELECT m.* FROM chat_messages m JOIN starts s ON m.topic = s.topic AND m."partition" = s."partition"
+  WHERE m."offset" >= s.start_offset
+),""",
+    source="resumed",
+)
+
+LATE_DROPS_SQL = (
+    "WITH" + topic_rule_cte() + """
+SELECT topic, "partition", "offset", answer AS item_id, ts_ms AS "timestamp", wm AS watermark_ms,
+       CAST(least(floor((wm - (CAST(floor(ts_ms / 60000.0) AS BIGINT) + 1) * 60000) / 60000.0) + 1, 60) AS INTEGER)
+         AS dropped_windows
+FROM marked
+WHERE contains(answer, 'answer') AND wm >= (CAST(floor(ts_ms / 60000.0) AS BIGINT) + 1) * 60000"""
+)
+
+_SENSOR_MARKED = "WITH" + arrival_marks_sql("sensor_readings", "received_at", "reading_ms", SENSOR_DELAY_MS) + """,
+ended AS (SELECT *, (CAST(floor(reading_ms / 60000.0) AS BIGINT) + 1) * 60000 AS window_end_ms FROM marked)"""
+
+SENSOR_LATE_ROWS_SQL = _SENSOR_MARKED + """
+SELECT sensor_id, reading_ms, received_at, wm AS watermark_ms FROM ended WHERE window_end_ms <= wm"""
+
+SENSOR_WATERMARK_SQL = _SENSOR_MARKED + f"""
+SELECT window_end_ms, sensor_id, count(*) AS cnt FROM ended
+WHERE (wm IS NULL OR window_end_ms > wm)
+  AND window_end_ms <= (SELECT max(reading_ms) - {SENSOR_DELAY_MS} FROM sensor_readings)
+GROUP BY 1, 2"""

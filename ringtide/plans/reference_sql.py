@@ -6,13 +6,35 @@ window functions) that the tests compare the Spark jobs with.
 
 from __future__ import annotations
 
-from ringtide.plans import chat, sensors, sharding, topic, trending
+from ringtide.plans import chat, lateness, sensors, sharding, topic, trending
 
 
 def reference_sql() -> dict[str, str]:
     return {
         "chat_decode": chat.CHAT_DECODE_SQL,
         "chat_rejects": chat.CHAT_REJECTS_SQL,
+        "chat_packed_repair": chat.CHAT_PACKED_REPAIR_SQL,
+        "chat_publish": chat.CHAT_PUBLISH_SQL,
+        "legacy_chat_decode": chat.LEGACY_CHAT_DECODE_SQL,
+        "legacy_chat_rejects": chat.LEGACY_CHAT_REJECTS_SQL,
+        "legacy_chat_migrate": chat.LEGACY_CHAT_MIGRATE_SQL,
+        "trending_report": trending.TRENDING_REPORT_SQL,
+        "trending_all_sources": trending.TRENDING_ALL_SOURCES_SQL,
+        "trending_jdbc": trending.TRENDING_JDBC_SQL,
+        "late_drops": lateness.LATE_DROPS_SQL,
+        "sensor_late_rows": lateness.SENSOR_LATE_ROWS_SQL,
+        "trending_topn_stream": lateness.STREAM_TOPN_SQL,
+        "trending_restart": lateness.STREAM_TOPN_SQL,
+        "sliding_counts_stream": lateness.STREAM_COUNTS_SQL,
+        "trending_report_stream": lateness.STREAM_REPORT_SQL,
+        "trending_jdbc_stream": lateness.STREAM_JDBC_SQL,
+        "trending_resume_group": lateness.RESUME_GROUP_TOPN_SQL,
+        "sensor_watermark": lateness.SENSOR_WATERMARK_SQL,
+        "chat_ingest_stream": chat.CHAT_DECODE_SQL,
+        "chat_publish_stream": chat.CHAT_PUBLISH_SQL,
+        "topic_audit_stream": topic.TOPIC_AUDIT_SQL,
+        "legacy_ingest_stream": chat.LEGACY_CHAT_DECODE_SQL,
+        "shard_export": sharding.SHARD_EXPORT_SQL,
         "topic_audit": topic.TOPIC_AUDIT_SQL,
         "consumer_lag": topic.CONSUMER_LAG_SQL,
         "consumer_resume": topic.CONSUMER_RESUME_SQL,

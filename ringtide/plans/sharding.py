@@ -396,6 +396,8 @@ SHARD_ASSIGN_MURMUR_SQL = (
     + ")"
 )
 
+SHARD_EXPORT_SQL = "SELECT key_id, ip FROM (" + SHARD_ASSIGN_MURMUR_SQL + ") WHERE ip IS NOT NULL"
+
 SHARD_LOAD_SQL = (
     "WITH placed AS ("
     + SHARD_ASSIGN_MURMUR_SQL

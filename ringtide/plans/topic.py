@@ -64,15 +64,18 @@ FROM (SELECT DISTINCT group_id FROM group_offsets) g, extents e
 LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = e.topic AND l."partition" = e."partition\""""
 )
 
-CONSUMER_RESUME_SQL = (
-    "WITH" + _LATEST_COMMITS_CTE + """,
+# Where the trending job's consumer group resumes on each partition.
+RESUME_STARTS_CTE = _LATEST_COMMITS_CTE + """,
 starts AS (
   SELECT e.topic, e."partition",
          CASE WHEN l.committed_offset BETWEEN e.min_offset AND e.log_end_offset
               THEN l.committed_offset ELSE e.log_end_offset END AS start_offset
   FROM extents e LEFT JOIN latest l
     ON l.group_id = 'trend-topn-job' AND l.topic = e.topic AND l."partition" = e."partition"
-)
+)"""
+
+CONSUMER_RESUME_SQL = (
+    "WITH" + RESUME_STARTS_CTE + """
 SELECT m.topic, m."partition", m."offset",
        CASE WHEN m.key IS NULL THEN NULL ELSE decode(m.key) END AS key,
        CASE WHEN m.value IS NULL THEN NULL ELSE decode(m.value) END AS value

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ringtide.operators.decode import accepted_records, decode_envelope, decode_legacy_lines
 from ringtide.operators.sink import ParquetRankingSink, append_new_rankings
-from ringtide.plans.chat import CHAT_DECODED_CTE
+from ringtide.functions.report import BOTTOM_RULE, COUNT_LABEL, END_TIME_LABEL, ITEM_LABEL, TOP_RULE
+from ringtide.plans.chat import CHAT_DECODED_CTE, LEGACY_DECODED_CTE
 from ringtide.operators.windows import (
     HOUR_MS,
     MINUTE_MS,
@@ -103,36 +104,67 @@ def trending_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.read()
 
 
-# DuckDB reference SQL: batch sliding-window Top-N over the decoded topic.
-def _topn_sql(item: str, size_minutes: int, slide_minutes: int, n: int, extra_filter: str = "") -> str:
-    return (
-        "WITH" + CHAT_DECODED_CTE + f""",
-kept AS (
-  SELECT {item} AS item_id, ts_ms FROM decoded
-  WHERE reason IS NULL AND contains(answer, 'answer') {extra_filter}
-), counts AS (
-  SELECT (CAST(floor(ts_ms / ({slide_minutes} * 60000.0)) AS BIGINT) + i) * {slide_minutes} * 60000 AS window_end_ms,
-         item_id, count(*) AS cnt
-  FROM kept, range(1, {size_minutes // slide_minutes} + 1) g(i)
-  GROUP BY 1, 2
+# DuckDB reference SQL over the table views, used by the tests as an independent check.
+def counts_sql(kept: str, size_minutes: int = 60, slide_minutes: int = 1, admitted: bool = False) -> str:
+    """Window counts over CTE ``kept`` (item_id, ts_ms[, wm]); with ``admitted``, only ends above wm."""
+    end = f"(CAST(floor(ts_ms / ({slide_minutes} * 60000.0)) AS BIGINT) + i) * {slide_minutes} * 60000"
+    admit = f"AND (wm IS NULL OR {end} > wm)" if admitted else ""
+    return f"""
+  SELECT {end} AS window_end_ms, item_id, count(*) AS cnt
+  FROM {kept}, range(1, {size_minutes // slide_minutes} + 1) g(i)
+  WHERE item_id IS NOT NULL {admit}
+  GROUP BY 1, 2"""
+
+
+def ranked_sql(counts: str, n: int) -> str:
+    return f"""
+  SELECT window_end_ms, item_id, cnt,
+         row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS rnk
+  FROM ({counts}) QUALIFY rnk <= {n}"""
+
+
+def report_sql(ranked: str) -> str:
+    """Leaderboard blocks of a ranked query (whole-second window ends)."""
+    return f"""
+SELECT window_end_ms,
+       '{TOP_RULE}' || chr(10) || '{END_TIME_LABEL}'
+       || strftime(make_timestamp(window_end_ms * 1000), '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('NO ' || rnk || ': {ITEM_LABEL} = ' || item_id || ' {COUNT_LABEL} = ' || cnt || chr(10), '' ORDER BY rnk)
+       || '{BOTTOM_RULE}' || chr(10) || chr(10) AS report
+FROM ({ranked}) GROUP BY window_end_ms"""
+
+
+def sink_sql(ranked: str) -> str:
+    """The ranking table after appending the ranked rows whose (window end, item) it lacks."""
+    return f"""
+WITH new_rows AS (
+  SELECT item_id, cnt AS buy_count, to_timestamp(window_end_ms // 1000) AS create_date FROM ({ranked}) r
+  WHERE NOT EXISTS (SELECT 1 FROM item_buy_counts b
+                    WHERE b.create_date = to_timestamp(r.window_end_ms // 1000) AND b.item_id = r.item_id)
 )
-SELECT window_end_ms, item_id, cnt,
-       row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS rnk
-FROM counts QUALIFY rnk <= {n}"""
-    )
-
-
-TRENDING_TOPN_SQL = _topn_sql("answer", 60, 1, 5)
-TRENDING_TOP3_SQL = _topn_sql("answer", 60, 1, 3)
-TRENDING_TOPN_HOURLY_SQL = _topn_sql("answer", 60, 60, 5)
-TRENDING_TOPN_BY_QUESTION_SQL = _topn_sql("question", 60, 1, 5, "AND question IS NOT NULL")
-
-SLIDING_COUNTS_SQL = (
-    "WITH"
-    + CHAT_DECODED_CTE
-    + """
-SELECT (CAST(floor(ts_ms / 60000.0) AS BIGINT) + i) * 60000 AS window_end_ms, answer AS item_id, count(*) AS cnt
-FROM decoded, range(1, 61) g(i)
-WHERE reason IS NULL AND contains(answer, 'answer')
-GROUP BY 1, 2"""
+SELECT item_id, buy_count, create_date FROM item_buy_counts
+UNION ALL
+SELECT item_id, buy_count, create_date FROM new_rows"""
+
+
+_TOPIC_KEPT = "(SELECT {item} AS item_id, ts_ms FROM decoded WHERE reason IS NULL AND contains(answer, 'answer'))"
+
+
+def _batch_sql(item: str, size: int, slide: int, n: int | None) -> str:
+    counts = counts_sql(_TOPIC_KEPT.format(item=item), size, slide)
+    return "WITH" + CHAT_DECODED_CTE + "\n" + (ranked_sql(counts, n) if n else counts)
+
+
+TRENDING_TOPN_SQL = _batch_sql("answer", 60, 1, 5)
+TRENDING_TOP3_SQL = _batch_sql("answer", 60, 1, 3)
+TRENDING_TOPN_HOURLY_SQL = _batch_sql("answer", 60, 60, 5)
+TRENDING_TOPN_BY_QUESTION_SQL = _batch_sql("question", 60, 1, 5)
+SLIDING_COUNTS_SQL = _batch_sql("answer", 60, 1, None)
+TRENDING_REPORT_SQL = "WITH" + CHAT_DECODED_CTE + report_sql(ranked_sql(counts_sql(_TOPIC_KEPT.format(item="answer")), 5))
+TRENDING_JDBC_SQL = "WITH" + CHAT_DECODED_CTE + ", ranked AS (" + ranked_sql(counts_sql(_TOPIC_KEPT.format(item="answer")), 3) + ")" + sink_sql("SELECT * FROM ranked").replace("WITH new_rows", ", new_rows", 1)
+TRENDING_ALL_SOURCES_SQL = (
+    "WITH" + CHAT_DECODED_CTE + "," + LEGACY_DECODED_CTE + ",\nall_kept AS ("
+    "SELECT answer AS item_id, ts_ms FROM decoded WHERE reason IS NULL AND contains(answer, 'answer') "
+    "UNION ALL SELECT answer, ts_ms FROM legacy WHERE reason IS NULL AND contains(answer, 'answer'))\n"
+    + ranked_sql(counts_sql("all_kept"), 5)
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -30,6 +31,10 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(value):
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return value
     if isinstance(value, float):
         return round(value, 9) if not math.isnan(value) else "nan"
     if isinstance(value, bytes):

@@ -102,6 +102,28 @@ def legacy_chat_migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quarantine_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected topic messages per reason and broker hour, with their share of the hour's messages.
+
+    Watches producer health: a rising share of one reason points at a broken
+    producer. Hours with no rejects give no rows.
+    """
+    decoded = decoded_topic(spark, tables_dir).select(
+        F.date_trunc("hour", F.col("broker_time")).alias("hour_start"), "reason"
+    )
+    per_hour = decoded.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_messages"))
+    per_reason = decoded.where(F.col("reason").isNotNull()).groupBy("hour_start", "reason").agg(
+        F.count(F.lit(1)).alias("n_rejected")
+    )
+    return per_reason.join(per_hour, "hour_start").select(
+        "hour_start",
+        "reason",
+        "n_rejected",
+        "n_messages",
+        (F.col("n_rejected") / F.col("n_messages")).alias("share"),
+    )
+
+
 # DuckDB reference SQL over the table views, used by the tests as an independent check.
 def decoded_cte(source: str = "chat_messages") -> str:
     """CTEs ``src`` .. ``decoded``: topic messages of ``source`` decoded with DuckDB's JSON reader."""
@@ -228,3 +250,13 @@ LEGACY_CHAT_MIGRATE_SQL = (
 SELECT file_name, line_no, CAST(json_object('question', question, 'answer', answer, 'timestamp', ts_ms) AS VARCHAR) AS value
 FROM legacy WHERE reason IS NULL"""
 )
+
+QUARANTINE_RATES_SQL = (
+    "WITH" + CHAT_DECODED_CTE + """,
+hours AS (SELECT date_trunc('hour', broker_time) AS hour_start, reason FROM decoded),
+totals AS (SELECT hour_start, count(*) AS n_messages FROM hours GROUP BY 1)
+SELECT h.hour_start, h.reason, count(*) AS n_rejected, t.n_messages, count(*) / t.n_messages AS share
+FROM hours h JOIN totals t USING (hour_start)
+WHERE h.reason IS NOT NULL
+GROUP BY h.hour_start, h.reason, t.n_messages"""
+)

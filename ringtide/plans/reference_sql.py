@@ -35,6 +35,9 @@ def reference_sql() -> dict[str, str]:
         "topic_audit_stream": topic.TOPIC_AUDIT_SQL,
         "legacy_ingest_stream": chat.LEGACY_CHAT_DECODE_SQL,
         "shard_export": sharding.SHARD_EXPORT_SQL,
+        "trending_rank_changes": trending.TRENDING_RANK_CHANGES_SQL,
+        "quarantine_rates": chat.QUARANTINE_RATES_SQL,
+        "sensor_fault_readings": sensors.SENSOR_FAULT_READINGS_SQL,
         "topic_audit": topic.TOPIC_AUDIT_SQL,
         "consumer_lag": topic.CONSUMER_LAG_SQL,
         "consumer_resume": topic.CONSUMER_RESUME_SQL,

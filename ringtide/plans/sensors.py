@@ -18,7 +18,46 @@ def sensor_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("window_end_ms", F.col("item_id").alias("sensor_id"), "cnt")
 
 
+# A reading of this temperature marks a faulty sensor, like null and NaN.
+FAULT_TEMPERATURE = 9999.0
+
+
+def sensor_fault_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor id and clock hour of reading time: readings, faulty readings and repeated readings.
+
+    Faulty means a null, NaN or 9999.0 temperature; a repeated reading has the
+    same sensor id, reading time and temperature as another one. Per-sensor
+    counts are combined before the shuffle, so one very busy sensor costs no
+    more than the rows it sends.
+    """
+    use_utc(spark)
+    readings = read_table(spark, tables_dir, "sensor_readings")
+    hour_ms = 60 * MINUTE_MS
+    faulty = F.col("temperature").isNull() | F.isnan("temperature") | (F.col("temperature") == FAULT_TEMPERATURE)
+    per_value = readings.groupBy(
+        "sensor_id",
+        (F.col("reading_ms") - F.pmod("reading_ms", F.lit(hour_ms))).alias("hour_start_ms"),
+        "reading_ms",
+        "temperature",
+    ).agg(F.count(F.lit(1)).alias("n"), F.max(faulty.cast("int")).alias("is_faulty"))
+    return per_value.groupBy("sensor_id", "hour_start_ms").agg(
+        F.sum("n").alias("n_readings"),
+        F.sum(F.col("n") * F.col("is_faulty")).alias("n_faulty"),
+        F.sum(F.col("n") - F.lit(1)).alias("n_repeated"),
+    )
+
+
 # DuckDB reference SQL over the table views, used by the tests as an independent check.
 SENSOR_MINUTE_COUNTS_SQL = """
 SELECT (CAST(floor(reading_ms / 60000.0) AS BIGINT) + 1) * 60000 AS window_end_ms, sensor_id, count(*) AS cnt
 FROM sensor_readings GROUP BY 1, 2"""
+
+SENSOR_FAULT_READINGS_SQL = """
+WITH per_value AS (
+  SELECT sensor_id, reading_ms - (reading_ms % 3600000 + 3600000) % 3600000 AS hour_start_ms, reading_ms, temperature,
+         count(*) AS n,
+         max(CASE WHEN temperature IS NULL OR isnan(temperature) OR temperature = 9999.0 THEN 1 ELSE 0 END) AS is_faulty
+  FROM sensor_readings GROUP BY 1, 2, 3, 4
+)
+SELECT sensor_id, hour_start_ms, sum(n) AS n_readings, sum(n * is_faulty) AS n_faulty, sum(n - 1) AS n_repeated
+FROM per_value GROUP BY 1, 2"""

@@ -104,6 +104,27 @@ def trending_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.read()
 
 
+def rank_changes(ranked: DataFrame, slide_ms: int = MINUTE_MS) -> DataFrame:
+    """Items that entered or left the ranking between consecutive window ends.
+
+    ``entered``: in the ranking at ``window_end_ms`` but not one slide earlier
+    (``rnk`` is the new rank); ``left``: in the ranking one slide earlier but
+    not at ``window_end_ms`` (``rnk`` is the old rank). Both sides hold at most
+    N rows per window, so the anti joins are on small inputs.
+    """
+    keys = ["window_end_ms", "item_id"]
+    current = ranked.select(*keys, "rnk")
+    previous = ranked.select((F.col("window_end_ms") + F.lit(slide_ms)).alias("window_end_ms"), "item_id", "rnk")
+    entered = current.join(previous.select(*keys), keys, "left_anti").withColumn("change", F.lit("entered"))
+    left = previous.join(current.select(*keys), keys, "left_anti").withColumn("change", F.lit("left"))
+    return entered.unionByName(left).select("window_end_ms", "item_id", "change", "rnk")
+
+
+def trending_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers entering or leaving the top 5 from one sliding window to the next (alerting on new trends)."""
+    return rank_changes(top_n_per_window(trending_counts(topic_records(spark, tables_dir)), TOP_N))
+
+
 # DuckDB reference SQL over the table views, used by the tests as an independent check.
 def counts_sql(kept: str, size_minutes: int = 60, slide_minutes: int = 1, admitted: bool = False) -> str:
     """Window counts over CTE ``kept`` (item_id, ts_ms[, wm]); with ``admitted``, only ends above wm."""
@@ -168,3 +189,13 @@ TRENDING_ALL_SOURCES_SQL = (
     "UNION ALL SELECT answer, ts_ms FROM legacy WHERE reason IS NULL AND contains(answer, 'answer'))\n"
     + ranked_sql(counts_sql("all_kept"), 5)
 )
+
+TRENDING_RANK_CHANGES_SQL = (
+    "WITH" + CHAT_DECODED_CTE + ", ranked AS (" + ranked_sql(counts_sql(_TOPIC_KEPT.format(item="answer")), 5) + ")"
+    + """
+SELECT c.window_end_ms, c.item_id, 'entered' AS change, c.rnk FROM ranked c
+WHERE NOT EXISTS (SELECT 1 FROM ranked p WHERE p.window_end_ms = c.window_end_ms - 60000 AND p.item_id = c.item_id)
+UNION ALL
+SELECT p.window_end_ms + 60000, p.item_id, 'left', p.rnk FROM ranked p
+WHERE NOT EXISTS (SELECT 1 FROM ranked c WHERE c.window_end_ms = p.window_end_ms + 60000 AND c.item_id = p.item_id)"""
+)

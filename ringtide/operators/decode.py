@@ -17,22 +17,32 @@ ENVELOPE_KEY = ["topic", "partition", "offset"]
 LEGACY_KEY = ["file_name", "line_no"]
 
 
-def decode_envelope(envelope: DataFrame) -> DataFrame:
+ENVELOPE_TEXT_COLUMNS = ("topic", "partition", "offset", "broker_time", "key", "value")
+
+
+def decode_envelope(envelope: DataFrame, carry: tuple[str, ...] = ENVELOPE_TEXT_COLUMNS) -> DataFrame:
     """Decode topic messages (Kafka envelope: key, value, topic, partition, offset, timestamp).
 
-    Returns the envelope coordinates, the broker time as ``broker_time``, key and
-    value as UTF-8 text, and the decoded fields ``question``, ``answer``,
-    ``timestamp`` (epoch ms), ``reason`` and ``raw_timestamp``.
+    Returns the ``carry`` columns of the envelope (``broker_time`` is the broker
+    timestamp, ``key`` and ``value`` are UTF-8 text) and the decoded fields
+    ``question``, ``answer``, ``timestamp`` (epoch ms), ``reason`` and
+    ``raw_timestamp``. Carry only what the job needs: the decoded rows pass a
+    generator barrier, so unused envelope columns would still be scanned.
     """
+    available = {
+        "topic": F.col("topic"),
+        "partition": F.col("partition"),
+        "offset": F.col("offset"),
+        "broker_time": F.col("timestamp"),
+        "key": F.col("key").cast("string"),
+        "value": F.col("value").cast("string"),
+    }
     texts = envelope.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
+        *[available[c].alias(c) for c in carry if c != "value"],
+        available["value"].alias("value"),
     )
-    return decode_chat_json(texts, "value")
+    decoded = decode_chat_json(texts, "value")
+    return decoded if "value" in carry else decoded.drop("value")
 
 
 def accepted_records(decoded: DataFrame) -> DataFrame:
@@ -45,9 +55,8 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
 
 def chat_records(envelope: DataFrame) -> DataFrame:
     """Accepted chat records with their topic coordinates and broker time."""
-    return accepted_records(decode_envelope(envelope)).select(
-        *ENVELOPE_KEY, "broker_time", "key", "question", "answer", "timestamp"
-    )
+    decoded = decode_envelope(envelope, (*ENVELOPE_KEY, "broker_time", "key"))
+    return accepted_records(decoded).select(*ENVELOPE_KEY, "broker_time", "key", "question", "answer", "timestamp")
 
 
 def clean_legacy_line(line) -> F.Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtide.operators.common import checked_broadcast
+
 PARTITION_KEY = ["topic", "partition"]
 
 
@@ -60,10 +62,11 @@ def resume_positions(envelope: DataFrame, offsets: DataFrame, group_id: str) ->
 def read_from_positions(envelope: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after each partition's start offset.
 
-    ``positions`` has one row per topic partition and is broadcast; the same
-    join works on a streaming envelope (stream-static join).
+    ``positions`` has one row per topic partition; it is materialised, counted
+    and broadcast (a shuffle join above the limit). The same join works on a
+    streaming envelope (stream-static join).
     """
-    starts = F.broadcast(positions.select(*PARTITION_KEY, "start_offset"))
+    starts = checked_broadcast(positions.select(*PARTITION_KEY, "start_offset"))
     return envelope.join(starts, PARTITION_KEY).where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 

@@ -213,7 +213,7 @@ def locate(
     join is a shuffle join on the bucket. A null token matches nothing.
     """
     intervals = intervals.checkpoint()
-    n = intervals.count()
+    n = intervals.count()  # bounded by the ring size: nodes x replicas
     bits = _bucket_bits(n, ring_hash.width)
     lookup = intervals.withColumn(
         "_bucket",

@@ -80,7 +80,7 @@ def attach_watermarks(keyed: DataFrame, marks: DataFrame) -> DataFrame:
     than the data volume; it is materialised, counted and broadcast when small
     enough, else joined by shuffle.
     """
-    lookup = checked_broadcast(marks.select("arrival_second", "watermark_ms").checkpoint())
+    lookup = checked_broadcast(marks.select("arrival_second", "watermark_ms"))
     return keyed.join(lookup, "arrival_second", "left")
 
 

@@ -6,12 +6,13 @@ tables as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtide.functions.chat_json import BAD_TIMESTAMP, packed_timestamp_digits, packed_to_epoch_ms
 from ringtide.operators.decode import (
     ENVELOPE_KEY,
+    ENVELOPE_TEXT_COLUMNS,
     LEGACY_KEY,
     accepted_records,
     chat_message_value,
@@ -26,9 +27,9 @@ from ringtide.sources.tables import read_table, read_topic
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
 
 
-def decoded_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decoded_topic(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ENVELOPE_TEXT_COLUMNS) -> DataFrame:
     use_utc(spark)
-    return decode_envelope(read_topic(spark, tables_dir))
+    return decode_envelope(read_topic(spark, tables_dir), carry)
 
 
 def decoded_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,21 +39,21 @@ def decoded_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chat_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed chat records of every topic message that passes validation."""
-    return accepted_records(decoded_topic(spark, tables_dir)).select(
+    return accepted_records(decoded_topic(spark, tables_dir, tuple(ENVELOPE_KEY))).select(
         *ENVELOPE_KEY, "question", "answer", "timestamp"
     )
 
 
 def chat_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: topic messages that fail validation, with the first failing reason."""
-    return rejected_records(decoded_topic(spark, tables_dir)).select(
+    return rejected_records(decoded_topic(spark, tables_dir, (*ENVELOPE_KEY, "key", "value"))).select(
         *ENVELOPE_KEY, "key", "value", "reason"
     )
 
 
 def chat_packed_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover messages rejected only for a packed ``yyyyMMddHHmmss`` + 3-digit timestamp."""
-    rejected = decoded_topic(spark, tables_dir).where(F.col("reason") == BAD_TIMESTAMP)
+    rejected = decoded_topic(spark, tables_dir, tuple(ENVELOPE_KEY)).where(F.col("reason") == BAD_TIMESTAMP)
     packed = packed_timestamp_digits(F.col("raw_timestamp"))
     return (
         rejected.select(*ENVELOPE_KEY, "question", "answer", packed.alias("packed_text"))
@@ -79,7 +80,7 @@ def publish_messages(records: DataFrame, order_cols: list[str]) -> DataFrame:
 
 def chat_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each accepted record once, keyed by its index in arrival order."""
-    records = accepted_records(decoded_topic(spark, tables_dir))
+    records = accepted_records(decoded_topic(spark, tables_dir, ("broker_time", "partition", "offset")))
     return publish_messages(records, ARRIVAL_ORDER)
 
 
@@ -108,19 +109,21 @@ def quarantine_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     Watches producer health: a rising share of one reason points at a broken
     producer. Hours with no rejects give no rows.
     """
-    decoded = decoded_topic(spark, tables_dir).select(
+    decoded = decoded_topic(spark, tables_dir, ("broker_time",)).select(
         F.date_trunc("hour", F.col("broker_time")).alias("hour_start"), "reason"
     )
-    per_hour = decoded.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n_messages"))
-    per_reason = decoded.where(F.col("reason").isNotNull()).groupBy("hour_start", "reason").agg(
-        F.count(F.lit(1)).alias("n_rejected")
-    )
-    return per_reason.join(per_hour, "hour_start").select(
-        "hour_start",
-        "reason",
-        "n_rejected",
-        "n_messages",
-        (F.col("n_rejected") / F.col("n_messages")).alias("share"),
+    per_reason = decoded.groupBy("hour_start", "reason").agg(F.count(F.lit(1)).alias("n_rejected"))
+    hour = Window.partitionBy("hour_start")
+    return (
+        per_reason.withColumn("n_messages", F.sum("n_rejected").over(hour))
+        .where(F.col("reason").isNotNull())
+        .select(
+            "hour_start",
+            "reason",
+            "n_rejected",
+            "n_messages",
+            (F.col("n_rejected") / F.col("n_messages")).alias("share"),
+        )
     )
 
 

@@ -36,9 +36,8 @@ def marked_topic_records(spark: SparkSession, tables_dir: str, envelope: DataFra
     use_utc(spark)
     if envelope is None:
         envelope = read_topic(spark, tables_dir)
-    records = accepted_records(decode_envelope(envelope)).select(
-        "topic", "partition", "offset", "broker_time", "answer", "timestamp"
-    )
+    decoded = decode_envelope(envelope, carry=("topic", "partition", "offset", "broker_time"))
+    records = accepted_records(decoded).select("topic", "partition", "offset", "broker_time", "answer", "timestamp")
     return with_batch_watermark(records, F.col("broker_time"), F.col("timestamp"), TRENDING_DELAY_MS)
 
 

@@ -37,7 +37,7 @@ def answer_filter(answer: Column) -> Column:
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return accepted_records(decode_envelope(read_topic(spark, tables_dir)))
+    return accepted_records(decode_envelope(read_topic(spark, tables_dir), carry=()))
 
 
 def trending_counts(
@@ -110,11 +110,12 @@ def rank_changes(ranked: DataFrame, slide_ms: int = MINUTE_MS) -> DataFrame:
     ``entered``: in the ranking at ``window_end_ms`` but not one slide earlier
     (``rnk`` is the new rank); ``left``: in the ranking one slide earlier but
     not at ``window_end_ms`` (``rnk`` is the old rank). Both sides hold at most
-    N rows per window, so the anti joins are on small inputs.
+    N rows per window, so the anti joins are on small inputs; the ranking is
+    materialised once and read by both sides.
     """
     keys = ["window_end_ms", "item_id"]
-    current = ranked.select(*keys, "rnk")
-    previous = ranked.select((F.col("window_end_ms") + F.lit(slide_ms)).alias("window_end_ms"), "item_id", "rnk")
+    current = ranked.select(*keys, "rnk").checkpoint()
+    previous = current.select((F.col("window_end_ms") + F.lit(slide_ms)).alias("window_end_ms"), "item_id", "rnk")
     entered = current.join(previous.select(*keys), keys, "left_anti").withColumn("change", F.lit("entered"))
     left = previous.join(current.select(*keys), keys, "left_anti").withColumn("change", F.lit("left"))
     return entered.unionByName(left).select("window_end_ms", "item_id", "change", "rnk")
@@ -122,7 +123,8 @@ def rank_changes(ranked: DataFrame, slide_ms: int = MINUTE_MS) -> DataFrame:
 
 def trending_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers entering or leaving the top 5 from one sliding window to the next (alerting on new trends)."""
-    return rank_changes(top_n_per_window(trending_counts(topic_records(spark, tables_dir)), TOP_N))
+    ranked = top_n_per_window(trending_counts(topic_records(spark, tables_dir)), TOP_N)
+    return rank_changes(ranked)
 
 
 # DuckDB reference SQL over the table views, used by the tests as an independent check.

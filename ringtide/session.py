@@ -22,7 +22,12 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that materialise tables, checkpoints or stream state write below it, so
     that a lost executor never takes a job's intermediate files with it.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            base = None
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -23,8 +23,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     at scale. Spark sorts rows before a round-robin repartition, so a retried
     task sends every row to the same place.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 

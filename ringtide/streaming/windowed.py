@@ -128,12 +128,7 @@ class WindowedCounter:
                 rule.slide_ms,
                 watermark_ms=F.col("watermark_ms"),
             ).select("window_end_ms", "item_id", "cnt")
-            merged = (
-                open_counts.unionByName(counts)
-                .groupBy("window_end_ms", "item_id")
-                .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-                .checkpoint()
-            )
+            merged = self._merge(open_counts, counts, held)
             known = [m for m in (carried_max, batch_max) if m is not None]
             new_max = max(known) if known else None
             if new_max is None:
@@ -149,6 +144,31 @@ class WindowedCounter:
             for df in held:
                 df.unpersist()
 
+    @staticmethod
+    def _merge(open_counts: DataFrame, counts: DataFrame, held: list[DataFrame]) -> DataFrame:
+        """Add the batch's window counts to the open windows carried from earlier batches.
+
+        Only windows that can already be open (ending no later than the last
+        carried window) go through the merge aggregation; the others pass
+        straight through. The result is read twice (closed and open windows),
+        so it is cached for the batch.
+        """
+        last_open = open_counts.agg(F.max("window_end_ms")).first()[0]
+        if last_open is None:
+            merged = counts
+        else:
+            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(counts)
+            overlapping = (
+                open_counts.unionByName(counts.where(F.col("window_end_ms") <= last_open))
+                .groupBy("window_end_ms", "item_id")
+                .agg(F.sum("cnt").cast("bigint").alias("cnt"))
+            )
+            merged = overlapping.unionByName(counts.where(F.col("window_end_ms") > last_open))
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(merged)
+        return merged
+
     def flush(self) -> None:
         """Close every open window: the input has ended."""
         last = self.state.last_batch_id()

@@ -36,6 +36,7 @@ def reference_sql() -> dict[str, str]:
         "legacy_ingest_stream": chat.LEGACY_CHAT_DECODE_SQL,
         "shard_export": sharding.SHARD_EXPORT_SQL,
         "trending_rank_changes": trending.TRENDING_RANK_CHANGES_SQL,
+        "chat_filter": trending.CHAT_FILTER_SQL,
         "quarantine_rates": chat.QUARANTINE_RATES_SQL,
         "sensor_fault_readings": sensors.SENSOR_FAULT_READINGS_SQL,
         "topic_audit": topic.TOPIC_AUDIT_SQL,

@@ -40,6 +40,13 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_records(decode_envelope(read_topic(spark, tables_dir), carry=()))
 
 
+def chat_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted chat records whose answer contains ``"answer"`` (literal, case-sensitive, anywhere)."""
+    return topic_records(spark, tables_dir).where(answer_filter(F.col("answer"))).select(
+        "question", "answer", "timestamp"
+    )
+
+
 def trending_counts(
     records: DataFrame,
     item: str = "answer",
@@ -201,3 +208,8 @@ UNION ALL
 SELECT p.window_end_ms + 60000, p.item_id, 'left', p.rnk FROM ranked p
 WHERE NOT EXISTS (SELECT 1 FROM ranked c WHERE c.window_end_ms = p.window_end_ms + 60000 AND c.item_id = p.item_id)"""
 )
+
+CHAT_FILTER_SQL = (
+    "WITH" + CHAT_DECODED_CTE + """
+SELECT question, answer, ts_ms AS "timestamp" FROM decoded WHERE reason IS NULL AND contains(answer, 'answer')"""
+)

@@ -1,6 +1,6 @@
 """Sliding-window counts on a stream, with a watermark per second of arrival.
 
-The stream's contract is that of a job triggered once per second: the
+The stream behaves as a job triggered once per second of arrival: the
 watermark of each arrival second is the largest event time of all earlier
 seconds minus a delay, a row counts only in windows that end after its second's
 watermark, and a window is emitted once, when the watermark reaches its end (or

@@ -94,3 +94,31 @@ def test_stream_equals_batch_rule_on_topic(spark, sf_small, tmp_path):
     want = stream_rule_topn(spark, sf_small)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
+
+
+def test_native_watermark_job_matches_per_second_rule(spark, tmp_path):
+    """One file per arrival second, processed one micro-batch at a time, as a 1 s trigger sees it."""
+    from ringtide.streaming.native import start_native_rankings
+
+    topic_dir, out_dir = str(tmp_path / "topic"), str(tmp_path / "rankings")
+    offset = 0
+    # A first file so the stream has a folder to watch; its one record lies long before the others.
+    _envelope(spark, 0, [("answer-x", -10**9)], offset).coalesce(1).write.parquet(topic_dir)
+    offset += 2
+    query = start_native_rankings(
+        archive_stream(spark, topic_dir, max_files_per_trigger=1), out_dir, str(tmp_path / "ckpt")
+    )
+    try:
+        query.processAllAvailable()
+        for batch_no, rows in enumerate(DELIVERIES, start=1):
+            _envelope(spark, batch_no, rows, offset).coalesce(1).write.mode("append").parquet(topic_dir)
+            offset += len(rows) + 1
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.schema("window_end_ms bigint, item_id string, cnt bigint, rnk bigint").parquet(out_dir)
+    ranked = _ranked(got.where(F.col("window_end_ms") >= ORIGIN))
+    assert ranked[1] == [("a", 2), ("b", 2)]
+    assert ranked[2] == [("b", 3), ("a", 2), ("c", 2), ("d", 1)]
+    assert ranked[61] == [("c", 2), ("b", 1)]
+    assert all(ranked[w] == ranked[2] for w in range(3, 61)) and 62 not in ranked

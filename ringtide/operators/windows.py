@@ -11,10 +11,13 @@ Plan, chosen for large inputs:
 2. Copy each pane to the one or two *end blocks* (runs of ``size / slide``
    consecutive window ends) that its windows end in, and hash-partition on the
    block. The copy is at most 2x, not ``size / slide`` x.
-3. Inside each block partition, expand the pane to its window ends, sum per
-   (end, key) and rank per end. The block is part of both the grouping and the
-   ranking keys, so neither needs another exchange, and the ranking keeps only
-   the top rows per window (``WindowGroupLimit``).
+3. Inside each block partition, turn each pane into two count changes (+n at
+   its first window end in the block, -n after its last), take a running sum
+   per (block, key) in end order, and expand each run of equal count to its
+   window ends. This sorts two rows per pane instead of aggregating one row per
+   pane and window end. The block is part of the grouping, running-sum and
+   ranking keys, so none of them needs another exchange, and the ranking keeps
+   only the top rows per window (``WindowGroupLimit``).
 
 An optional per-row ``watermark`` column drops the windows whose end is at or
 below it, which is how a stream admits a late row into its still-open windows
@@ -100,24 +103,39 @@ def sliding_counts(
     )
     parts = [num_partitions] if num_partitions else []
     block_start = F.col("end_block") * F.lit(per_row)
-    expanded = blocks.repartition(*parts, "end_block").select(
+    lo = F.greatest(F.col("first_end"), block_start)
+    hi = F.least(F.col("last_end"), block_start + F.lit(per_row - 1))
+    # Each pane adds n to the window ends lo..hi of the block: +n at lo, -n after hi.
+    changes = blocks.repartition(*parts, "end_block").select(
         "end_block",
         "item_id",
-        "n",
         F.explode(
-            F.sequence(
-                F.greatest(F.col("first_end"), block_start),
-                F.least(F.col("last_end"), block_start + F.lit(per_row - 1)),
+            F.array(
+                F.struct(lo.alias("at"), F.col("n").alias("delta")),
+                F.struct((hi + F.lit(1)).alias("at"), (-F.col("n")).alias("delta")),
             )
-        ).alias("end_index"),
+        ).alias("change"),
+    )
+    per_end = changes.groupBy("end_block", "item_id", F.col("change.at").alias("at")).agg(
+        F.sum("change.delta").alias("delta")
     )
-    return expanded.groupBy("end_block", "end_index", "item_id").agg(
-        F.sum("n").alias("cnt")
-    ).select(
+    along = Window.partitionBy("end_block", "item_id").orderBy("at")
+    runs = per_end.select(
         "end_block",
-        (F.col("end_index") * F.lit(slide_ms)).alias("window_end_ms"),
         "item_id",
-        "cnt",
+        "at",
+        F.sum("delta").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"),
+        F.lead("at").over(along).alias("next_at"),
+    ).where(F.col("cnt") > 0)
+    # A run's count holds for every window end from its change up to the next change.
+    ends = runs.select(
+        "end_block",
+        F.explode(F.sequence(F.col("at"), F.col("next_at") - F.lit(1))).alias("end_index"),
+        "item_id",
+        F.col("cnt").cast("bigint").alias("cnt"),
+    )
+    return ends.select(
+        "end_block", (F.col("end_index") * F.lit(slide_ms)).alias("window_end_ms"), "item_id", "cnt"
     )
 
 

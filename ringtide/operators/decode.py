@@ -53,12 +53,6 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
-def chat_records(envelope: DataFrame) -> DataFrame:
-    """Accepted chat records with their topic coordinates and broker time."""
-    decoded = decode_envelope(envelope, (*ENVELOPE_KEY, "broker_time", "key"))
-    return accepted_records(decoded).select(*ENVELOPE_KEY, "broker_time", "key", "question", "answer", "timestamp")
-
-
 def clean_legacy_line(line) -> F.Column:
     """A legacy line without its leading byte-order mark and surrounding blanks, tabs and CRs."""
     no_bom = F.regexp_replace(line, "^\ufeff", "")

@@ -122,3 +122,12 @@ def test_native_watermark_job_matches_per_second_rule(spark, tmp_path):
     assert ranked[2] == [("b", 3), ("a", 2), ("c", 2), ("d", 1)]
     assert ranked[61] == [("c", 2), ("b", 1)]
     assert all(ranked[w] == ranked[2] for w in range(3, 61)) and 62 not in ranked
+
+
+def test_sensor_stream_equals_batch_rule(spark, sf_mid):
+    from ringtide.plans.lateness import sensor_stream_rule_counts
+    from ringtide.plans.streams import sensor_watermark
+
+    got = sorted(map(tuple, sensor_watermark(spark, sf_mid).collect()))
+    want = sorted(map(tuple, sensor_stream_rule_counts(spark, sf_mid).collect()))
+    assert got == want and got

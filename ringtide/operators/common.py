@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialized: bool = False) -> DataFrame:
     """Mark ``small`` for a broadcast join only if it holds at most ``max_rows`` rows.
 
     The lookup table is materialised first (a checkpoint in the shared folder),
     so the count and the join read it once each and never recompute the large
     input it came from. Above the limit the table is returned unmarked and
-    Spark plans a shuffle join instead.
+    Spark plans a shuffle join instead. Pass ``materialized=True`` when the
+    table was already checkpointed.
     """
-    small = small.checkpoint()
+    if not materialized:
+        small = small.checkpoint()
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small

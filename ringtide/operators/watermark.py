@@ -73,14 +73,14 @@ def batch_watermarks(
     )
 
 
-def attach_watermarks(keyed: DataFrame, marks: DataFrame) -> DataFrame:
+def attach_watermarks(keyed: DataFrame, marks: DataFrame, materialized: bool = False) -> DataFrame:
     """Join each row (with ``arrival_second``) to its second's ``watermark_ms``.
 
     ``marks`` is one row per arrival second, bounded by the time span rather
     than the data volume; it is materialised, counted and broadcast when small
     enough, else joined by shuffle.
     """
-    lookup = checked_broadcast(marks.select("arrival_second", "watermark_ms"))
+    lookup = checked_broadcast(marks.select("arrival_second", "watermark_ms"), materialized=materialized)
     return keyed.join(lookup, "arrival_second", "left")
 
 

@@ -119,7 +119,7 @@ class WindowedCounter:
                 keyed, F.col("arrival_second"), F.col("event_ms"), rule.delay_ms, carried_max
             ).checkpoint()
             batch_max = marks.agg(F.max("second_max")).first()[0]
-            marked = attach_watermarks(keyed, marks)
+            marked = attach_watermarks(keyed, marks, materialized=True)
             counts = sliding_counts(
                 marked,
                 F.col("item_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,19 +22,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that materialise tables, checkpoints or stream state write below it, so
-    that a lost executor never takes a job's intermediate files with it.
+    that a lost executor never takes a job's intermediate files with it. Only a
+    session that runs in a single process may go without the setting: it gets a
+    fresh temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            base = None
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return base.rstrip("/")
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        base = tempfile.mkdtemp(prefix="ringtide-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
+    return (spark.conf.get("spark.checkpoint.dir", None) or base).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

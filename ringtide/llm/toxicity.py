@@ -19,13 +19,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtide.llm.common import stored
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
+STEM = 5  # letters of a longer word that also count by themselves, as inflected forms share them
+
+
+def telling_parts(text: str) -> set[str]:
+    """The words of a text in lower case, and the stems of longer ones, marked by ``*``."""
+    words = set(WORD.findall(text.lower()))
+    return words | {w[:STEM] + "*" for w in words if len(w) > STEM}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of the words that tell toxic sentences from others; other words count as 0."""
+    """Weights of the words and stems that tell toxic sentences from others; all else counts as 0."""
 
     weights: dict[str, float]
     bias: float
@@ -35,7 +44,7 @@ class ToxicityModel:
         known = self.weights.keys()
         scores = []
         for found in SENTENCE.finditer(text):
-            words = known & WORD.findall(found[0].lower())
+            words = known & telling_parts(found[0])
             if words:
                 # A fixed order keeps the sum the same in every process.
                 z = self.bias + sum(self.weights[w] for w in sorted(words))
@@ -48,82 +57,98 @@ class ToxicityModel:
         return 1 - float(np.prod([1 - s for _, _, s in scores])), scores
 
 
-def _sentences(text: str) -> list[set[str]]:
-    return [words for s in SENTENCE.findall(text.lower()) if (words := set(WORD.findall(s)))]
-
-
-def choose_words(documents: list[tuple[list[set[str]], int]], most: int, least_z: float = 4.0) -> list[str]:
-    """Words whose share of toxic documents is far from chance, by a two-proportion z-score."""
-    toxic: Counter[str] = Counter()
-    seen: Counter[str] = Counter()
-    for sentences, label in documents:
-        words = set().union(*sentences) if sentences else set()
-        seen.update(words)
-        if label:
-            toxic.update(words)
-    share = sum(label for _, label in documents) / len(documents)
-    spread = share * (1 - share)
-    z = {w: abs(toxic[w] - n * share) / (n * spread) ** 0.5 for w, n in seen.items() if n >= 5}
-    return sorted((w for w in z if z[w] >= least_z), key=lambda w: (-z[w], w))[:most]
-
+def fit(bags: list[list[list[int]]], labels: list[int], n_words: int, steps: int = 300, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Word weights and bias of the sentence score that make the document labels likeliest.
 
-def fit(documents: list[tuple[str, int]], most_words: int = 20_000, steps: int = 300, penalty: float = 1e-3) -> ToxicityModel:
-    """Fit the sentence scores to ``(text, label)`` pairs by gradient ascent on the noisy-or likelihood.
-
-    Without both labels among the pairs there is nothing to learn, and every
-    text scores 0.
+    A bag is a document's sentences as lists of word numbers; sentences without
+    any known word are left out and score 0. The likelihood of the noisy-or is
+    climbed along its gradient, with a step per weight that shrinks as it moves.
     """
-    bags = [(_sentences(text), label) for text, label in documents]
-    if len({label for _, label in bags}) < 2:
-        return ToxicityModel({}, -20.0)
-    words = choose_words(bags, most_words)
-    index = {w: i for i, w in enumerate(words)}
-    # Sentences without any chosen word score 0, so only the others take part.
-    owner, sentence, word = [], [], []
-    for document, (sentences, _) in enumerate(bags):
-        for known in filter(None, ([index[w] for w in s if w in index] for s in sentences)):
-            sentence += [len(owner)] * len(known)
-            word += known
-            owner.append(document)
-    if not owner:
-        return ToxicityModel({}, -20.0)
-    owner_of, sentence_of, word_of = np.array(owner), np.array(sentence), np.array(word)
-    label_of = np.array([label for _, label in bags])[owner_of]
-    weights, bias = np.zeros(len(words)), -2.0
-    memory = np.full(len(words) + 1, 1e-8)
+    owner = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
+    sentences = [sentence for bag in bags for sentence in bag]
+    sentence_of = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
+    word_of = np.array([word for s in sentences for word in s], dtype=np.int64)
+    toxic = np.array(labels)[owner] == 1
+    weights, bias = np.zeros(n_words), -2.0
+    memory = np.full(n_words + 1, 1e-8)
     for _ in range(steps):
-        z = np.clip(bias + np.bincount(sentence_of, weights[word_of], len(owner)), -30, 30)
-        p = 1 / (1 + np.exp(-z))
-        clean = np.exp(np.bincount(owner_of, np.log1p(-np.minimum(p, 1 - 1e-12)), len(bags)))[owner_of]
-        pull = np.where(label_of == 1, p * clean / np.maximum(1 - clean, 1e-9), -p)
-        slope = np.append(np.bincount(word_of, pull[sentence_of], len(words)) - penalty * len(bags) * weights / 100, pull.sum())
+        z = np.clip(bias + np.bincount(sentence_of, weights[word_of], len(sentences)), -30, 30)
+        p = np.minimum(1 / (1 + np.exp(-z)), 1 - 1e-12)
+        clean = np.exp(np.bincount(owner, np.log1p(-p), len(bags)))[owner]
+        pull = np.where(toxic, p * clean / np.maximum(1 - clean, 1e-9), -p)
+        slope = np.append(np.bincount(word_of, pull[sentence_of], n_words) - penalty * len(bags) * weights, pull.sum())
         memory += slope**2
         step = 0.5 * slope / np.sqrt(memory)
         weights, bias = weights + step[:-1], bias + step[-1]
-    return ToxicityModel({w: float(weights[i]) for w, i in index.items()}, float(bias))
+    return weights, float(bias)
+
+
+def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per batch and word, the documents that hold it and how many of these are toxic."""
+    for frame in frames:
+        seen: Counter[str] = Counter()
+        toxic: Counter[str] = Counter()
+        for text, label in zip(frame["text"], frame["toxic"]):
+            words = telling_parts(text)
+            seen.update(words)
+            if label:
+                toxic.update(words)
+        yield pd.DataFrame({"word": seen.keys(), "n": seen.values(), "n_toxic": [toxic[w] for w in seen]})
 
 
-def train(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
+def train(
+    documents: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_words: int = 20_000, least_z: float = 6.0
+) -> ToxicityModel:
     """Fit a model to at most ``most_rows`` labelled documents.
 
     ``documents`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``toxic``;
     only the texts and labels are learned from. Rows are taken in the order of a
     hash of ``doc_id``, so the choice is random but repeatable. Labels other than
-    0 and 1, and null texts, are left out.
+    0 and 1, and null texts, are left out; of several labels the highest counts.
+    The model knows at most ``most_words`` words: those whose share of toxic
+    documents lies ``least_z`` standard deviations or more from the average.
+    Without both labels there is nothing to learn, and every text scores 0.
     """
-    chosen = (
-        labels.where(F.col("toxic").isin(0, 1))
+    labelled = (
+        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.max("toxic").cast("int").alias("toxic"))
         .join(documents.select("doc_id", "text").where(F.col("text").isNotNull()), "doc_id")
         .select("text", "toxic", F.xxhash64("doc_id").alias("at_random"))
     )
-    # Only ids are sorted and counted here; texts follow once the cut is known.
-    places = chosen.select("at_random").orderBy("at_random").limit(most_rows).agg(F.max("at_random")).first()[0]
-    if places is None:
-        return ToxicityModel({}, -20.0)
-    rows = chosen.where(F.col("at_random") <= places).select("text", "toxic").toLocalIterator(prefetchPartitions=True)
-    return fit(sorted((r["text"], r["toxic"]) for r in rows))
+    last = labelled.select("at_random").orderBy("at_random").limit(most_rows).agg(F.max("at_random")).first()[0]
+    if last is None:
+        return ToxicityModel({}, 0.0)
+    sample = stored(labelled.where(F.col("at_random") <= last), "labelled")
+    rows, share = sample.agg(F.count(F.lit(1)), F.avg("toxic")).first()
+    if share in (0.0, 1.0):
+        return ToxicityModel({}, 0.0)
+    z = F.abs(F.col("n_toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    telling = (
+        sample.select("text", "toxic")
+        .mapInPandas(_count_words, "word string, n long, n_toxic long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+        .where((F.col("n") >= 5) & (z >= least_z))
+        .orderBy(z.desc(), "word")
+        .limit(most_words)
+    )
+    index = {row["word"]: i for i, row in enumerate(telling.select("word").collect())}
+
+    def numbered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            bags = [
+                [known for s in SENTENCE.findall(text) if (known := sorted(index[w] for w in telling_parts(s) if w in index))]
+                for text in frame["text"]
+            ]
+            yield pd.DataFrame({"at_random": frame["at_random"], "toxic": frame["toxic"], "bag": bags})
+
+    bags = sample.mapInPandas(numbered, "at_random long, toxic int, bag array<array<int>>").where(F.size("bag") > 0)
+    found = bags.orderBy("at_random").collect()
+    if not found:
+        return ToxicityModel({}, 0.0)
+    weights, bias = fit([r["bag"] for r in found], [r["toxic"] for r in found], len(index))
+    return ToxicityModel({w: float(weights[i]) for w, i in index.items()}, bias)
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:

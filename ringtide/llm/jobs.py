@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtide.llm import decontamination, embedding_dedup, line_dedup, ngram_lm, packing, simhash, toxicity
+from ringtide.llm import (
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    line_dedup,
+    ngram_lm,
+    packing,
+    simhash,
+    toxicity,
+)
+from ringtide.llm.private_data import find_private_data as private_data_spans
 from ringtide.sources.tables import read_table
 
 
@@ -78,3 +88,24 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, by a cosine of 0.95 or more."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the words that disclose it."""
+    found = private_data_spans(read_table(spark, tables_dir, "documents"))
+    by_form = F.filter("spans", lambda s: s["kind"] != "term")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, ("email", "ip", "card", "phone"))
+    return found.select("doc_id", *counts, F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_extraction.extract_text(read_table(spark, tables_dir, "pages"), html_extraction.train(spark))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

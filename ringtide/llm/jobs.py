@@ -18,6 +18,7 @@ from ringtide.llm import (
     ngram_lm,
     packing,
     simhash,
+    substring_dedup,
     toxicity,
 )
 from ringtide.llm.private_data import find_private_data as private_data_spans
@@ -109,3 +110,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_extraction.extract_text(read_table(spark, tables_dir, "pages"), html_extraction.train(spark))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur elsewhere."""
+    kept = substring_dedup.drop_repeated_strings(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

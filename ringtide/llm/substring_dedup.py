@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ringtide.llm.common import stored, whole_groups
 
 BASE = 0x9E3779B97F4A7C15
-TILE = 256  # segments of an anchor that are sorted together, about
+TILE = 8192  # segments of an anchor that are sorted together, about; 600 symbols of 2 bytes each
 DOCUMENT = ["doc_id", "text_hash"]
 NO_ID = -(1 << 63)  # stands for a missing doc_id in joins
 
@@ -108,7 +108,7 @@ def _sort_segments(length: int):
     def sort(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, keys):
             size = length // 2
-            segments = np.full((len(frame), size + length), 256, np.int64)
+            segments = np.full((len(frame), size + length), 256, np.int16)
             for row, (data, before) in enumerate(zip(frame["bytes"], frame["before"])):
                 segments[row, size - before : size - before + len(data)] = np.frombuffer(data, np.uint8)
             groups = frame.groupby(keys, sort=False).ngroup().to_numpy()

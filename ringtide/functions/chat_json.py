@@ -96,6 +96,17 @@ def packed_timestamp_digits(ts: Column) -> Column:
     return F.when((is_int | (kind == "STRING")) & text.rlike(r"^[0-9]{17}$"), text)
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, by the strict grammar.
+
+    The parser ignores what follows a value, so the text is parsed inside a list
+    and inside an object: nothing but a single value fits in both.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return in_list.isNotNull() & in_object.isNotNull()
+
+
 DECODED_FIELDS = ("question", "answer", "timestamp", "reason", "raw_timestamp")
 
 
@@ -116,24 +127,29 @@ def decode_chat_json(df: DataFrame, text: str, timestamp_rule: str = "lenient")
       on ``reason`` stays above the parse instead of being pushed into the scan
       with the parse copied into its condition.
     """
+    # A VARIANT drops a number's trailing zeros, so its text is taken from the message.
+    number = r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    written_answer = F.regexp_extract(F.col(text), '"answer' + number, 1)
+    written_timestamp = F.regexp_extract(F.col(text), '"timestamp' + number, 1)
     to_ms = legacy_timestamp_ms if timestamp_rule == "legacy" else lenient_timestamp_ms
     passthrough = [c for c in df.columns if c not in DECODED_FIELDS]
     parsed = df.withColumn("_rec", F.from_json(F.col(text), VALUE_SCHEMA)).withColumn(
         "_keys", F.json_object_keys(F.col(text))
-    )
+    ).withColumn("_is_json", is_one_json_value(F.col(text)))
     fields = parsed.select(
         *passthrough,
         F.col("_rec.question").alias("question"),
-        F.col("_rec.answer").alias("answer"),
+        F.when(written_answer == "", F.col("_rec.answer")).otherwise(written_answer).alias("answer"),
+        written_timestamp.rlike("[.eE]").alias("_fraction"),
         F.col("_rec.timestamp").alias("raw_timestamp"),
-        (F.col(text).isNull() | (F.col(text) == "") | F.col("_keys").isNull()).alias("_malformed"),
+        (F.col(text).isNull() | (F.col(text) == "") | F.col("_keys").isNull() | ~F.col("_is_json")).alias("_malformed"),
         F.exists("_keys", lambda k: ~k.isin(*CHAT_FIELDS)).alias("_unknown"),
     )
     parts = fields.select(
         "*",
         F.schema_of_variant("raw_timestamp").alias("_kind"),
         F.try_variant_get("raw_timestamp", "$", "string").alias("_ts_text"),
-        F.try_variant_get("raw_timestamp", "$", "decimal(38,6)").alias("_ts_number"),
+        F.try_variant_get("raw_timestamp", "$", "decimal(38,18)").alias("_ts_number"),
     )
     timed = parts.select(
         *passthrough,
@@ -142,7 +158,11 @@ def decode_chat_json(df: DataFrame, text: str, timestamp_rule: str = "lenient")
         "raw_timestamp",
         "_malformed",
         "_unknown",
-        to_ms(F.col("_kind"), F.col("_ts_text"), F.col("_ts_number")).alias("timestamp"),
+        (
+            F.when(~F.col("_fraction"), to_ms(F.col("_kind"), F.col("_ts_text"), F.col("_ts_number")))
+            if timestamp_rule == "legacy"
+            else to_ms(F.col("_kind"), F.col("_ts_text"), F.col("_ts_number"))
+        ).alias("timestamp"),
     )
     reason = (
         F.when(F.col("_malformed"), F.lit(MALFORMED))

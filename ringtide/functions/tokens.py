@@ -94,20 +94,20 @@ def murmur64a(keys: list[bytes]) -> np.ndarray:
 @F.pandas_udf(LongType())
 def _murmur_udf(keys: pd.Series) -> pd.Series:
     mask = keys.isna().to_numpy()
-    encoded = [b"" if m else k.encode("utf-8") for k, m in zip(keys.tolist(), mask)]
+    encoded = [b"" if m else k for k, m in zip(keys.tolist(), mask)]
     hashed = pd.Series(murmur64a(encoded), index=keys.index, dtype="Int64")
     hashed[mask] = pd.NA
     return hashed
 
 
 def murmur_token(key: Column) -> Column:
-    """Signed 64-bit MurmurHash64A token of a string column's UTF-8 bytes."""
-    return _murmur_udf(key.cast("string"))
+    """Signed 64-bit MurmurHash64A token of a binary column, or of a string column's UTF-8 bytes."""
+    return _murmur_udf(key.cast("binary"))
 
 
 def md5_token(key: Column) -> Column:
     """Unsigned 32-bit token: first four MD5 digest bytes read little-endian."""
-    hex_digest = F.md5(key.cast("string"))
+    hex_digest = F.md5(key.cast("binary"))
     little_endian = F.concat(
         F.substring(hex_digest, 7, 2),
         F.substring(hex_digest, 5, 2),

@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtide.session import run_dir
+
 # Largest row count of a derived lookup table that is still broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def landed(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh run folder, and return what was written."""
+    path = f"{run_dir(df.sparkSession, table)}/{table}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialized: bool = False) -> DataFrame:
     """Mark ``small`` for a broadcast join only if it holds at most ``max_rows`` rows.
 

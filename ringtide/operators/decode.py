@@ -49,6 +49,12 @@ def accepted_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 
 
+def accepted_or_fail(decoded: DataFrame) -> DataFrame:
+    """All records of a source that must hold valid messages only: the first bad one fails the job."""
+    complaint = F.concat(F.lit("invalid chat message: "), F.col("reason"))
+    return decoded.where(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(complaint).cast("boolean")))
+
+
 def rejected_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 

@@ -70,6 +70,17 @@ def read_from_positions(envelope: DataFrame, positions: DataFrame) -> DataFrame:
     return envelope.join(starts, PARTITION_KEY).where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
+def reached_offsets(messages: DataFrame, positions: DataFrame, group_id: str) -> DataFrame:
+    """Commits of ``group_id`` after it read ``messages``: the next offset of each partition in ``positions``."""
+    read = messages.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset"))
+    return positions.join(read, PARTITION_KEY, "left").select(
+        F.lit(group_id).alias("group_id"),
+        *PARTITION_KEY,
+        F.coalesce("next_offset", "start_offset").alias("committed_offset"),
+        F.current_timestamp().alias("commit_ts"),
+    )
+
+
 def group_lag(envelope: DataFrame, offsets: DataFrame) -> DataFrame:
     """Every group's committed offset, log end and lag on every topic partition.
 

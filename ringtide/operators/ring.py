@@ -258,17 +258,17 @@ def moved_intervals(
             F.max("in_b").alias("in_b"),
         )
     )
-    ahead = Window.partitionBy(*part_cols).orderBy("token").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    whole = Window.partitionBy(*part_cols).orderBy("token").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
+    # The next owner is the last one seen from the highest token down, which takes one pass;
+    # above the highest token of a ring, its lowest one owns.
+    down = Window.partitionBy(*part_cols).orderBy(F.col("token").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    whole = Window.partitionBy(*part_cols)
 
     def next_owner(ip_col: str, present: str) -> Column:
         tagged = F.when(F.col(present), F.struct(F.col(ip_col).alias("ip")))
-        return F.coalesce(
-            F.first(tagged, ignorenulls=True).over(ahead),
-            F.first(tagged, ignorenulls=True).over(whole),
-        ).getField("ip")
+        lowest = F.min(F.when(F.col(present), F.struct("token", F.col(ip_col).alias("ip")))).over(whole)
+        return F.coalesce(F.last(tagged, ignorenulls=True).over(down)["ip"], lowest["ip"])
 
     owned = points.select(
         *part_cols,

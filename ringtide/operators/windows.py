@@ -86,9 +86,8 @@ def sliding_counts(
 ) -> DataFrame:
     """Counts per window and item: (end_block, window_end_ms, item_id, cnt).
 
-    ``end_block`` is the partitioning column; it is kept so that a following
-    ranking can partition on it without another shuffle. Rows with a null item
-    are not counted.
+    The counting is spread by ``end_block`` and item, so a busy hour with many
+    items is shared by many tasks. Rows with a null item are not counted.
     """
     per_row = size_ms // slide_ms
     panes = window_panes(records.where(item.isNotNull()), item, time_ms, size_ms, slide_ms, watermark_ms)
@@ -106,7 +105,7 @@ def sliding_counts(
     lo = F.greatest(F.col("first_end"), block_start)
     hi = F.least(F.col("last_end"), block_start + F.lit(per_row - 1))
     # Each pane adds n to the window ends lo..hi of the block: +n at lo, -n after hi.
-    changes = blocks.repartition(*parts, "end_block").select(
+    changes = blocks.repartition(*parts, "end_block", "item_id").select(
         "end_block",
         "item_id",
         F.explode(
@@ -143,8 +142,8 @@ def top_n_per_window(counts: DataFrame, n: int = 5, keep_block: bool = False) ->
     """Keep the ``n`` items with the highest count per window, numbered from 1.
 
     Ties are broken by item in ascending code-point (binary) order. ``counts``
-    comes from :func:`sliding_counts`; its ``end_block`` partitioning serves the
-    ranking, so no exchange is added. ``keep_block`` keeps ``end_block`` for a
+    comes from :func:`sliding_counts`. Each task first keeps its own ``n`` best per
+    window, so only these are exchanged for the ranking. ``keep_block`` keeps ``end_block`` for a
     following per-window step.
     """
     by_count = Window.partitionBy("end_block", "window_end_ms").orderBy(

@@ -20,16 +20,17 @@ from ringtide.operators.decode import (
     decode_legacy_lines,
     rejected_records,
 )
+from ringtide.operators.common import landed
 from ringtide.operators.sequence import with_global_index
 from ringtide.session import use_utc
-from ringtide.sources.tables import read_table, read_topic
+from ringtide.sources.tables import read_table
 
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
 
 
 def decoded_topic(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ENVELOPE_TEXT_COLUMNS) -> DataFrame:
     use_utc(spark)
-    return decode_envelope(read_topic(spark, tables_dir), carry)
+    return decode_envelope(read_table(spark, tables_dir, "chat_messages"), carry)
 
 
 def decoded_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +46,9 @@ def chat_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chat_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: topic messages that fail validation, with the first failing reason."""
-    return rejected_records(decoded_topic(spark, tables_dir, (*ENVELOPE_KEY, "key", "value"))).select(
-        *ENVELOPE_KEY, "key", "value", "reason"
-    )
+    """Write the topic messages that fail validation to a quarantine table, with the first failing reason."""
+    rejects = rejected_records(decoded_topic(spark, tables_dir, (*ENVELOPE_KEY, "key", "value")))
+    return landed(rejects.select(*ENVELOPE_KEY, "key", "value", "reason"), "chat_quarantine")
 
 
 def chat_packed_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,9 +79,9 @@ def publish_messages(records: DataFrame, order_cols: list[str]) -> DataFrame:
 
 
 def chat_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish each accepted record once, keyed by its index in arrival order."""
+    """Publish each accepted record once to an output topic table, keyed by its index in arrival order."""
     records = accepted_records(decoded_topic(spark, tables_dir, ("broker_time", "partition", "offset")))
-    return publish_messages(records, ARRIVAL_ORDER)
+    return landed(publish_messages(records, ARRIVAL_ORDER), "published_messages")
 
 
 def legacy_chat_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,15 +92,22 @@ def legacy_chat_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legacy_chat_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: non-empty legacy lines that fail validation, with the stored line."""
-    return rejected_records(decoded_legacy(spark, tables_dir)).select(*LEGACY_KEY, "line", "reason")
+    """Write non-empty legacy lines that fail validation to a quarantine table, with the stored line."""
+    return quarantine_legacy(decoded_legacy(spark, tables_dir))
+
+
+def quarantine_legacy(decoded: DataFrame) -> DataFrame:
+    return landed(rejected_records(decoded).select(*LEGACY_KEY, "line", "reason"), "legacy_quarantine")
 
 
 def legacy_chat_migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted legacy lines as chat-topic message values (compact JSON, epoch ms)."""
-    return accepted_records(decoded_legacy(spark, tables_dir)).select(
-        *LEGACY_KEY, chat_message_value().alias("value")
-    )
+    """Write accepted legacy lines as chat messages (compact JSON, epoch ms) and quarantine the others.
+
+    Returns the messages written.
+    """
+    decoded = decoded_legacy(spark, tables_dir)
+    quarantine_legacy(decoded)
+    return landed(accepted_records(decoded).select(*LEGACY_KEY, chat_message_value().alias("value")), "migrated_messages")
 
 
 def quarantine_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

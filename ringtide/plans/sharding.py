@@ -252,9 +252,9 @@ def placed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ring_hash = RingHash("murmur")
     ring = build_ring(_nodes(spark, tables_dir), ring_hash)
     messages = read_table(spark, tables_dir, "chat_messages").select(
-        "topic", "partition", "offset", F.col("key").cast("string").alias("key_text")
+        "topic", "partition", "offset", F.col("key").alias("key_bytes")
     )
-    with_token = messages.withColumn("token", ring_hash.token(F.col("key_text")))
+    with_token = messages.withColumn("token", ring_hash.token(F.col("key_bytes")))
     return assign(with_token, F.col("token"), ring, ring_hash)
 
 

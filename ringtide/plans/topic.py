@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtide.operators.offsets import group_lag, partition_audit, read_from_positions, resume_positions
+from ringtide.operators.common import landed
+from ringtide.operators.offsets import (
+    group_lag,
+    partition_audit,
+    reached_offsets,
+    read_from_positions,
+    resume_positions,
+)
 from ringtide.session import use_utc
 from ringtide.sources.tables import read_table
 
@@ -28,11 +35,21 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_lag(_topic(spark, tables_dir), read_table(spark, tables_dir, "group_offsets"))
 
 
+def resume_group(envelope: DataFrame, offsets: DataFrame, group_id: str) -> tuple[DataFrame, DataFrame]:
+    """Read what a restarted group has not read yet; return the messages and the offset table with its new commits.
+
+    Reading starts at the committed offset, or without a usable one at the log end.
+    """
+    positions = resume_positions(envelope, offsets, group_id)
+    messages = landed(read_from_positions(envelope, positions), "resumed_messages")
+    commits = reached_offsets(messages, positions, group_id)
+    return messages, landed(offsets.select(commits.columns).unionByName(commits), "group_offsets")
+
+
 def consumer_resume(spark: SparkSession, tables_dir: str, group_id: str = TRENDING_GROUP) -> DataFrame:
-    """Messages a restarted consumer group reads: from its committed offset, else from the latest."""
-    envelope = _topic(spark, tables_dir)
-    positions = resume_positions(envelope, read_table(spark, tables_dir, "group_offsets"), group_id)
-    return read_from_positions(envelope, positions).select(
+    """Messages a restarted consumer group reads; the offsets it reached are committed."""
+    messages, _ = resume_group(_topic(spark, tables_dir), read_table(spark, tables_dir, "group_offsets"), group_id)
+    return messages.select(
         "topic",
         "partition",
         "offset",

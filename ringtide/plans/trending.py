@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringtide.operators.common import landed
 from ringtide.operators.decode import accepted_records, decode_envelope, decode_legacy_lines
 from ringtide.operators.sink import ParquetRankingSink, append_new_rankings
 from ringtide.functions.report import BOTTOM_RULE, COUNT_LABEL, END_TIME_LABEL, ITEM_LABEL, TOP_RULE
@@ -24,7 +25,7 @@ from ringtide.operators.windows import (
     window_reports,
 )
 from ringtide.session import run_dir, use_utc
-from ringtide.sources.tables import read_table, read_topic
+from ringtide.sources.tables import read_table
 
 # The answer filter of the trending job: keep answers containing this text.
 ANSWER_MARK = "answer"
@@ -37,7 +38,7 @@ def answer_filter(answer: Column) -> Column:
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return accepted_records(decode_envelope(read_topic(spark, tables_dir), carry=()))
+    return accepted_records(decode_envelope(read_table(spark, tables_dir, "chat_messages"), carry=()))
 
 
 def chat_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +85,11 @@ def trending_topn_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One leaderboard text block per sliding hour window."""
+    """Write one leaderboard text block per sliding hour window to text files; return the blocks written."""
     ranked = top_n_per_window(trending_counts(topic_records(spark, tables_dir)), TOP_N, keep_block=True)
-    return window_reports(ranked)
+    reports = landed(window_reports(ranked), "window_reports")
+    reports.select("report").write.option("lineSep", "\n").text(f"{run_dir(spark, 'report-text')}/reports")
+    return reports
 
 
 def trending_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

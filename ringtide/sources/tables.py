@@ -16,28 +16,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     shared_dir(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than the cluster has slots.
-
-    CPU-heavy per-row work (JSON parsing) on a table stored in a few large row
-    groups would otherwise run on a few cores. Large inputs already have more
-    splits than slots and are returned unchanged, so this never adds a shuffle
-    at scale. Spark sorts rows before a round-robin repartition, so a retried
-    task sends every row to the same place.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
-        return df
-    if splits < slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_topic(spark: SparkSession, tables_dir: str, name: str = "chat_messages") -> DataFrame:
-    """The chat topic's messages, spread over the cluster for decoding."""
-    return spread_small_input(read_table(spark, tables_dir, name))

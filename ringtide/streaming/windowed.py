@@ -13,9 +13,14 @@ with the largest event time of earlier batches. Between batches the job keeps tw
 pieces of state under its state folder, written per batch id so that a retried
 or restarted batch overwrites what it wrote before:
 
-* ``max/batch_id=N``: the largest event time seen up to batch N (one row);
+* ``max/batch_id=N``: the last arrival second seen up to batch N, its largest event
+  time, and the largest one of all seconds before it (one row);
 * ``counts/batch_id=N``: the counts of windows still open after batch N.
 
+An arrival second may be spread over several micro-batches. Its rows keep the
+watermark of the seconds before it, and windows close only by seconds that are
+complete, that is, once a later second has arrived.
+
 Closed windows go to an emitter (rankings, counts, report text or the ranking
 sink table), again keyed by batch id, so each window is emitted exactly once.
 """
@@ -26,6 +31,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +39,20 @@ from ringtide.operators.watermark import arrival_second, attach_watermarks, batc
 from ringtide.operators.windows import HOUR_MS, MINUTE_MS, sliding_counts
 
 COUNTS_SCHEMA = "window_end_ms BIGINT, item_id STRING, cnt BIGINT"
-MAX_SCHEMA = "max_event_ms BIGINT"
+MAX_SCHEMA = "last_second BIGINT, last_second_max BIGINT, max_before BIGINT"
+
+
+@dataclass(frozen=True)
+class SeenTimes:
+    """The last arrival second, its largest event time so far, and the largest one before it."""
+
+    last_second: int | None = None
+    last_second_max: int | None = None
+    max_before: int | None = None
+
+    @property
+    def max_event_ms(self) -> int | None:
+        return max((m for m in (self.last_second_max, self.max_before) if m is not None), default=None)
 
 
 @dataclass(frozen=True)
@@ -56,33 +75,47 @@ class WindowedCountState:
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self.saved: list[int] = []
 
     def _path(self, part: str, batch_id: int) -> str:
         return f"{self.state_dir}/{part}/batch_id={batch_id}"
 
-    def load(self, batch_id: int) -> tuple[int | None, DataFrame]:
-        """(max event ms, open window counts) after ``batch_id``; empty before batch 0."""
-        empty = self.spark.createDataFrame([], COUNTS_SCHEMA)
+    def load(self, batch_id: int) -> tuple[SeenTimes, DataFrame]:
+        """(times seen, open window counts) after ``batch_id``; empty before batch 0."""
         if batch_id < 0:
-            return None, empty
+            return SeenTimes(), self.spark.createDataFrame([], COUNTS_SCHEMA)
         row = self.spark.read.schema(MAX_SCHEMA).parquet(self._path("max", batch_id)).first()
         counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(self._path("counts", batch_id))
-        return (None if row is None else row["max_event_ms"]), counts
+        return SeenTimes(**row.asDict()), counts
 
-    def save(self, batch_id: int, max_event_ms: int | None, open_counts: DataFrame) -> None:
+    def save(self, batch_id: int, seen: SeenTimes, open_counts: DataFrame) -> None:
         open_counts.select("window_end_ms", "item_id", "cnt").write.mode("overwrite").parquet(
             self._path("counts", batch_id)
         )
-        self.spark.createDataFrame([(max_event_ms,)], MAX_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self._path("max", batch_id))
+        row = (seen.last_second, seen.last_second_max, seen.max_before)
+        self.spark.createDataFrame([row], MAX_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self._path("max", batch_id)
+        )
+        self.saved.append(batch_id)
+
+    def forget_before(self, batch_id: int) -> None:
+        """Delete what this run saved for batches before ``batch_id``."""
+        jvm = self.spark.sparkContext._jvm
+        for old in [i for i in self.saved if i < batch_id]:
+            for part in ("max", "counts"):
+                path = jvm.org.apache.hadoop.fs.Path(self._path(part, old))
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.saved.remove(old)
 
     def last_batch_id(self) -> int | None:
+        """The last batch with state, or null if no batch has run; unreadable state raises."""
         try:
-            row = self.spark.read.parquet(f"{self.state_dir}/max").agg(F.max("batch_id")).first()
-        except Exception:
-            return None
-        return None if row is None else row[0]
+            rows = self.spark.read.parquet(f"{self.state_dir}/max")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return rows.agg(F.max("batch_id")).first()[0]
 
 
 class WindowedCounter:
@@ -108,17 +141,26 @@ class WindowedCounter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rule = self.rule
-        carried_max, open_counts = self.state.load(batch_id - 1)
+        # Batch N - 1 is committed now, so only its state can be asked for again.
+        self.state.forget_before(batch_id - 1)
+        seen, open_counts = self.state.load(batch_id - 1)
         prepared = self.prepare(batch, batch_id)
         rows, held = prepared if isinstance(prepared, tuple) else (prepared, [])
         keyed = rows.withColumn("arrival_second", arrival_second(F.col("arrival_time"))).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         try:
+            times = keyed.select("arrival_second", "event_ms")
+            if seen.last_second is not None:
+                carried = self.state.spark.createDataFrame([(seen.last_second, seen.last_second_max)], times.schema)
+                times = times.unionByName(carried)
             marks = batch_watermarks(
-                keyed, F.col("arrival_second"), F.col("event_ms"), rule.delay_ms, carried_max
+                times, F.col("arrival_second"), F.col("event_ms"), rule.delay_ms, seen.max_before
             ).checkpoint()
-            batch_max = marks.agg(F.max("second_max")).first()[0]
+            last = marks.orderBy(F.col("arrival_second").desc()).first()
+            if last is not None:
+                before = None if last["watermark_ms"] is None else last["watermark_ms"] + rule.delay_ms
+                seen = SeenTimes(last["arrival_second"], last["second_max"], before)
             marked = attach_watermarks(keyed, marks, materialized=True)
             counts = sliding_counts(
                 marked,
@@ -129,16 +171,9 @@ class WindowedCounter:
                 watermark_ms=F.col("watermark_ms"),
             ).select("window_end_ms", "item_id", "cnt")
             merged = self._merge(open_counts, counts, held)
-            known = [m for m in (carried_max, batch_max) if m is not None]
-            new_max = max(known) if known else None
-            if new_max is None:
-                closed, still_open = merged.limit(0), merged
-            else:
-                watermark = new_max - rule.delay_ms
-                closed = merged.where(F.col("window_end_ms") <= watermark)
-                still_open = merged.where(F.col("window_end_ms") > watermark)
+            closed, still_open = self._split(merged, seen.max_before)
             self.emit(closed, str(batch_id))
-            self.state.save(batch_id, new_max, still_open)
+            self.state.save(batch_id, seen, still_open)
         finally:
             keyed.unpersist()
             for df in held:
@@ -169,13 +204,20 @@ class WindowedCounter:
         held.append(merged)
         return merged
 
-    def flush(self) -> None:
-        """Close every open window: the input has ended."""
+    def _split(self, counts: DataFrame, max_event_ms: int | None) -> tuple[DataFrame, DataFrame]:
+        """The windows that this event time closes, and the others."""
+        if max_event_ms is None:
+            return counts.limit(0), counts
+        ended = F.col("window_end_ms") <= max_event_ms - self.rule.delay_ms
+        return counts.where(ended), counts.where(~ended)
+
+    def flush(self, all_windows: bool = True) -> None:
+        """The input has ended: close every open window, or only those that the last second closes."""
         last = self.state.last_batch_id()
         if last is None:
             return
-        _, open_counts = self.state.load(last)
-        self.emit(open_counts, "end")
+        seen, open_counts = self.state.load(last)
+        self.emit(open_counts if all_windows else self._split(open_counts, seen.max_event_ms)[0], "end")
 
 
 def end_block_of(window_end_ms, rule: WindowRule):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringtide.functions.chat_json import decode_chat_json, encode_chat_json, packed_to_epoch_ms
+from ringtide.operators.decode import accepted_or_fail
 
 # Messages below are made up for the test.
 CASES = [
@@ -38,6 +39,17 @@ CASES = [
     ('', (None, None, None, "malformed")),
     (None, (None, None, None, "malformed")),
     ('{"question":"q","answer":"a","timest', (None, None, None, "malformed")),
+    ('{"answer":"a","timestamp":1} xyz', (None, None, None, "malformed")),
+    ('{"answer":"a","timestamp":1}{"answer":"a","timestamp":1}', (None, None, None, "malformed")),
+    ('{"answer":"a","timestamp":1},{"answer":"a","timestamp":1}', (None, None, None, "malformed")),
+    ('{"answer":"a","timestamp":1}]', (None, None, None, "malformed")),
+    ('{"answer":"a","timestamp":1}}', (None, None, None, "malformed")),
+    ("{'answer':'a','timestamp':1}", (None, None, None, "malformed")),
+    ('{"answer":"a\tb","timestamp":1}', (None, None, None, "malformed")),
+    ('{"answer":"a\nb","timestamp":1}', (None, None, None, "malformed")),
+    ('{"answer":"a","timestamp":1709512345678.9999999}', (None, "a", 1709512345678, None)),
+    ('{"answer":1.10,"timestamp":1}', (None, "1.10", 1, None)),
+    ('{"answer":1E3,"timestamp":1}', (None, "1E3", 1, None)),
 ]
 
 
@@ -56,6 +68,13 @@ def test_topic_rules(spark):
             assert row[3] == want[3], text
 
 
+def test_strict_reader_fails_on_the_first_bad_message(spark):
+    df = spark.createDataFrame([('{"answer":"a","timestamp":1}',), ("{oops",)], "v string")
+    assert accepted_or_fail(decode_chat_json(df.limit(1), "v")).count() == 1
+    with pytest.raises(Exception, match="invalid chat message: malformed"):
+        accepted_or_fail(decode_chat_json(df, "v")).collect()
+
+
 def test_legacy_timestamp_rule(spark):
     texts = [
         '{"answer":"a","timestamp":20240304053313033}',
@@ -64,15 +83,14 @@ def test_legacy_timestamp_rule(spark):
         '{"answer":"a","timestamp":20240399052800028}',
         '{"answer":"a","timestamp":"1709558613362"}',
         '{"answer":"a","timestamp":1709558613362.5}',
+        '{"answer":"a","timestamp":1709558613362.0}',
+        '{"answer":"a","timestamp":20240304053313033.0}',
     ]
     got = [(r[2], r[3]) for r in _decode(spark, texts, "legacy")]
     assert got == [
         (1709530393000, None),
         (1709558613362, None),
-        (None, "bad_timestamp"),
-        (None, "bad_timestamp"),
-        (None, "bad_timestamp"),
-        (None, "bad_timestamp"),
+        *[(None, "bad_timestamp")] * 6,
     ]
 
 

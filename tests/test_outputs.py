@@ -91,3 +91,13 @@ def test_global_index_is_dense_in_arrival_order(spark):
     indexed = with_global_index(df, ["broker_time", "partition", "offset"], "idx").collect()
     ordered = sorted(indexed, key=lambda r: (r.broker_time, r.partition, r.offset))
     assert [r.idx for r in ordered] == list(range(500))
+
+
+def test_resumed_group_continues_where_it_stopped(spark, sf_small):
+    from ringtide.plans.topic import TRENDING_GROUP, resume_group
+    from ringtide.sources.tables import read_table
+
+    topic, offsets = read_table(spark, sf_small, "chat_messages"), read_table(spark, sf_small, "group_offsets")
+    first, commits = resume_group(topic, offsets, TRENDING_GROUP)
+    again, _ = resume_group(topic, commits, TRENDING_GROUP)
+    assert first.count() > 0 and again.count() == 0

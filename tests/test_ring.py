@@ -6,6 +6,7 @@ import bisect
 
 from pyspark.sql import functions as F
 
+from ringtide.functions.tokens import murmur_token
 from ringtide.operators.ring import (
     RingHash,
     apply_changes,
@@ -156,3 +157,17 @@ def test_lookup_is_a_broadcast_hash_join(spark, sf_small):
 
     plan = sharding.shard_assign_murmur(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_differences_of_large_rings_take_one_pass(spark):
+    ring = spark.range(100_000).select((F.col("id") * 1_000_003).alias("token"), F.concat(F.lit("ip"), F.col("id") % 1000).alias("ip"))
+    smaller = ring.where("ip != 'ip7'")
+    moved = moved_intervals(ring, smaller, RingHash("murmur"))
+    assert {r.old_ip for r in moved.select("old_ip").distinct().collect()} == {"ip7"}
+
+
+def test_key_that_is_not_text_has_a_token(spark):
+    keys = spark.createDataFrame([(bytearray(b"\xff\xfe"),), (bytearray(b"key:1"),), (None,)], "key binary")
+    tokens = [r[0] for r in keys.select(murmur_token(F.col("key"))).collect()]
+    assert tokens[0] is not None and tokens[2] is None
+    assert tokens[1] == keys.select(murmur_token(F.lit("key:1"))).first()[0]

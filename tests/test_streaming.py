@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ringtide.plans.lateness import stream_rule_topn
@@ -67,16 +68,16 @@ def test_window_edges_ties_and_late_rows(spark, tmp_path):
         all_rows = out.collect()
         emitted_after.append(len(all_rows) - seen)
         seen = len(all_rows)
-        if batch_no == 4:
+        if batch_no == 5:
             assert _ranked(out) == {1: [("a", 2), ("b", 2)]}
-        if batch_no == 6:
-            assert _ranked(out)[2] == [("b", 3), ("a", 2), ("c", 2), ("d", 1)]
         if batch_no == 7:
+            assert _ranked(out)[2] == [("b", 3), ("a", 2), ("c", 2), ("d", 1)]
+        if batch_no == 8:
             ranked = _ranked(out)
             assert all(ranked[w] == ranked[2] for w in range(3, 61))
             assert ranked[61] == [("c", 2), ("b", 1)]
             assert 62 not in ranked
-    assert emitted_after == [0, 0, 0, 2, 0, 4, 234, 0]
+    assert emitted_after == [0, 0, 0, 0, 2, 0, 4, 234]
     quarantined = spark.read.parquet(os.path.join(work, "quarantine"))
     assert quarantined.count() == len(DELIVERIES) and {r.reason for r in quarantined.collect()} == {"malformed"}
 
@@ -88,6 +89,27 @@ def test_window_edges_ties_and_late_rows(spark, tmp_path):
     assert _ranked(final)[121] == [("z", 1)]
 
 
+def test_second_spread_over_two_micro_batches_loses_nothing(spark, tmp_path):
+    """Two messages of one arrival second, hours apart in event time, come in two files."""
+    topic_dir, work = str(tmp_path / "topic"), str(tmp_path / "job")
+    for offset, answer_time in enumerate([("answer-a", 7200000), ("answer-b", 0)]):
+        _envelope(spark, 1, [answer_time], 2 * offset).coalesce(1).write.mode("append").parquet(topic_dir)
+        out = run_trending_rankings(spark, archive_stream(spark, topic_dir), work, 5, input_ends=offset == 1)
+    want = stream_rule_topn(spark, topic_dir, 5, envelope=spark.read.schema(ENVELOPE_SCHEMA).parquet(topic_dir))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect())) and out.count() == 120
+
+
+def test_unreadable_state_is_an_error(spark, tmp_path):
+    from ringtide.streaming.windowed import WindowedCountState
+
+    folder = tmp_path / "state" / "max" / "batch_id=0"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception):
+        WindowedCountState(spark, str(tmp_path / "state")).last_batch_id()
+    assert WindowedCountState(spark, str(tmp_path / "none")).last_batch_id() is None
+
+
 def test_stream_equals_batch_rule_on_topic(spark, sf_small, tmp_path):
     work = str(tmp_path / "job")
     got = run_trending_rankings(spark, archive_stream(spark, f"{sf_small}/chat_messages.parquet"), work)

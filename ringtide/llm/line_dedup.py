@@ -4,7 +4,7 @@ Each line is hashed. In every stretch of lines that holds ``min_words`` words,
 the line with the smallest hash is a fingerprint, so two documents that share
 such a stretch also share a fingerprint. A fingerprint seen before points to its
 first place; from there the match is extended line by line in both directions,
-up to the neighbouring fingerprints, which carry it on. Runs of matched lines
+up to the next repeated fingerprints, which carry it on. Runs of matched lines
 with ``min_words`` words or more are deleted.
 """
 
@@ -44,45 +44,45 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     first place of a run is never deleted.
     """
     document = Window.partitionBy(*DOCUMENT)
-    by_words = document.orderBy("words_before")
-    stretch = by_words.rangeBetween(0, min_words - 1)
-    up_to_here, from_here = document.orderBy("place"), document.orderBy("place").rowsBetween(0, Window.unboundedFollowing)
+    stretch = document.orderBy("words_before").rangeBetween(0, min_words - 1)
     full = F.col("words_in_all") - F.col("words_before") >= min_words
     # A line is a fingerprint if a stretch that reaches it has it as its smallest hash.
     picked = _lines(documents).withColumn("pick", F.when(full, F.min(F.struct("hash", "place")).over(stretch)["place"]))
-    picks = F.collect_set("pick").over(document)
     lines = stored(
-        picked.withColumn("is_print", F.array_contains(picks, F.col("place")))
-        .withColumn("mark", F.when(F.col("is_print"), F.struct("hash", "place")))
-        .select(
-            *DOCUMENT, "line_no", "place", "hash", "n_words", "is_print",
-            F.last("mark", ignorenulls=True).over(up_to_here).alias("mark_before"),
-            F.first("mark", ignorenulls=True).over(from_here).alias("mark_after"),
+        picked.withColumn("is_print", F.array_contains(F.collect_set("pick").over(document), F.col("place"))).select(
+            *DOCUMENT, "line_no", "place", "hash", "n_words", "is_print"
         ),
         "lines",
     )
     place = F.struct("doc_id", "text_hash", "place")
+    prints = lines.where("is_print")
     first_places = stored(
-        lines.where("is_print")
-        .groupBy("hash")
-        .agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select(F.col("hash").alias("mark_hash"), "source"),
+        prints.groupBy("hash").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "source"),
         "first-places",
     )
+    marks = stored(
+        prints.join(first_places, "hash")
+        .where(F.col("source") < place)
+        .select(*DOCUMENT, "place", F.struct("source", F.col("place").alias("at")).alias("mark")),
+        "repeated-lines",
+    )
+    # Each line is compared as the nearest repeated fingerprints before and after it suggest.
+    up_to_here = document.orderBy("place")
+    from_here = up_to_here.rowsBetween(0, Window.unboundedFollowing)
     guesses = (
-        lines.select(
+        lines.join(marks.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
+        .join(marks, [*DOCUMENT, "place"], "left")
+        .withColumn("before", F.last("mark", ignorenulls=True).over(up_to_here))
+        .withColumn("after", F.first("mark", ignorenulls=True).over(from_here))
+        .select(
             *DOCUMENT, "line_no", "place", "hash", "n_words",
-            F.explode(F.array_distinct(F.array("mark_before", "mark_after"))).alias("mark"),
+            F.explode(F.array_distinct(F.array_compact(F.array("before", "after")))).alias("mark"),
         )
-        .where(F.col("mark").isNotNull())
-        .withColumn("mark_hash", F.col("mark.hash"))
-        .join(first_places, "mark_hash")
         .select(
             *DOCUMENT, "line_no", "place", "hash", "n_words",
-            F.col("source.doc_id").alias("source_id"),
-            F.col("source.text_hash").alias("source_hash"),
-            (F.col("source.place") + F.col("place") - F.col("mark.place")).alias("source_place"),
+            F.col("mark.source.doc_id").alias("source_id"),
+            F.col("mark.source.text_hash").alias("source_hash"),
+            (F.col("mark.source.place") + F.col("place") - F.col("mark.at")).alias("source_place"),
         )
         .where(F.struct("source_id", "source_hash", "source_place") < place)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from collections import Counter
 
 from hypothesis import given, settings
@@ -73,10 +75,12 @@ def test_counts_sum_to_sixty_per_row(spark, sf_small):
     assert total == 60 * kept
 
 
-def test_plan_has_one_exchange_after_panes_and_a_group_limit(spark, sf_small):
+def test_counts_are_spread_by_hour_and_item_and_ranked_after_a_group_limit(spark, sf_small):
     from ringtide.plans.trending import trending_topn
 
     plan = trending_topn(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert re.search(r"Exchange hashpartitioning\(end_block#\d+L?, item_id#\d+", plan)
+    assert re.search(r"Exchange hashpartitioning\(end_block#\d+L?, window_end_ms#\d+", plan)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

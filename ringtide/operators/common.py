@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ringtide.session import run_dir
 
-# Largest row count of a derived lookup table that is still broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest derived lookup table, in bytes of its rows as JSON, that is still broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def landed(df: DataFrame, table: str) -> DataFrame:
@@ -18,17 +18,16 @@ def landed(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialized: bool = False) -> DataFrame:
-    """Mark ``small`` for a broadcast join only if it holds at most ``max_rows`` rows.
+def checked_broadcast(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, materialized: bool = False) -> DataFrame:
+    """Mark ``small`` for a broadcast join only if its rows take at most ``max_bytes`` bytes.
 
     The lookup table is materialised first (a checkpoint in the shared folder),
-    so the count and the join read it once each and never recompute the large
+    so the size check and the join read it once each and never recompute the large
     input it came from. Above the limit the table is returned unmarked and
     Spark plans a shuffle join instead. Pass ``materialized=True`` when the
     table was already checkpointed.
     """
     if not materialized:
         small = small.checkpoint()
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    size = small.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(small) if size <= max_bytes else small

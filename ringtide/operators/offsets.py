@@ -62,18 +62,24 @@ def resume_positions(envelope: DataFrame, offsets: DataFrame, group_id: str) ->
 def read_from_positions(envelope: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after each partition's start offset.
 
-    ``positions`` has one row per topic partition; it is materialised, counted
+    ``positions`` has one row per topic partition; it is materialised, measured
     and broadcast (a shuffle join above the limit). The same join works on a
-    streaming envelope (stream-static join).
+    streaming envelope (stream-static join). The lowest start offset is a plain
+    filter, so that files and row groups read long ago are skipped.
     """
-    starts = checked_broadcast(positions.select(*PARTITION_KEY, "start_offset"))
-    return envelope.join(starts, PARTITION_KEY).where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    positions = positions.select(*PARTITION_KEY, "start_offset").checkpoint()
+    lowest = positions.agg(F.min("start_offset")).first()[0] or 0
+    starts = checked_broadcast(positions, materialized=True)
+    return envelope.where(F.col("offset") >= lowest).join(starts, PARTITION_KEY).where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
-def reached_offsets(messages: DataFrame, positions: DataFrame, group_id: str) -> DataFrame:
-    """Commits of ``group_id`` after it read ``messages``: the next offset of each partition in ``positions``."""
+def reached_offsets(messages: DataFrame, positions: DataFrame, group_id: str, only_read: bool = False) -> DataFrame:
+    """Commits of ``group_id`` after it read ``messages``: the next offset of each partition in ``positions``.
+
+    Partitions without messages stay at their start offset, or with ``only_read`` are left out.
+    """
     read = messages.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset"))
-    return positions.join(read, PARTITION_KEY, "left").select(
+    return positions.join(read, PARTITION_KEY, "inner" if only_read else "left").select(
         F.lit(group_id).alias("group_id"),
         *PARTITION_KEY,
         F.coalesce("next_offset", "start_offset").alias("committed_offset"),

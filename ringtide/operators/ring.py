@@ -10,7 +10,7 @@ Placing a large table on the ring is a range lookup. Rather than a nested-loop
 join, the ring becomes inclusive token intervals ``[lo, hi]`` that cover the
 whole hash range; each interval is copied to the fixed-width token buckets it
 touches, and rows join on bucket equality plus ``token BETWEEN lo AND hi``. The
-interval table is bounded by the ring size (nodes x replicas), is counted
+interval table is bounded by the ring size (nodes x replicas), is measured
 before it is broadcast, and falls back to a shuffle join above the limit.
 
 Membership changes are handled the same way: the hash intervals whose owner
@@ -21,13 +21,13 @@ rows that fall into those intervals are returned as moves.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringtide.functions.tokens import HASHES
-from ringtide.operators.common import BROADCAST_MAX_ROWS
+from ringtide.operators.common import BROADCAST_MAX_BYTES, checked_broadcast
 
 DEFAULT_REPLICAS = 100
 NODE_COLS = ["ip", "name"]
@@ -96,11 +96,13 @@ def ring_events(
     ring_hash: RingHash,
     replicas: int = DEFAULT_REPLICAS,
     label: Callable[[Column, Column], Column] = node_label,
+    version_by: str = "change_seq",
 ) -> DataFrame:
     """Token puts and deletes in the order they apply: (token, version, event_order, action, ip, name).
 
     The initial nodes are version 0 (ordered by ``node_seq``); change ``k`` of the
-    change log (dense rank of ``change_seq``) is version ``k``.
+    change log (dense rank of ``version_by``) is version ``k``. Changes always apply
+    in ``change_seq`` order.
     """
     puts = nodes.select(
         F.lit(0).cast("bigint").alias("version"),
@@ -111,7 +113,7 @@ def ring_events(
     events = puts
     if changes is not None:
         numbered = changes.select(
-            F.dense_rank().over(Window.orderBy("change_seq")).cast("bigint").alias("version"),
+            F.dense_rank().over(Window.orderBy(version_by)).cast("bigint").alias("version"),
             F.struct(F.lit(1).alias("phase"), F.col("change_seq").cast("bigint").alias("seq")).alias("event_order"),
             F.lower(F.trim("action")).alias("action"),
             *NODE_COLS,
@@ -204,13 +206,15 @@ def locate(
     intervals: DataFrame,
     ring_hash: RingHash,
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+    same: Sequence[str] = (),
 ) -> DataFrame:
     """Join each row to the interval(s) containing its token (bucketed range join).
 
-    ``intervals`` has ``lo``, ``hi`` and payload columns. Its row count is
-    checked first: within ``max_broadcast_rows`` it is broadcast, above that the
-    join is a shuffle join on the bucket. A null token matches nothing.
+    ``intervals`` has ``lo``, ``hi`` and payload columns. Its size is checked once it
+    is spread over the buckets: within ``max_broadcast_bytes`` it is broadcast, above
+    that the join is a shuffle join on the bucket. Columns in ``same``, such as a ring
+    version, must be equal too. A null token matches nothing.
     """
     intervals = intervals.checkpoint()
     n = intervals.count()  # bounded by the ring size: nodes x replicas
@@ -218,12 +222,13 @@ def locate(
     lookup = intervals.withColumn(
         "_bucket",
         F.explode(F.sequence(ring_hash.bucket(F.col("lo"), bits), ring_hash.bucket(F.col("hi"), bits))),
-    ).withColumnRenamed("lo", "_lo").withColumnRenamed("hi", "_hi")
-    if n <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
+    ).withColumnsRenamed({c: f"_{c}" for c in ("lo", "hi", *same)})
+    lookup = checked_broadcast(lookup, max_broadcast_bytes, materialized=True)
     keyed = rows.withColumn("_token", token).withColumn("_row_bucket", ring_hash.bucket(F.col("_token"), bits))
     cond = (F.col("_row_bucket") == F.col("_bucket")) & F.col("_token").between(F.col("_lo"), F.col("_hi"))
-    return keyed.join(lookup, cond, how).drop("_row_bucket", "_bucket", "_lo", "_hi", "_token")
+    for column in same:
+        cond &= F.col(column) == F.col(f"_{column}")
+    return keyed.join(lookup, cond, how).drop("_row_bucket", "_bucket", "_lo", "_hi", "_token", *[f"_{c}" for c in same])
 
 
 def assign(rows: DataFrame, token: Column, ring: DataFrame, ring_hash: RingHash) -> DataFrame:

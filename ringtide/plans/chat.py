@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringtide.functions.chat_json import BAD_TIMESTAMP, packed_timestamp_digits, packed_to_epoch_ms
+from ringtide.functions.chat_json import BAD_TIMESTAMP, decode_chat_json, packed_timestamp_digits, packed_to_epoch_ms
 from ringtide.operators.decode import (
     ENVELOPE_KEY,
     ENVELOPE_TEXT_COLUMNS,
     LEGACY_KEY,
+    accepted_or_fail,
     accepted_records,
     chat_message_value,
     decode_envelope,
     decode_legacy_lines,
     rejected_records,
 )
-from ringtide.operators.common import landed
+from ringtide.operators.common import checked_broadcast, landed
 from ringtide.operators.sequence import with_global_index
 from ringtide.session import use_utc
 from ringtide.sources.tables import read_table
@@ -38,13 +39,50 @@ def decoded_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_legacy_lines(read_table(spark, tables_dir, "legacy_chat_log"))
 
 
-def chat_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed chat records of every topic message that passes validation."""
-    return accepted_records(decoded_topic(spark, tables_dir, tuple(ENVELOPE_KEY))).select(
+def chat_decode(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed chat records of every topic message that passes validation.
+
+    With ``strict``, a message that does not pass fails the job.
+    """
+    accepted = accepted_or_fail if strict else accepted_records
+    return accepted(decoded_topic(spark, tables_dir, tuple(ENVELOPE_KEY))).select(
         *ENVELOPE_KEY, "question", "answer", "timestamp"
     )
 
 
+def chat_strict_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where ``chat_decode(..., strict=True)`` would stop on each partition, and how far it would get.
+
+    Messages are decoded once, for the first rejected offset of each partition; the
+    messages before it are then counted from their offsets alone.
+    """
+    decoded = decoded_topic(spark, tables_dir, tuple(ENVELOPE_KEY))
+    stops = rejected_records(decoded).groupBy("topic", "partition").agg(F.min(F.struct("offset", "reason")).alias("stop"))
+    stops = checked_broadcast(stops.select("topic", "partition", F.col("stop.offset").alias("stop_offset"), "stop.reason"))
+    messages = read_table(spark, tables_dir, "chat_messages").select(*ENVELOPE_KEY)
+    before = F.col("stop_offset").isNull() | (F.col("offset") < F.col("stop_offset"))
+    return (
+        messages.join(stops, ["topic", "partition"], "left")
+        .groupBy("topic", "partition", "stop_offset", "reason")
+        .agg(F.count_if(before).alias("n_accepted"))
+    )
+
+
+def chat_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One chat record per set of repeated sends (same topic, key and value), with the number of sends.
+
+    Repeats are folded before decoding, so each distinct message is parsed once.
+    """
+    use_utc(spark)
+    sends = read_table(spark, tables_dir, "chat_messages").groupBy("topic", "key", F.col("value").cast("string").alias("value"))
+    first_sends = sends.agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"), F.count(F.lit(1)).alias("n_sends")
+    ).select("topic", "first.partition", "first.offset", "value", "n_sends")
+    return accepted_records(decode_chat_json(first_sends, "value")).select(
+        *ENVELOPE_KEY, "question", "answer", "timestamp", "n_sends"
+    )
+
+
 def chat_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the topic messages that fail validation to a quarantine table, with the first failing reason."""
     rejects = rejected_records(decoded_topic(spark, tables_dir, (*ENVELOPE_KEY, "key", "value")))
@@ -184,6 +222,26 @@ SELECT topic, "partition", "offset", question, answer, ts_ms AS "timestamp"
 FROM decoded WHERE reason IS NULL"""
 )
 
+CHAT_DEDUP_SQL = (
+    "WITH" + CHAT_DECODED_CTE + """
+SELECT topic, arg_min("partition", (broker_time, "partition", "offset")) AS "partition",
+       arg_min("offset", (broker_time, "partition", "offset")) AS "offset",
+       any_value(question) AS question, any_value(answer) AS answer, any_value(ts_ms) AS "timestamp", count(*) AS n_sends
+FROM decoded WHERE reason IS NULL GROUP BY topic, key_text, v"""
+)
+
+CHAT_STRICT_CHECK_SQL = (
+    "WITH" + CHAT_DECODED_CTE + """,
+stops AS (
+  SELECT topic, "partition", min("offset") AS stop_offset, arg_min(reason, "offset") AS reason
+  FROM decoded WHERE reason IS NOT NULL GROUP BY 1, 2
+)
+SELECT d.topic, d."partition", s.stop_offset, s.reason,
+       count(*) FILTER (s.stop_offset IS NULL OR d."offset" < s.stop_offset) AS n_accepted
+FROM decoded d LEFT JOIN stops s ON s.topic = d.topic AND s."partition" = d."partition"
+GROUP BY 1, 2, 3, 4"""
+)
+
 CHAT_REJECTS_SQL = (
     "WITH" + CHAT_DECODED_CTE + """
 SELECT topic, "partition", "offset", key_text AS key, v AS value, reason

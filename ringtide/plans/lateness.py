@@ -18,7 +18,7 @@ from ringtide.operators.windows import MINUTE_MS, counts_only, sliding_counts, t
 from ringtide.session import use_utc
 from ringtide.plans.chat import decoded_cte
 from ringtide.plans.topic import RESUME_STARTS_CTE
-from ringtide.plans.trending import counts_sql, ranked_sql, report_sql, sink_sql
+from ringtide.plans.trending import TRENDING_TOPN_SQL, counts_sql, ranked_sql, report_sql, sink_sql
 from ringtide.sources.tables import read_table
 
 TRENDING_DELAY_MS = 10_000
@@ -58,6 +58,26 @@ def stream_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts_only(admitted_counts(marked_topic_records(spark, tables_dir)))
 
 
+def ranking_corrections(published: DataFrame, final: DataFrame) -> DataFrame:
+    """Window items whose count or rank differs between two rankings; nulls where one does not rank the item."""
+    keys = ["window_end_ms", "item_id"]
+    before = published.select(*keys, F.col("cnt").alias("stream_cnt"), F.col("rnk").alias("stream_rnk"))
+    after = final.select(*keys, F.col("cnt").alias("final_cnt"), F.col("rnk").alias("final_rnk"))
+    same = F.col("stream_cnt").eqNullSafe(F.col("final_cnt")) & F.col("stream_rnk").eqNullSafe(F.col("final_rnk"))
+    return before.join(after, keys, "full").where(~same)
+
+
+def trending_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to correct in the stream's published top 5 once late records are counted too.
+
+    Both rankings come from the same decoded records: as the watermark admitted them, and in full.
+    """
+    marked = marked_topic_records(spark, tables_dir)
+    return ranking_corrections(
+        top_n_per_window(admitted_counts(marked), 5), top_n_per_window(admitted_counts(marked.withColumn("watermark_ms", F.lit(None).cast("bigint"))), 5)
+    )
+
+
 def late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records that the watermark shut out of at least one of their 60 windows.
 
@@ -84,8 +104,8 @@ def late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def marked_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    readings = read_table(spark, tables_dir, "sensor_readings")
-    return with_batch_watermark(readings, F.col("received_at"), F.col("reading_ms"), SENSOR_DELAY_MS)
+    readings = read_table(spark, tables_dir, "sensor_readings").select("sensor_id", "reading_ms", "received_at")
+    return with_batch_watermark(readings, F.col("received_at"), F.col("reading_ms"), SENSOR_DELAY_MS, materialize=False)
 
 
 def sensor_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,6 +174,12 @@ resumed AS (
     source="resumed",
 )
 
+TRENDING_CORRECTIONS_SQL = f"""
+WITH published AS ({STREAM_TOPN_SQL}), final AS ({TRENDING_TOPN_SQL})
+SELECT window_end_ms, item_id, p.cnt AS stream_cnt, p.rnk AS stream_rnk, f.cnt AS final_cnt, f.rnk AS final_rnk
+FROM published p FULL JOIN final f USING (window_end_ms, item_id)
+WHERE p.cnt IS DISTINCT FROM f.cnt OR p.rnk IS DISTINCT FROM f.rnk"""
+
 LATE_DROPS_SQL = (
     "WITH" + topic_rule_cte() + """
 SELECT topic, "partition", "offset", answer AS item_id, ts_ms AS "timestamp", wm AS watermark_ms,

@@ -6,12 +6,21 @@ window functions) that the tests compare the Spark jobs with.
 
 from __future__ import annotations
 
-from ringtide.plans import chat, lateness, sensors, sharding, topic, trending
+from ringtide.plans import chat, lateness, missed_keys, sensors, sharding, topic, trending
 
 
 def reference_sql() -> dict[str, str]:
     return {
         "chat_decode": chat.CHAT_DECODE_SQL,
+        "chat_dedup": chat.CHAT_DEDUP_SQL,
+        "chat_strict_check": chat.CHAT_STRICT_CHECK_SQL,
+        "sink_reconcile": trending.SINK_RECONCILE_SQL,
+        "trending_question_answers": trending.TRENDING_QUESTION_ANSWERS_SQL,
+        "trending_corrections": lateness.TRENDING_CORRECTIONS_SQL,
+        "shard_moves_bytes": sharding.SHARD_MOVES_BYTES_SQL,
+        "shard_lookup_replay": missed_keys.SHARD_LOOKUP_REPLAY_SQL,
+        "shard_misplaced_rows": missed_keys.SHARD_MISPLACED_ROWS_SQL,
+        "shard_key_variants": missed_keys.SHARD_KEY_VARIANTS_SQL,
         "chat_rejects": chat.CHAT_REJECTS_SQL,
         "chat_packed_repair": chat.CHAT_PACKED_REPAIR_SQL,
         "chat_publish": chat.CHAT_PUBLISH_SQL,

@@ -148,8 +148,8 @@ def ring_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_changes(_nodes(spark, tables_dir), _changes(spark, tables_dir), RingHash("murmur"))
 
 
-def shard_moves_per_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebalancing plan: for each change in order, the records whose node ip changes.
+def moved_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each change in order, the records whose node ip changes, with their keys.
 
     All ring versions are built on the small ring tables; the moved hash
     intervals of every change are joined to the records in one pass.
@@ -159,7 +159,7 @@ def shard_moves_per_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = _changes(spark, tables_dir)
     n_changes = changes.count()
     if n_changes == 0:
-        return spark.createDataFrame([], "change_seq bigint, key_id bigint, old_ip string, new_ip string")
+        return spark.createDataFrame([], "change_seq bigint, key_id bigint, record_key string, old_ip string, new_ip string")
     events = ring_events(nodes, changes, ring_hash)
     versions = ring_versions(events, n_changes)
     before = versions.where(F.col("version") < n_changes).withColumn("step", F.col("version") + 1)
@@ -171,7 +171,12 @@ def shard_moves_per_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     moved = moved.join(steps, "step").drop("step")
     keys = _keys(spark, tables_dir).select("key_id", "record_key")
     placed = locate(keys, ring_hash.token(F.col("record_key")), moved, ring_hash, "inner")
-    return placed.select(F.col("change_seq").cast("bigint"), "key_id", "old_ip", "new_ip")
+    return placed.select(F.col("change_seq").cast("bigint"), "key_id", "record_key", "old_ip", "new_ip")
+
+
+def shard_moves_per_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebalancing plan: the records that each membership change moves."""
+    return moved_records(spark, tables_dir).drop("record_key")
 
 
 def shard_move_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,6 +185,13 @@ def shard_move_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moves.groupBy("change_seq", "old_ip", "new_ip").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def shard_moves_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moved rows and their key bytes per change, from node and to node, to size a rebalance."""
+    return moved_records(spark, tables_dir).groupBy("change_seq", "old_ip", "new_ip").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.octet_length("record_key")).cast("bigint").alias("key_bytes")
+    )
+
+
 def shard_load_final(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per node once the whole change log is applied; nodes that own a token only."""
     ring = ring_apply_changes(spark, tables_dir)
@@ -270,8 +282,13 @@ def shard_load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_shards(placed: DataFrame, out_dir: str, columns: list[str]) -> None:
-    """Write placed rows into one folder per node ip (``ip=<ip>``), columns unchanged."""
-    placed.where(F.col("ip").isNotNull()).select(*columns, "ip").write.partitionBy("ip").parquet(out_dir)
+    """Write placed rows into one folder per node ip (``ip=<ip>``), columns unchanged.
+
+    Rows are first gathered by node, in partitions of even size, so a folder holds
+    as many files as its data needs rather than one from every input task.
+    """
+    rows = placed.where(F.col("ip").isNotNull()).select(*columns, "ip").hint("rebalance", F.col("ip"))
+    rows.write.partitionBy("ip").parquet(out_dir)
 
 
 def shard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,7 +360,7 @@ def _le_hex(hex_text: str) -> str:
     )
 
 
-def _murmur_sql(x: str) -> str:
+def murmur_sql(x: str) -> str:
     h = f"hex(encode({x}))"
     n = f"octet_length(encode({x}))"
     mix = f"list_transform([(({{k}}) * {_M}) % {_P}], lambda mm_k1: ((xor(mm_k1, mm_k1 >> 47)) * {_M}) % {_P})[1]"
@@ -363,11 +380,11 @@ def _murmur_sql(x: str) -> str:
     )
 
 
-_NODE_LABEL = "('Node(ip=' || ip || ', name=' || name || ')' || CAST(i AS VARCHAR))"
+NODE_LABEL_SQL = "('Node(ip=' || ip || ', name=' || name || ')' || CAST(i AS VARCHAR))"
 
 _MURMUR_RING_CTE = f"""
 vnodes AS (
-  SELECT node_seq, ip, name, {_murmur_sql(_NODE_LABEL)} AS token
+  SELECT node_seq, ip, name, {murmur_sql(NODE_LABEL_SQL)} AS token
   FROM ring_nodes, range(0, 100) r(i)
 ), ring AS (
   SELECT token, arg_max(ip, node_seq) AS ip, arg_max(name, node_seq) AS name FROM vnodes GROUP BY token
@@ -375,7 +392,7 @@ vnodes AS (
 
 RING_BUILD_MURMUR_SQL = "WITH" + _MURMUR_RING_CTE + "\nSELECT token, ip, name FROM ring"
 
-KEY_TOKENS_MURMUR_SQL = "SELECT key_id, " + _murmur_sql("record_key") + " AS token FROM shard_keys"
+KEY_TOKENS_MURMUR_SQL = "SELECT key_id, " + murmur_sql("record_key") + " AS token FROM shard_keys"
 
 
 def _assign_sql(ring_cte: str, token_of, source: str, key_expr: str, id_cols: str) -> str:
@@ -392,7 +409,7 @@ FROM placed"""
 
 SHARD_ASSIGN_MURMUR_SQL = (
     "SELECT key_id, key_text AS record_key, token, ip, name FROM ("
-    + _assign_sql(_MURMUR_RING_CTE, _murmur_sql, "shard_keys", "record_key", "key_id")
+    + _assign_sql(_MURMUR_RING_CTE, murmur_sql, "shard_keys", "record_key", "key_id")
     + ")"
 )
 
@@ -411,7 +428,7 @@ _MESSAGES_PLACED = (
     "SELECT topic, \"partition\", \"offset\", token, ip FROM ("
     + _assign_sql(
         _MURMUR_RING_CTE,
-        _murmur_sql,
+        murmur_sql,
         "chat_messages",
         "CASE WHEN key IS NULL THEN NULL ELSE decode(key) END",
         'topic, "partition", "offset"',
@@ -432,7 +449,7 @@ GROUP BY n.ip"""
 
 RING_COLLISIONS_PLAIN_SQL = f"""
 WITH vnodes AS (
-  SELECT node_seq, ip, name, {_murmur_sql("(name || CAST(i AS VARCHAR))")} AS token
+  SELECT node_seq, ip, name, {murmur_sql("(name || CAST(i AS VARCHAR))")} AS token
   FROM ring_nodes, range(0, 100) r(i)
 )
 SELECT token, arg_max(name, node_seq) AS owner_name, count(DISTINCT (ip, name)) AS n_nodes
@@ -464,7 +481,7 @@ changes AS (
   UNION ALL
   SELECT version, 1 AS phase, change_seq AS seq, action, ip, name FROM changes
 ), event_tokens AS (
-  SELECT e.*, {_murmur_sql(_NODE_LABEL)} AS token FROM events e, range(0, 100) r(i)
+  SELECT e.*, {murmur_sql(NODE_LABEL_SQL)} AS token FROM events e, range(0, 100) r(i)
 ), versions AS (
   SELECT 0 AS v UNION ALL SELECT version FROM changes
 ), rings AS (
@@ -481,7 +498,7 @@ RING_APPLY_CHANGES_SQL = (
 )
 
 _KEYS_ON_VERSIONS = f""",
-keys AS (SELECT key_id, record_key, {_murmur_sql("record_key")} AS token FROM shard_keys WHERE record_key IS NOT NULL),
+keys AS (SELECT key_id, record_key, {murmur_sql("record_key")} AS token FROM shard_keys WHERE record_key IS NOT NULL),
 kv AS (SELECT k.*, v AS version FROM keys k, versions),
 lowest AS (SELECT version, arg_min(ip, token) AS ip FROM ring_v GROUP BY version),
 placed AS (
@@ -507,6 +524,12 @@ SHARD_MOVE_MATRIX_SQL = (
     "SELECT change_seq, old_ip, new_ip, count(*) AS n_rows FROM moves GROUP BY 1, 2, 3"
 )
 
+SHARD_MOVES_BYTES_SQL = (
+    "WITH moves AS (" + SHARD_MOVES_PER_CHANGE_SQL + ")\n"
+    "SELECT change_seq, old_ip, new_ip, count(*) AS n_rows, CAST(sum(octet_length(encode(record_key))) AS BIGINT) AS key_bytes\n"
+    "FROM moves JOIN shard_keys USING (key_id) GROUP BY 1, 2, 3"
+)
+
 SHARD_LOAD_FINAL_SQL = (
     "WITH"
     + _VERSIONED_RING_CTE
@@ -521,7 +544,7 @@ GROUP BY o.ip"""
 
 def _single_change_moves_sql(change_seq: int, token_sql) -> str:
     """Moves between the node-table ring and that ring with one logged change applied."""
-    label = _NODE_LABEL
+    label = NODE_LABEL_SQL
     return f"""
 WITH events AS (
   SELECT 0 AS phase, node_seq AS seq, 'add' AS action, ip, name, 0 AS v FROM ring_nodes
@@ -549,7 +572,7 @@ def _md5_sql(x: str) -> str:
     return _MD5_TOKEN.format(x=x)
 
 
-SHARD_MOVES_ADD_SQL = _single_change_moves_sql(1, _murmur_sql)
-SHARD_MOVES_REMOVE_SQL = _single_change_moves_sql(2, _murmur_sql)
+SHARD_MOVES_ADD_SQL = _single_change_moves_sql(1, murmur_sql)
+SHARD_MOVES_REMOVE_SQL = _single_change_moves_sql(2, murmur_sql)
 SHARD_MOVES_ADD_MD5_SQL = _single_change_moves_sql(1, _md5_sql)
 SHARD_MOVES_REMOVE_MD5_SQL = _single_change_moves_sql(2, _md5_sql)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtide.operators.common import landed
+from ringtide.operators.common import checked_broadcast, landed
 from ringtide.operators.decode import accepted_records, decode_envelope, decode_legacy_lines
 from ringtide.operators.sink import ParquetRankingSink, append_new_rankings
 from ringtide.functions.report import BOTTOM_RULE, COUNT_LABEL, END_TIME_LABEL, ITEM_LABEL, TOP_RULE
@@ -114,6 +114,56 @@ def trending_jdbc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.read()
 
 
+def reconcile_sink(stored: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Window-item pairs that the ranking table lacks, repeats, miscounts or should not hold.
+
+    A pair is right, and left out, if exactly one stored row has it with the ranking's count.
+    """
+    pair = ["create_date", "item_id"]
+    held = stored.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("n_stored"), F.min("buy_count").alias("min_stored"), F.max("buy_count").alias("max_stored")
+    )
+    due = ranked.select(F.timestamp_millis("window_end_ms").alias("create_date"), "item_id", F.col("cnt").alias("true_count"))
+    right = (F.col("n_stored") == 1) & F.col("min_stored").eqNullSafe(F.col("true_count"))
+    return (
+        held.join(due, pair, "full")
+        .withColumn("n_stored", F.coalesce("n_stored", F.lit(0)))
+        .where(~right)
+        .select(*pair, "n_stored", "min_stored", "max_stored", "true_count")
+    )
+
+
+def sink_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of ``item_buy_counts`` against the top 3 of every window, recomputed from the topic."""
+    return reconcile_sink(read_table(spark, tables_dir, "item_buy_counts"), trending_top3(spark, tables_dir))
+
+
+def trending_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent answer to each of the top 5 questions of every sliding hour window.
+
+    Question-answer pairs are counted per window like single items, and meet the few
+    ranked questions before anything is exchanged by window.
+    """
+    kept = topic_records(spark, tables_dir).where(answer_filter(F.col("answer")) & F.col("question").isNotNull())
+    records = kept.select("question", "answer", "timestamp").checkpoint()
+    ranked = top_n_per_window(trending_counts(records, item="question"), TOP_N).select(
+        "window_end_ms", "rnk", F.col("item_id").alias("question"), F.col("cnt").alias("question_cnt")
+    )
+    pairs = sliding_counts(records, F.struct("question", "answer"), F.col("timestamp")).select(
+        "window_end_ms", "item_id.question", "item_id.answer", "cnt"
+    )
+    best = F.min(F.struct((-F.col("cnt")).alias("fewer"), "answer")).alias("best")
+    return (
+        pairs.join(checked_broadcast(ranked), ["window_end_ms", "question"])
+        .groupBy("window_end_ms", "rnk", "question", "question_cnt")
+        .agg(best)
+        .select(
+            "window_end_ms", "rnk", "question", "question_cnt",
+            F.col("best.answer").alias("answer"), (-F.col("best.fewer")).alias("answer_cnt"),
+        )
+    )
+
+
 def rank_changes(ranked: DataFrame, slide_ms: int = MINUTE_MS) -> DataFrame:
     """Items that entered or left the ranking between consecutive window ends.
 
@@ -202,6 +252,29 @@ TRENDING_ALL_SOURCES_SQL = (
     + ranked_sql(counts_sql("all_kept"), 5)
 )
 
+SINK_RECONCILE_SQL = (
+    "WITH" + CHAT_DECODED_CTE + ", ranked AS (" + ranked_sql(counts_sql(_TOPIC_KEPT.format(item="answer")), 3) + ")"
+    + """, held AS (
+  SELECT create_date, item_id, count(*) AS n_stored, min(buy_count) AS min_stored, max(buy_count) AS max_stored
+  FROM item_buy_counts GROUP BY 1, 2
+), due AS (SELECT to_timestamp(window_end_ms // 1000) AS create_date, item_id, cnt AS true_count FROM ranked)
+SELECT create_date, item_id, coalesce(n_stored, 0) AS n_stored, min_stored, max_stored, true_count
+FROM held FULL JOIN due USING (create_date, item_id)
+WHERE n_stored IS DISTINCT FROM 1 OR min_stored IS DISTINCT FROM true_count"""
+)
+
+TRENDING_QUESTION_ANSWERS_SQL = (
+    "WITH" + CHAT_DECODED_CTE + ", ranked AS (" + ranked_sql(counts_sql(_TOPIC_KEPT.format(item="question")), 5) + ")"
+    + """, answers AS (
+  SELECT r.window_end_ms, r.rnk, r.item_id AS question, r.cnt AS question_cnt, d.answer, count(*) AS answer_cnt
+  FROM ranked r JOIN decoded d ON d.question = r.item_id AND d.reason IS NULL AND contains(d.answer, 'answer')
+   AND d.ts_ms >= r.window_end_ms - 3600000 AND d.ts_ms < r.window_end_ms
+  GROUP BY ALL
+)
+SELECT window_end_ms, rnk, question, question_cnt, answer, answer_cnt FROM answers
+QUALIFY row_number() OVER (PARTITION BY window_end_ms, rnk ORDER BY answer_cnt DESC, answer) = 1"""
+)
+
 TRENDING_RANK_CHANGES_SQL = (
     "WITH" + CHAT_DECODED_CTE + ", ranked AS (" + ranked_sql(counts_sql(_TOPIC_KEPT.format(item="answer")), 5) + ")"
     + """

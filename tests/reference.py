@@ -15,6 +15,7 @@ TABLES = [
     "ring_nodes",
     "ring_changes",
     "shard_keys",
+    "key_lookups",
     "item_buy_counts",
     "group_offsets",
 ]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ringtide.plans.lateness import stream_rule_topn
 from ringtide.plans.streams import run_trending_rankings
 from ringtide.sources.topic import ENVELOPE_SCHEMA, archive_stream
+from ringtide.streaming.jobs import legacy_ingest, offset_committer
 
 ORIGIN = 1704067200000  # 2024-01-01 00:00:00 UTC, in epoch ms
 MIN = 60_000
@@ -153,3 +154,23 @@ def test_sensor_stream_equals_batch_rule(spark, sf_mid):
     got = sorted(map(tuple, sensor_watermark(spark, sf_mid).collect()))
     want = sorted(map(tuple, sensor_stream_rule_counts(spark, sf_mid).collect()))
     assert got == want and got
+
+
+def test_offsets_are_committed_as_batches_finish(spark, tmp_path):
+    positions = spark.createDataFrame([("t", 0, 5), ("t", 1, 7)], "topic string, partition int, start_offset bigint")
+    commit = offset_committer(positions, "readers", str(tmp_path))
+    batch = "topic string, partition int, offset bigint"
+    commit(spark.createDataFrame([("t", 0, 5), ("t", 0, 6)], batch), 0)
+    commit(spark.createDataFrame([("t", 0, 8), ("t", 1, 7)], batch), 1)
+    commits = spark.read.parquet(str(tmp_path)).select("batch", "partition", "committed_offset")
+    assert sorted(map(tuple, commits.collect())) == [(0, 0, 7), (1, 0, 9), (1, 1, 8)]
+
+
+def test_ingest_names_files_by_their_path_below_the_folder(spark, tmp_path):
+    (tmp_path / "dump" / "old").mkdir(parents=True)
+    # A made-up dump: one good line and one that is cut off.
+    (tmp_path / "dump" / "old" / "a.jsonl").write_text('{"question":"q","answer":"a","timestamp":1709512345678}\n{"quest\n')
+    folders = [str(tmp_path / name) for name in ("dump", "chat", "quarantine", "checkpoint")]
+    legacy_ingest(spark, *folders)
+    assert [tuple(r) for r in spark.read.parquet(folders[1]).select("file_name", "line_no", "answer").collect()] == [("old/a.jsonl", 1, "a")]
+    assert [tuple(r) for r in spark.read.parquet(folders[2]).select("line_no", "reason").collect()] == [(2, "malformed")]

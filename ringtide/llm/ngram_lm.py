@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ringtide.llm.common import stored
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20  # of text; the arrays of a task that counts or scores grow with it
 BUCKET_KEYS = 1 << 20
 START, END = 1, 3  # keys of a text's start and end; words have odd keys, n-grams even ones
 UNSEEN = -(1 << 20)  # marks an n-gram that was never seen beside its held-out token
@@ -109,7 +109,8 @@ class Block:
         tokens = unsqueeze(row["tokens"], np.uint32)
         self.since_start = np.arange(len(tokens)) - np.repeat(self.begins, sizes)
         self.keys = ngram_keys(words[tokens], np.repeat(self.begins, sizes), order)
-        self.asked, self.place = np.unique(np.concatenate(self.keys), return_inverse=True)
+        self.asked, place = np.unique(np.concatenate(self.keys), return_inverse=True)
+        self.place = place.astype(np.int32)
 
     def training_counts(self) -> np.ndarray:
         """How often each key asked for occurs in this block's training texts."""
@@ -125,16 +126,18 @@ def _ask(order: int, bits: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 block = Block(row, order)
                 counts = block.training_counts().astype(np.uint32)
                 bucket = (block.asked >> np.uint64(32) >> np.uint64(32 - bits)).astype(np.int64)
-                edges = np.searchsorted(bucket, np.arange((1 << bits) + 1))
-                slices = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+                # Only buckets that hold a key get a row, so there are never more rows than keys.
+                used, edges = np.unique(bucket, return_index=True)
+                slices = [slice(a, b) for a, b in zip(edges, [*edges[1:], len(bucket)])]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "bucket": np.arange(1 << bits),
-                        "block": np.full(1 << bits, row["block"]),
+                        "bucket": used,
+                        "block": np.full(len(used), row["block"]),
                         "keys": [squeeze(np.diff(block.asked[s], prepend=np.uint64(0))) for s in slices],
                         "counts": [squeeze(counts[s]) for s in slices],
                     }

@@ -42,6 +42,19 @@ def test_scores_beat_single_tokens_on_held_out_texts(spark):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
+def test_scores_do_not_depend_on_how_counts_are_spread(spark, monkeypatch):
+    rows = documents(spark, [(i, sentence(i % 7, 1 + i % 5)) for i in range(60)])
+
+    def scores(parts: int) -> list:
+        return sorted(ngram_lm.score_documents(rows.repartition(parts), F.col("doc_id") % 5 != 1).collect())
+
+    whole = scores(1)
+    monkeypatch.setattr(ngram_lm, "BUCKET_KEYS", 2)  # more buckets than a block has keys for
+    for got, expected in zip(scores(6), whole, strict=True):
+        assert got[:4] == expected[:4]
+        assert got[4:] == pytest.approx(expected[4:])
+
+
 def test_mixture_weights_follow_the_better_estimate():
     weights = ngram_lm.learn_weights(np.array([3, 3, 5]), np.array([160, ngram_lm.UNSEEN, -160]), np.array([80, 20, 10]))
     assert weights[3] == pytest.approx(0.8, abs=0.01) and weights[5] < 0.01

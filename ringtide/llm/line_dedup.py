@@ -1,16 +1,15 @@
 """Remove runs of lines that already stand in an earlier document or place.
 
-Each line is hashed. In every stretch of lines that holds ``min_words`` words,
-the line with the smallest hash is a fingerprint, so two documents that share
-such a stretch also share a fingerprint. A fingerprint seen before points to its
-first place; from there the match is extended line by line in both directions,
-up to the next repeated fingerprints, which carry it on. Runs of matched lines
-with ``min_words`` words or more are deleted.
+From each line, the shortest stretch that holds ``min_words`` words is taken
+forwards and backwards. Every line of a repeated run with that many words lies in
+such a stretch within the run, so it is enough to look for repeated stretches:
+each is hashed as a whole, and deleted where the same lines stand in an earlier
+place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringtide.llm.common import stored
@@ -18,8 +17,12 @@ from ringtide.llm.common import stored
 DOCUMENT = ["doc_id", "text_hash"]
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line that is not blank: its hash, its number, and the words before it."""
+def _stretches(documents: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of lines to compare: their hash, and their first and last line.
+
+    A line is given by its ``place`` among the lines that are not blank, its number,
+    and the words ``before`` it or ``through`` it.
+    """
     lines = (
         documents.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -28,12 +31,28 @@ def _lines(documents: DataFrame) -> DataFrame:
         .select(*DOCUMENT, "line_no", F.xxhash64("line").alias("hash"), F.size(F.split("line", " ")).cast("long").alias("n_words"))
         .dropDuplicates([*DOCUMENT, "line_no"])
     )
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("line_no")
-    return lines.select(
-        "*",
-        F.row_number().over(in_order).alias("place"),
-        (F.sum("n_words").over(in_order) - F.col("n_words")).alias("words_before"),
-        F.sum("n_words").over(Window.partitionBy(*DOCUMENT)).alias("words_in_all"),
+    document = Window.partitionBy(*DOCUMENT)
+    in_order = document.orderBy("line_no")
+    placed = lines.select(
+        *DOCUMENT, "hash",
+        F.struct(
+            F.row_number().over(in_order).alias("place"), "line_no",
+            (F.sum("n_words").over(in_order) - F.col("n_words")).alias("before"), F.sum("n_words").over(in_order).alias("through"),
+        ).alias("line"),
+    ).select("*", F.col("line.before").alias("before"), F.col("line.through").alias("through"))
+
+    def stretch(frame: WindowSpec) -> Column:
+        return F.struct(
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("hash"),
+            F.first("line").over(frame).alias("first"), F.last("line").over(frame).alias("last"),
+        )
+
+    forwards = stretch(document.orderBy("before").rangeBetween(0, min_words - 1))
+    backwards = stretch(document.orderBy("through").rangeBetween(1 - min_words, 0))
+    return (
+        placed.select(*DOCUMENT, F.array(forwards, backwards).alias("both"))
+        .select(*DOCUMENT, F.inline(F.array_distinct("both")))
+        .where(F.col("last.through") - F.col("first.before") >= min_words)
     )
 
 
@@ -43,65 +62,25 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     Lines are numbered from 0. Documents come in the order of ``doc_id``; the
     first place of a run is never deleted.
     """
-    document = Window.partitionBy(*DOCUMENT)
-    stretch = document.orderBy("words_before").rangeBetween(0, min_words - 1)
-    full = F.col("words_in_all") - F.col("words_before") >= min_words
-    # A line is a fingerprint if a stretch that reaches it has it as its smallest hash.
-    picked = _lines(documents).withColumn("pick", F.when(full, F.min(F.struct("hash", "place")).over(stretch)["place"]))
-    lines = stored(
-        picked.withColumn("is_print", F.array_contains(F.collect_set("pick").over(document), F.col("place"))).select(
-            *DOCUMENT, "line_no", "place", "hash", "n_words", "is_print"
-        ),
-        "lines",
-    )
-    place = F.struct("doc_id", "text_hash", "place")
-    prints = lines.where("is_print")
+    stretches = stored(_stretches(documents, min_words), "stretches")
+    place = F.struct(*DOCUMENT, F.col("first.place").alias("place"))
     first_places = stored(
-        prints.groupBy("hash").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", "source"),
+        stretches.groupBy("hash").agg(F.min(place).alias("source"), F.max(place).alias("latest")).where("source < latest").select("hash", "source"),
         "first-places",
     )
-    marks = stored(
-        prints.join(first_places, "hash")
-        .where(F.col("source") < place)
-        .select(*DOCUMENT, "place", F.struct("source", F.col("place").alias("at")).alias("mark")),
-        "repeated-lines",
-    )
-    # Each line is compared as the nearest repeated fingerprints before and after it suggest.
-    up_to_here = document.orderBy("place")
-    from_here = up_to_here.rowsBetween(0, Window.unboundedFollowing)
-    guesses = (
-        lines.join(marks.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
-        .join(marks, [*DOCUMENT, "place"], "left")
-        .withColumn("before", F.last("mark", ignorenulls=True).over(up_to_here))
-        .withColumn("after", F.first("mark", ignorenulls=True).over(from_here))
-        .select(
-            *DOCUMENT, "line_no", "place", "hash", "n_words",
-            F.explode(F.array_distinct(F.array_compact(F.array("before", "after")))).alias("mark"),
-        )
-        .select(
-            *DOCUMENT, "line_no", "place", "hash", "n_words",
-            F.col("mark.source.doc_id").alias("source_id"),
-            F.col("mark.source.text_hash").alias("source_hash"),
-            (F.col("mark.source.place") + F.col("place") - F.col("mark.at")).alias("source_place"),
-        )
-        .where(F.struct("source_id", "source_hash", "source_place") < place)
-    )
-    sources = lines.select(
-        F.col("doc_id").alias("source_id"), F.col("text_hash").alias("source_hash"),
-        F.col("place").alias("source_place"), "hash",
-    )
-    matched = (
-        guesses.join(sources, ["source_id", "source_hash", "source_place", "hash"])
-        .select(*DOCUMENT, "line_no", "place", "n_words")
-        .distinct()
-    )
-    run = F.col("place") - F.row_number().over(document.orderBy("place"))
+    repeated = stretches.join(first_places, "hash").where(F.col("source") < place).select(*DOCUMENT, "first", "last").distinct()
+    # Stretches that overlap or touch form one run.
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("first.place", "last.place")
+    reached = F.max("last.place").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        matched.withColumn("run", run)
+        repeated.withColumn("starts", F.coalesce(F.col("first.place") > reached + 1, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("starts").over(in_order))
         .groupBy(*DOCUMENT, "run")
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"), F.sum("n_words").alias("n_words"))
-        .where(F.col("n_words") >= min_words)
-        .drop("run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .select(
+            *DOCUMENT, F.col("first.line_no").alias("first_line"), F.col("last.line_no").alias("last_line"),
+            (F.col("last.through") - F.col("first.before")).alias("n_words"),
+        )
     )
 
 

@@ -92,6 +92,15 @@ def test_repeated_runs_of_lines_go_and_the_first_stays(spark):
     assert others == Counter(odd_rows()) and result.columns == [*df.columns, "lines_removed"]
 
 
+def test_repeated_runs_are_found_behind_lines_that_stand_everywhere(spark):
+    # Each line of the passage also stands alone in an earlier document, beside other lines.
+    passage = [sentence(70 + i, 15) for i in range(5)]
+    rows = [(i, "\n".join([sentence(80 + i), line, sentence(90 + i)])) for i, line in enumerate(passage, start=1)]
+    rows += [(10, "\n".join([sentence(100), *passage])), (11, "\n".join([*passage, sentence(101)]))]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {**{doc: (text, 0) for doc, text in rows}, 11: (sentence(101), 5)}
+
+
 def test_repeated_strings_equal_a_count_of_all_of_them(spark):
     length, passage = 40, sentence(1, 30)
     rows = [(i, sentence(100 + i, 10) + passage[i % 5 : 90 + i] + sentence(200 + i, 10)) for i in range(30)]

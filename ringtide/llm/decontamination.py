@@ -4,8 +4,9 @@ The documents' words are stored by position. Each benchmark item is then looked
 up from its rarest terms: the postings of such a term, shifted by the term's
 place in the item, say where the item would have to begin, and the other terms
 are compared at their own offsets. A phrase of ``window`` words that agrees word
-for word is an exact match; an item whose rarest terms merely stand close
-together is a proximity match.
+for word is an exact match. A proximity match is an item of which most rare terms,
+taken from all along it, stand about where they would in a copy, or whose rarest
+terms of all stand close together.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ def _index_terms(store: DataFrame, items: DataFrame, window: int, near_terms: in
 
     Returns ``term``, ``item``, ``place`` (in the item), the item's words ``before``
     and ``after`` it, ``in_window`` (it is the rarest of a window), ``in_rarest`` (it
-    is one of the item's ``near_terms`` rarest) and ``n_rarest``.
+    is one of the item's ``near_terms`` rarest), ``n_rarest``, ``in_part`` (it
+    is one of the ``near_terms`` rarest of its part, where parts are ``window`` words
+    long) and ``n_in_parts`` (how many different terms are).
     """
     phrase = F.arrays_zip(
         F.col("phrase").alias("term"),
@@ -51,18 +54,21 @@ def _index_terms(store: DataFrame, items: DataFrame, window: int, near_terms: in
     )
     following = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
     whole = Window.partitionBy("item")
+    part = Window.partitionBy("item", F.floor(F.col("place") / window)).orderBy("rank")
     starts_window = (F.col("place") == 0) | (F.col("place") <= F.col("n") - window)
     return (
         ranked.withColumn("rarest", F.when(starts_window, F.min("rank").over(following)["place"]))
+        .withColumn("in_part", F.row_number().over(part) <= near_terms)
+        .withColumn("n_in_parts", F.size(F.collect_set(F.when(F.col("in_part"), F.col("term"))).over(whole)))
         .withColumn("window_places", F.collect_set("rarest").over(whole))
         .withColumn("rarest_terms", F.slice(F.array_sort(F.collect_set(F.struct("rank.count", "term")).over(whole)), 1, near_terms))
         .select(
             "term", "item", "place", "before", "after",
             F.array_contains("window_places", F.col("place")).alias("in_window"),
             F.array_contains("rarest_terms.term", F.col("term")).alias("in_rarest"),
-            F.size("rarest_terms").alias("n_rarest"),
+            F.size("rarest_terms").alias("n_rarest"), "in_part", "n_in_parts",
         )
-        .where("in_window OR in_rarest")
+        .where("in_window OR in_rarest OR in_part")
     )
 
 
@@ -105,8 +111,10 @@ def find_passages(
     * documents: ``row`` (a number of the input row), ``doc_id``, ``n_words``;
     * exact phrases: ``row``, ``item_ids`` (of the items that share this text),
       ``starts`` (word positions) and ``length`` (in words);
-    * proximity matches: ``row`` and ``item_ids`` of the items whose ``near_terms``
-      rarest terms stand within ``near_words`` words.
+    * proximity matches: ``row`` and ``item_ids`` of the items of which over half of
+      the rare terms (the ``near_terms`` rarest of each ``window`` words) stand as far
+      apart as in the item, give or take ``near_words`` words, or whose ``near_terms`` rarest terms stand within
+      ``near_words`` words.
 
     An item shorter than ``window`` words is one phrase. Null or empty texts have
     no words, so they match nothing. Items without an id are searched for but
@@ -141,17 +149,27 @@ def find_passages(
         .select("row", "position", "at.*")
         .join(terms, "term")
         .withColumn("beside", F.col("in_window") & beside)
-        .where("beside OR in_rarest")
-        .select("row", "item", "term", "position", "place", "beside", "in_rarest", "n_rarest"),
+        .where("beside OR in_rarest OR in_part")
+        .select("row", "item", "term", "position", "place", "beside", "in_rarest", "n_rarest", "in_part", "n_in_parts"),
         "postings",
     )
     ids = items.select("item", "item_ids")
     phrases = _phrases(store, items, postings, window).join(ids, "item").select("row", "item_ids", "starts", "length")
-    ahead = Window.partitionBy("row", "item").orderBy("position").rangeBetween(0, near_words - 1)
+    passage = Window.partitionBy("row", "item")
+
+    def together(term: Column, place: Column) -> Column:
+        """How many different terms stand within ``near_words`` from here, by ``place``."""
+        return F.size(F.collect_set(term).over(passage.orderBy(place).rangeBetween(0, near_words - 1)))
+
+    rarest, in_part = (F.when(F.col(flag), F.col("term")) for flag in ("in_rarest", "in_part"))
     near = (
-        postings.where("in_rarest")
-        .withColumn("together", F.size(F.collect_set("term").over(ahead)))
-        .where("together = n_rarest")
+        postings.where("in_rarest OR in_part")
+        .withColumn("n_rarest_found", F.size(F.collect_set(rarest).over(passage)))
+        .withColumn("n_found", F.size(F.collect_set(in_part).over(passage)))
+        .where("2 * n_found > n_in_parts OR n_rarest_found = n_rarest")
+        .withColumn("close", together(rarest, F.col("position")))
+        .withColumn("in_place", together(in_part, F.col("position") - F.col("place")))
+        .where("2 * in_place > n_in_parts OR close = n_rarest")
         .select("row", "item")
         .distinct()
         .join(ids, "item")

@@ -93,6 +93,18 @@ def test_benchmark_passages_word_for_word(spark):
     assert contamination(documents(spark, rows), benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_edited_copies_of_benchmark_items_are_near(spark):
+    # The rarest words of the item stand at its ends; the copies lack one of them, or every eighth word.
+    words = sentence(1, 48).split()
+    common = " ".join(words[2:-2])
+    rows = [(1, " ".join(["start", *words, "end"])), (2, " ".join(["start", *("changed" if i % 8 == 3 else w for i, w in enumerate(words)), "end"]))]
+    rows += [(3, " ".join(["changed", *words[1:]])), (4, f"{words[0]} {sentence(5)} {words[-1]}"), (5, sentence(6))]
+    rows += [(10 + i, common) for i in range(3)]
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id int, text string")
+    near = {r.doc_id: r.near_ids for r in contamination(documents(spark, rows), benchmark).collect()}
+    assert near[1] == near[2] == near[3] == ["7"] and near[4] == near[5] == []
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     at_random = np.random.default_rng(2)
     bad = [". ".join([*(sentence(i * 10 + k, 8) for k in range(5)), f"you vile{at_random.integers(5)} thing"]) for i in range(150)]

@@ -1,15 +1,17 @@
 """Find personal data, and the words that give it away.
 
 Addresses, card and phone numbers are found by their form. Removing them is not
-enough if a word beside them, such as an owner's name, points to the same entity
-throughout the corpus. How much of an entity's information a term discloses is
+enough if another word of the text, such as an owner's name, points to the same
+entity throughout the corpus. How much of an entity's information a term discloses is
 estimated from corpus co-occurrence: their pointwise mutual information, as a share
-of the information the entity carries itself. Terms above a threshold are spans too.
+of the information the entity carries itself. Co-occurrence is counted twice, close by
+and per text. A term above the threshold in either count is a span wherever it stands
+in a text that holds the entity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringtide.llm.common import broadcast_if_small, stored
@@ -26,7 +28,7 @@ PATTERNS = {
 }
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"[\p{L}\p{N}]++"
-REACH = 120  # characters on either side of an entity in which its neighbours are looked for
+REACH = 120  # characters on either side of an entity that count as close by
 
 
 def matches(text: Column, pattern: str, base: Column | int = 0) -> Column:
@@ -89,7 +91,7 @@ def entities(text: Column) -> Column:
 
 
 def _neighbours(text: Column, entity: Column, words: int) -> Column:
-    """The whole words next to an entity, up to ``words`` on either side."""
+    """The whole words next to an entity, up to ``words`` and ``REACH`` characters on either side."""
     begin = F.greatest(entity["start"] - REACH, F.lit(0))
     before = F.filter(
         matches(F.substring(text, begin + 1, entity["start"] - begin), WORD, begin),
@@ -117,14 +119,64 @@ def _disclosing(documents: DataFrame, beside: DataFrame, n_words: int, disclosur
     return pairs.join(terms, "term").join(seen, "entity").where(shared >= disclosure * own).select("entity", "term")
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of the spans, which are ordered by start."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        between = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
+        blank = F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], so_far["at"]), F.lit(0)))
+        return F.struct(F.greatest(span["end"], so_far["at"]).alias("at"), F.concat(so_far["out"], between, blank).alias("out"))
+
+    done = F.aggregate(spans, start, add)
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def _disclosing_in_texts(rows: DataFrame, disclosure: float, contexts: int) -> DataFrame:
+    """The pairs ``entity``, ``term`` in which the term discloses the entity, counted per text.
+
+    Texts that largely agree count as one surrounding: they mostly share the smallest
+    hash of their word pairs.
+    """
+    found = F.regexp_extract_all("rest", F.lit(WORD), F.lit(0))
+    texts = rows.select("row", F.array_distinct(F.transform("around", lambda e: e["entity"])).alias("entities"), found.alias("words"))
+    n_texts = rows.count()
+    word_pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
+    held = stored(
+        texts.where("entities IS NOT NULL").select("row", F.array_min(word_pairs).alias("context"), F.explode("entities").alias("entity")),
+        "entities-in-texts",
+    )
+    often = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.count_distinct("context").alias("n")).where(F.col("n") >= contexts)
+    held = stored(held.join(often.drop("n"), "entity"), "entities-in-several-texts")
+    words = texts.select("row", F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
+    beside = words.join(held.select("row").distinct(), "row", "left_semi")
+    wanted = broadcast_if_small(stored(beside.groupBy("term").count().where(F.col("count") >= contexts).select("term"), "terms-in-texts"))
+    terms = stored(words.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term-counts")
+
+    def discloses(together: str) -> Column:
+        shared = F.log2(F.col(together) * n_texts / (F.col("n_term") * F.col("n_entity")))
+        return (shared > 0) & (shared >= disclosure * F.log2(n_texts / F.col("n_entity")))
+
+    return (
+        beside.join(broadcast_if_small(terms), "term")
+        .join(held, "row")
+        .where(discloses("n_entity"))  # else the term is too common, even if it stood in all of the entity's texts
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
+        .where((F.col("contexts") >= contexts) & discloses("together"))
+        .select("entity", "term")
+    )
+
+
 def find_private_data(documents: DataFrame, disclosure: float = 0.9, contexts: int = 3, words: int = 5) -> DataFrame:
     """``doc_id`` and ``spans`` (``start``, ``rank``, ``end``, ``kind``, in order) of every row.
 
-    ``documents`` needs ``doc_id`` and ``text``. A word within ``words`` words of an
-    entity is a span of kind ``term`` if it discloses at least the share
-    ``disclosure`` of the entity's information, as estimated from all texts, and
-    stands beside it in at least ``contexts`` different surroundings (copies of a
-    text count once). Null and empty texts have no spans; repeated rows are
+    ``documents`` needs ``doc_id`` and ``text``. A word of a text that holds an entity
+    is a span of kind ``term``, wherever it stands, if it discloses at least the share
+    ``disclosure`` of the entity's information, as estimated from all texts. It must
+    stand with the entity in at least ``contexts`` different surroundings (copies of a
+    text count once), either within ``words`` words and ``REACH`` characters or
+    anywhere in the text. Null and empty texts have no spans; repeated rows are
     searched one by one. Offsets count code points, ends are exclusive.
     """
     text = F.coalesce("text", F.lit(""))
@@ -144,19 +196,33 @@ def find_private_data(documents: DataFrame, disclosure: float = 0.9, contexts: i
         found.select(
             F.monotonically_increasing_id().alias("row"), "doc_id", F.size(F.split("text", " ")).alias("n_words"),
             F.transform("entities", lambda e: e.dropFields("value")).alias("spans"),
-            F.when(F.size("entities") > 0, around).alias("around"),
+            F.when(F.size("entities") > 0, around).alias("around"), _blanked(F.col("text"), F.col("entities")).alias("rest"),
         ),
         "entities",
     )
     beside = (
         rows.select("row", F.explode("around").alias("e"))
         .select("row", "e.entity", "e.at", F.xxhash64("e.words.value").alias("context"), F.explode("e.words").alias("w"))
-        .select("row", "entity", "at", "context", F.lower("w.value").alias("term"), "w.start", "w.end")
+        .select("row", "entity", "at", "context", F.lower("w.value").alias("term"))
     )
     n_words = rows.agg(F.sum("n_words")).first()[0] or 1
-    telling = stored(_disclosing(documents, beside, n_words, disclosure, contexts), "disclosing-terms")
+    close_by = _disclosing(documents, beside, n_words, disclosure, contexts)
+    telling = stored(close_by.union(_disclosing_in_texts(rows, disclosure, contexts)).distinct(), "disclosing-terms")
+    told = (
+        rows.select("row", F.explode(F.array_distinct(F.transform("around", lambda e: e["entity"]))).alias("entity"))
+        .join(telling, "entity")
+        .groupBy("row")
+        .agg(F.collect_set("term").alias("telling"))
+    )
+    pieces = F.arrays_zip(F.split("rest", WORD, -1).alias("between"), F.regexp_extract_all("rest", F.lit(WORD), F.lit(0)).alias("word"))
+    up_to_here = Window.partitionBy("row").orderBy("place")
     terms = (
-        beside.join(telling, ["entity", "term"])
+        rows.join(told, "row")
+        .select("row", "telling", F.posexplode(pieces).alias("place", "piece"))
+        .select("row", "telling", "place", "piece.word", (F.length("piece.between") + F.length("piece.word")).alias("length"))
+        .withColumn("end", F.sum("length").over(up_to_here).cast("int"))
+        .withColumn("start", F.col("end") - F.length("word"))
+        .where(F.array_contains("telling", F.lower("word")))
         .groupBy("row")
         .agg(
             F.collect_set(

@@ -77,6 +77,16 @@ def test_private_data_and_the_names_beside_it(spark):
     assert clean == "Mail [email], call [phone]; 10.0.0.256 or [ip], card [card] x"
 
 
+def test_names_far_from_an_address_are_marked_throughout_its_texts(spark):
+    # Made-up names and addresses.
+    rows = [(i, f"Zorvald {sentence(i, 60)} zorvald, {sentence(50 + i, 60)} zed@mail.example") for i in range(1, 6)]
+    rows += [(i, sentence(i, 60)) for i in range(100, 130)]
+    found = {r.doc_id: r.spans for r in find_private_data(documents(spark, rows)).collect()}
+    for doc, text in rows[:5]:
+        assert {text[s.start : s.end] for s in found[doc]} == {"Zorvald", "zorvald", "zed@mail.example"}
+    assert not any(found[doc] for doc, _ in rows[5:])
+
+
 def test_benchmark_passages_word_for_word(spark):
     item, other = sentence(1, 25), sentence(2, 6)
     words = item.split()

@@ -11,14 +11,17 @@ import numpy as np
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <[!?][^>]*+(?:>|\Z)
-      | <(?P<hidden>script|style|noscript|template|iframe|svg|select|textarea|head)\b.*?(?:</(?P=hidden)\s*>|\Z)
+      | <head\b(?:(?!<(?:body|div|p|h[1-6]|article|header|main|nav|section)\b).)*?</head\s*>
+      | <svg\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>
+      | <(?P<hidden>script|style|noscript|template|iframe|svg|select|textarea|title)\b.*?(?:</(?P=hidden)\s*>|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)""",
     re.S | re.I | re.X,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TOKEN = re.compile(r"[a-z]+")
 
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# A head that is not closed counts as empty: what may stand in it is hidden or empty itself.
+EMPTY = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()

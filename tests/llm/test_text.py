@@ -149,6 +149,17 @@ def test_page_text_of_unseen_layouts(spark):
     assert [tuple(r) for r in got] == [(1, "u", "A & B\nFirst line, with bold words.\nSecond line."), (2, None, ""), (3, "u", ""), (4, "u", ""), (5, "u", "")]
 
 
+def test_open_heads_and_closed_svg_tags_hide_no_text():
+    def whole(html: str) -> str:
+        page = parse(html)
+        return text_of(page, np.ones(len(page.tags), bool))
+
+    head = "<head><meta charset=utf-8><title>T</title><script>x = '<p>no</p>'</script><link href=a>"
+    for start in (f"{head}<body>", head, f"{head}</head><body>", f"{head}</head>"):
+        assert whole(f"<!doctype html><html>{start}<p>One.<p>Two.") == "One.\nTwo."
+    assert whole("<p>One <svg class='a>b' /> two <svg><title>no</title></svg>three.<p>Four.") == "One two three.\nFour."
+
+
 def test_packed_pieces_hold_every_id_once(spark):
     rows = [(i, " ".join(sentence(i * 50 + k) for k in range(i % 40))) for i in range(120)]
     rows += [(200, "a \n b  c   d \n\n  e"), (201, " lead"), (202, "tail "), (203, "x<|endoftext|>y"), *[r for r in odd_rows() if r[0] != 903]]

@@ -17,11 +17,17 @@ from ringtide.llm.common import stored
 from ringtide.sources.tables import read_table
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; rows without an id stay."""
-    return docs.where(F.col("doc_id").isNotNull()).join(ids, "doc_id", "left_semi").select(docs.columns).unionByName(
-        docs.where(F.col("doc_id").isNull())
-    )
+ROW = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key per row, since a ``doc_id`` may be missing or stand in several rows."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _texts(keyed: DataFrame) -> DataFrame:
+    """The texts, with the row key as their id."""
+    return keyed.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,15 +45,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return _kept(docs, groups.select(F.col("component_id").alias("doc_id")).distinct())
+    """Keep one document of each near-duplicate group: the one with the smallest ``doc_id``, if any has one."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(_texts(keyed)).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    firsts = keyed.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return keyed.join(firsts, ROW, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that hold a passage of the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _kept(docs, found.where("not contaminated").select("doc_id"))
+    keyed = _keyed(docs)
+    found = decontamination.contamination(_texts(keyed), read_table(spark, tables_dir, "benchmark"))
+    clean = found.where("not contaminated").select(F.col("doc_id").alias(ROW))
+    return keyed.join(clean, ROW, "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

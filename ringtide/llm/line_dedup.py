@@ -24,8 +24,7 @@ def _stretches(documents: DataFrame, min_words: int) -> DataFrame:
     and the words ``before`` it or ``through`` it.
     """
     lines = (
-        documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
         .where(F.col("line") != "")
         .select(*DOCUMENT, "line_no", F.xxhash64("line").alias("hash"), F.size(F.split("line", " ")).cast("long").alias("n_words"))
@@ -59,11 +58,11 @@ def _stretches(documents: DataFrame, min_words: int) -> DataFrame:
 def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """The runs of lines to delete: ``doc_id``, ``text_hash``, ``first_line``, ``last_line``, ``n_words``.
 
-    Lines are numbered from 0. Documents come in the order of ``doc_id``; the
-    first place of a run is never deleted.
+    Lines are numbered from 0. Documents come in the order of ``doc_id``, those
+    without one last; the first place of a run is never deleted.
     """
     stretches = stored(_stretches(documents, min_words), "stretches")
-    place = F.struct(*DOCUMENT, F.col("first.place").alias("place"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT, F.col("first.place").alias("place"))
     first_places = stored(
         stretches.groupBy("hash").agg(F.min(place).alias("source"), F.max(place).alias("latest")).where("source < latest").select("hash", "source"),
         "first-places",
@@ -88,7 +87,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``documents`` with repeated runs of lines cut from ``text``, plus ``lines_removed``.
 
     All columns are kept; one named ``lines_removed`` is replaced. Rows with a
-    null ``doc_id`` or ``text`` stay as they are. Rows that are equal in
+    null ``text`` stay as they are. Rows that are equal in
     ``doc_id`` and ``text`` count as one document and get the same result. A
     text that repeats earlier lines throughout becomes empty.
     """
@@ -99,7 +98,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     kept = F.filter(lines, lambda _, i: ~F.exists("_cuts", lambda c: i.between(c["first_line"], c["last_line"])))
     removed = F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["last_line"] - c["first_line"] + 1)
     out = documents.drop("lines_removed").join(
-        cuts, (F.col("doc_id") == F.col("_cut_id")) & (F.xxhash64("text") == F.col("_cut_hash")), "left"
+        cuts, F.col("doc_id").eqNullSafe(F.col("_cut_id")) & (F.xxhash64("text") == F.col("_cut_hash")), "left"
     )
     return out.select(
         *[

@@ -195,3 +195,16 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     # Texts without words are near-duplicates of each other, so one of them stays.
     assert kept == {*range(100), 302}
+
+
+def test_rows_are_judged_one_by_one_when_ids_are_missing_or_shared(spark, tmp_path):
+    item, copied = sentence(1, 30), sentence(2, 60)
+    rows = [(1, copied), (1, copied), (None, copied), (2, sentence(3)), (2, f"{sentence(4)} {item}"), (None, item), (None, sentence(5))]
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, once.collect())) == Counter([rows[0], *rows[3:]])
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter([*rows[:4], rows[6]])
+    cut = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, cut.collect())) == Counter([*rows[:2], *rows[3:]])

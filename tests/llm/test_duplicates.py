@@ -93,12 +93,12 @@ def test_repeated_runs_of_lines_go_and_the_first_stays(spark):
 
 
 def test_repeated_runs_are_found_behind_lines_that_stand_everywhere(spark):
-    # Each line of the passage also stands alone in an earlier document, beside other lines.
+    # Each line of the passage also stands alone in earlier documents, beside other lines.
     passage = [sentence(70 + i, 15) for i in range(5)]
-    rows = [(i, "\n".join([sentence(80 + i), line, sentence(90 + i)])) for i, line in enumerate(passage, start=1)]
-    rows += [(10, "\n".join([sentence(100), *passage])), (11, "\n".join([*passage, sentence(101)]))]
+    rows = [(i, "\n".join([sentence(1000 + i), passage[i % 5], sentence(2000 + i)])) for i in range(100)]
+    rows += [(100, "\n".join([sentence(100), *passage])), (101, "\n".join([*passage, sentence(101)]))]
     got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(documents(spark, rows)).collect()}
-    assert got == {**{doc: (text, 0) for doc, text in rows}, 11: (sentence(101), 5)}
+    assert got == {**{doc: (text, 0) for doc, text in rows}, 101: (sentence(101), 5)}
 
 
 def test_repeated_strings_equal_a_count_of_all_of_them(spark):

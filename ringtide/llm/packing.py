@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 0
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20  # of text packed at a time; a worker takes about 25 times as much
 # A blank between other white space belongs to a longer token, so it can't be cut there.
 RUN_OF_BLANKS = r"(^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)|<\|endoftext\|>"
 

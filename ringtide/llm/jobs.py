@@ -15,6 +15,7 @@ from ringtide.llm import (
     embedding_dedup,
     html_extraction,
     line_dedup,
+    merkle,
     ngram_lm,
     packing,
     simhash,
@@ -116,3 +117,27 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     """What remains of every document without the 400-byte strings that occur elsewhere."""
     kept = substring_dedup.drop_repeated_strings(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof of membership, checked against a copy that lost its line breaks.
+
+    Half of the documents are presented without their line breaks, as a careless
+    export would leave them. ``verified`` tells which of them still lead to the root.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    exported = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "source",
+        merkle.row_digest(*fields, F.col("text")).alias("digest"),
+        F.when(exported.isNotNull(), merkle.row_digest(*fields, exported)).alias("exported"),
+    )
+    proofs = merkle.prove_dataset(documents, "source", ["doc_id"])
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
+    folded = merkle.fold(F.coalesce("exported", "digest"), F.col("path"))
+    checked = proofs.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -66,10 +66,18 @@ def build(leaves: DataFrame) -> Manifest:
         firsts = F.sequence(F.lit(1), F.size(level), F.lit(FANOUT))
         return F.transform(firsts, lambda i: F.sha2(F.array_join(F.slice(level, i, FANOUT), ""), 256))
 
-    def records(height: Column, level: Column, above: Column) -> Column:
+    def raised(levels: Column, _: Column) -> Column:
+        top = F.element_at(levels, -1)
+        return F.when((F.col("size") > SPAN) | (F.size(top) > 1), F.concat(levels, F.array(parents(top)))).otherwise(levels)
+
+    def records(above: Column, below: Column) -> Column:
         return F.transform(
             above,
-            lambda digest, i: F.struct(height.alias("height"), digest.alias("digest"), F.slice(level, i * FANOUT + 1, FANOUT).alias("children")),
+            lambda digest, i: F.struct(
+                (F.col("height") + below + 1).alias("height"),
+                digest.alias("digest"),
+                F.slice(F.col("levels")[below], i * FANOUT + 1, FANOUT).alias("children"),
+            ),
         )
 
     nodes, roots = [], []
@@ -79,23 +87,14 @@ def build(leaves: DataFrame) -> Manifest:
         blocks = level.groupBy("tree", "size", "height", F.floor(F.col("rank") / SPAN).cast("bigint").alias("rank")).agg(
             F.sort_array(F.collect_list(F.struct("rank", "digest"))).alias("run")
         )
-        blocks = blocks.withColumn("level0", F.col("run.digest"))
-        unfinished = F.col("size") > SPAN
-        for step in range(LEVELS):
-            below = F.col(f"level{step}")
-            rises = unfinished | (F.size(below) > 1)
-            blocks = blocks.withColumn(f"level{step + 1}", F.when(rises, parents(below)))
-            blocks = blocks.withColumn(f"level{step + 1}", F.coalesce(f"level{step + 1}", F.when(~rises, F.array(below[0]))))
-            blocks = blocks.withColumn(f"rises{step}", rises)
-        made = [
-            F.when(F.col(f"rises{step}"), records(F.col("height") + step + 1, F.col(f"level{step}"), F.col(f"level{step + 1}")))
-            for step in range(LEVELS)
-        ]
-        risen = sum(F.col(f"rises{step}").cast("int") for step in range(LEVELS))
+        rounds = F.sequence(F.lit(1), F.lit(LEVELS))
+        blocks = blocks.withColumn("levels", F.aggregate(rounds, F.array(F.col("run.digest")), raised))
         built = stored(
             blocks.select(
-                "tree", "rank", F.ceil(F.col("size") / SPAN).alias("size"), (F.col("height") + risen).alias("top"),
-                F.col(f"level{LEVELS}")[0].alias("digest"), F.flatten(F.array_compact(F.array(*made))).alias("nodes"),
+                "tree", "rank", F.ceil(F.col("size") / SPAN).alias("size"),
+                (F.col("height") + F.size("levels") - 1).alias("top"),
+                F.element_at("levels", -1)[0].alias("digest"),
+                F.flatten(F.transform(F.slice("levels", 2, LEVELS), records)).alias("nodes"),
             ).withColumnRenamed("top", "height"),
             "manifest-blocks",
         )

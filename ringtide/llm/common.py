@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,15 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(table) if size <= limit else table
 
 
+def text_slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose ``text`` takes about ``size`` bytes, so that memory stays bounded."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if last > first:
+            yield batch.slice(first, last - first)
+
+
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Cut a stream of frames, sorted by ``keys``, so that no group spans two frames.
 

@@ -18,10 +18,12 @@ from ringtide.llm import (
     merkle,
     ngram_lm,
     packing,
+    quality_rules,
     simhash,
     substring_dedup,
     toxicity,
 )
+from ringtide.llm.common import stored
 from ringtide.llm.private_data import find_private_data as private_data_spans
 from ringtide.sources.tables import read_table
 
@@ -141,3 +143,16 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"),
     )
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep: fixed minimum standards, then rules certified on the labels of each language."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    measured = stored(quality_rules.measure_documents(documents), "document-measures")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    passing = measured.where(~failed)
+    judged = quality_rules.judge(passing, read_table(spark, tables_dir, "labels"), "lang").withColumn("base_failed", F.lit(False))
+    rest = measured.where(failed).withColumns({"passed": F.lit(False), "base_failed": F.lit(True)})
+    return judged.unionByName(rest).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", F.col("passed").alias("kept")
+    )

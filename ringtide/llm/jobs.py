@@ -21,6 +21,7 @@ from ringtide.llm import (
     quality_rules,
     simhash,
     substring_dedup,
+    token_alignment,
     toxicity,
 )
 from ringtide.llm.common import stored
@@ -156,3 +157,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.unionByName(rest).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", F.col("passed").alias("kept")
     )
+
+
+def token_links(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document (see ``packed_sequences`` for the folder)."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks, model = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_documents(read_table(spark, tables_dir, "documents"), ranks, model, digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -26,7 +26,7 @@ def decode_envelope(envelope: DataFrame, carry: tuple[str, ...] = ENVELOPE_TEXT_
     Returns the ``carry`` columns of the envelope (``broker_time`` is the broker
     timestamp, ``key`` and ``value`` are UTF-8 text) and the decoded fields
     ``question``, ``answer``, ``timestamp`` (epoch ms), ``reason`` and
-    ``raw_timestamp``. Carry only what the job needs: the decoded rows pass a
+    ``rejected_timestamp``. Carry only what the job needs: the decoded rows pass a
     generator barrier, so unused envelope columns would still be scanned.
     """
     available = {

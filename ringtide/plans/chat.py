@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringtide.functions.chat_json import BAD_TIMESTAMP, decode_chat_json, packed_timestamp_digits, packed_to_epoch_ms
+from ringtide.functions.chat_json import BAD_TIMESTAMP, decode_chat_json, packed_to_epoch_ms
 from ringtide.operators.decode import (
     ENVELOPE_KEY,
     ENVELOPE_TEXT_COLUMNS,
@@ -92,9 +92,8 @@ def chat_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_packed_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover messages rejected only for a packed ``yyyyMMddHHmmss`` + 3-digit timestamp."""
     rejected = decoded_topic(spark, tables_dir, tuple(ENVELOPE_KEY)).where(F.col("reason") == BAD_TIMESTAMP)
-    packed = packed_timestamp_digits(F.col("raw_timestamp"))
     return (
-        rejected.select(*ENVELOPE_KEY, "question", "answer", packed.alias("packed_text"))
+        rejected.select(*ENVELOPE_KEY, "question", "answer", F.col("rejected_timestamp").alias("packed_text"))
         .withColumn("timestamp", packed_to_epoch_ms(F.col("packed_text")))
         .where(F.col("timestamp").isNotNull() & F.col("answer").isNotNull())
         .select(

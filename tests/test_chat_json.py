@@ -50,6 +50,16 @@ CASES = [
     ('{"answer":"a","timestamp":1709512345678.9999999}', (None, "a", 1709512345678, None)),
     ('{"answer":1.10,"timestamp":1}', (None, "1.10", 1, None)),
     ('{"answer":1E3,"timestamp":1}', (None, "1E3", 1, None)),
+    ('{"question":{"answer":5},"answer":"x","timestamp":1}', ('{"answer":5}', "x", 1, None)),
+    ('{"question":{"answer":5},"timestamp":1}', (None, None, None, "null_answer")),
+    ('{"question":{"answer":5.0},"answer":5.00,"timestamp":1}', ('{"answer":5}', "5.00", 1, None)),
+    ('{"answer":5.00,"question":{"answer":5.0},"timestamp":1}', ('{"answer":5}', "5.00", 1, None)),
+    ('{"answer":"a","timestamp":1709512345678.9999999999999999999}', (None, "a", 1709512345678, None)),
+    ('{"answer":"a","timestamp":1709512345678.99999999999999999999999999999999}', (None, "a", 1709512345678, None)),
+    ('{"answer":"a","timestamp":1.7095123456789e12}', (None, "a", 1709512345678, None)),
+    ('{"answer":"a","timestamp":-0.5}', (None, "a", 0, None)),
+    ('{"answer":"a]","timestamp":1}', (None, "a]", 1, None)),
+    ('{"answer":"a","timestamp":1}],[{"answer":"a","timestamp":1}', (None, None, None, "malformed")),
 ]
 
 
@@ -94,6 +104,13 @@ def test_legacy_timestamp_rule(spark):
     ]
 
 
+def test_rejected_timestamps_are_kept_as_written(spark):
+    given = ['20240304053313033', '"20240304053313033"', "20240304053313033.0", "true", "17"]
+    df = spark.createDataFrame([(i, f'{{"answer":"a","timestamp":{ts}}}') for i, ts in enumerate(given)], "i int, v string")
+    kept = [r[0] for r in decode_chat_json(df, "v").orderBy("i").select("rejected_timestamp").collect()]
+    assert kept == ["20240304053313033", "20240304053313033", "20240304053313033.0", None, None]
+
+
 def test_packed_time_in_utc(spark):
     df = spark.createDataFrame([("20220620174105041",), ("20240230000000000",), ("123",)], "p string")
     got = [r[0] for r in df.select(packed_to_epoch_ms(F.col("p"))).collect()]

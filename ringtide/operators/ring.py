@@ -21,7 +21,7 @@ rows that fall into those intervals are returned as moves.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,18 +143,6 @@ def apply_changes(
     return ring_from_events(ring_events(nodes, changes, ring_hash, replicas, label))
 
 
-def ring_versions(events: DataFrame, last_version: int) -> DataFrame:
-    """Every ring version 0..last_version: (version, token, ip, name).
-
-    Each event is copied to the versions it is visible in, so the copies are
-    bounded by (ring size) x (number of changes).
-    """
-    visible = events.withColumnRenamed("version", "from_version").withColumn(
-        "version", F.explode(F.sequence(F.col("from_version"), F.lit(last_version).cast("bigint")))
-    )
-    return ring_from_events(visible, ["version"])
-
-
 def ring_intervals(
     points: DataFrame,
     ring_hash: RingHash,
@@ -207,14 +195,15 @@ def locate(
     ring_hash: RingHash,
     how: str = "left",
     max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
-    same: Sequence[str] = (),
+    at: Column | None = None,
 ) -> DataFrame:
     """Join each row to the interval(s) containing its token (bucketed range join).
 
     ``intervals`` has ``lo``, ``hi`` and payload columns. Its size is checked once it
     is spread over the buckets: within ``max_broadcast_bytes`` it is broadcast, above
-    that the join is a shuffle join on the bucket. Columns in ``same``, such as a ring
-    version, must be equal too. A null token matches nothing.
+    that the join is a shuffle join on the bucket. With ``at``, the time of each row, an
+    interval only holds from its ``from_ts`` to before its ``to_ts``; null means always.
+    A null token matches nothing.
     """
     intervals = intervals.checkpoint()
     n = intervals.count()  # bounded by the ring size: nodes x replicas
@@ -222,13 +211,15 @@ def locate(
     lookup = intervals.withColumn(
         "_bucket",
         F.explode(F.sequence(ring_hash.bucket(F.col("lo"), bits), ring_hash.bucket(F.col("hi"), bits))),
-    ).withColumnsRenamed({c: f"_{c}" for c in ("lo", "hi", *same)})
+    ).withColumnsRenamed({"lo": "_lo", "hi": "_hi"})
     lookup = checked_broadcast(lookup, max_broadcast_bytes, materialized=True)
     keyed = rows.withColumn("_token", token).withColumn("_row_bucket", ring_hash.bucket(F.col("_token"), bits))
     cond = (F.col("_row_bucket") == F.col("_bucket")) & F.col("_token").between(F.col("_lo"), F.col("_hi"))
-    for column in same:
-        cond &= F.col(column) == F.col(f"_{column}")
-    return keyed.join(lookup, cond, how).drop("_row_bucket", "_bucket", "_lo", "_hi", "_token", *[f"_{c}" for c in same])
+    if at is not None:
+        keyed = keyed.withColumn("_at", at)
+        cond &= (F.col("from_ts").isNull() | (F.col("_at") >= F.col("from_ts"))) & (F.col("to_ts").isNull() | (F.col("_at") < F.col("to_ts")))
+    dropped = ["_row_bucket", "_bucket", "_lo", "_hi", "_token", *(["_at", "from_ts", "to_ts"] if at is not None else [])]
+    return keyed.join(lookup, cond, how).drop(*dropped)
 
 
 def assign(rows: DataFrame, token: Column, ring: DataFrame, ring_hash: RingHash) -> DataFrame:

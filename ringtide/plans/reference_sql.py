@@ -21,6 +21,8 @@ def reference_sql() -> dict[str, str]:
         "shard_lookup_replay": missed_keys.SHARD_LOOKUP_REPLAY_SQL,
         "shard_misplaced_rows": missed_keys.SHARD_MISPLACED_ROWS_SQL,
         "shard_key_variants": missed_keys.SHARD_KEY_VARIANTS_SQL,
+        "lookup_hotspots": missed_keys.LOOKUP_HOTSPOTS_SQL,
+        "node_failure_plan": sharding.NODE_FAILURE_PLAN_SQL,
         "chat_rejects": chat.CHAT_REJECTS_SQL,
         "chat_packed_repair": chat.CHAT_PACKED_REPAIR_SQL,
         "chat_publish": chat.CHAT_PUBLISH_SQL,

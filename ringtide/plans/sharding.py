@@ -8,7 +8,7 @@ change_ts, action, ip, name) and the tables to place (``shard_keys``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringtide.operators.ring import (
@@ -22,11 +22,10 @@ from ringtide.operators.ring import (
     moved_intervals,
     node_ips,
     plain_label,
-    ring_events,
     ring_intervals,
-    ring_versions,
     virtual_nodes,
 )
+from ringtide.operators.ring_history import handovers, temporal_ring
 from ringtide.session import run_dir, use_utc
 from ringtide.sources.tables import read_table
 
@@ -151,24 +150,16 @@ def ring_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def moved_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each change in order, the records whose node ip changes, with their keys.
 
-    All ring versions are built on the small ring tables; the moved hash
-    intervals of every change are joined to the records in one pass.
+    The temporal ring gives the hash intervals that each change moves; they are
+    joined to the records in one pass.
     """
     ring_hash = RingHash("murmur")
-    nodes = _nodes(spark, tables_dir)
     changes = _changes(spark, tables_dir)
-    n_changes = changes.count()
-    if n_changes == 0:
-        return spark.createDataFrame([], "change_seq bigint, key_id bigint, record_key string, old_ip string, new_ip string")
-    events = ring_events(nodes, changes, ring_hash)
-    versions = ring_versions(events, n_changes)
-    before = versions.where(F.col("version") < n_changes).withColumn("step", F.col("version") + 1)
-    after = versions.where(F.col("version") >= 1).withColumn("step", F.col("version"))
-    moved = moved_intervals(before.drop("version"), after.drop("version"), ring_hash, ["step"])
-    steps = events.where(F.col("version") >= 1).select(
-        F.col("version").alias("step"), F.col("event_order.seq").alias("change_seq")
-    ).distinct()
-    moved = moved.join(steps, "step").drop("step")
+    moved = handovers(temporal_ring(_nodes(spark, tables_dir), changes, ring_hash))
+    steps = changes.select(
+        F.row_number().over(Window.orderBy("change_seq")).cast("bigint").alias("version"), "change_seq"
+    )
+    moved = moved.join(steps, "version").drop("version")
     keys = _keys(spark, tables_dir).select("key_id", "record_key")
     placed = locate(keys, ring_hash.token(F.col("record_key")), moved, ring_hash, "inner")
     return placed.select(F.col("change_seq").cast("bigint"), "key_id", "record_key", "old_ip", "new_ip")
@@ -199,6 +190,38 @@ def shard_load_final(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_per_node(placed, ring.select("ip").distinct())
 
 
+def failure_takeovers(ring: DataFrame) -> DataFrame:
+    """``ring`` plus ``takeover_ip``: who would own each token's range if its node failed, null if nobody is left.
+
+    That is the node of the next token, upwards and around, that belongs to another ip.
+    """
+    upwards = Window.orderBy("token")
+    every = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = F.coalesce(F.lead("ip").over(upwards), F.first("ip").over(every))
+    run_ends = ring.withColumn("_next", following).withColumn("_other", F.when(F.col("_next") != F.col("ip"), F.col("_next")))
+    ahead = F.first("_other", ignorenulls=True).over(upwards.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    around = F.first("_other", ignorenulls=True).over(every)
+    return run_ends.withColumn("takeover_ip", F.coalesce(ahead, around)).drop("_next", "_other")
+
+
+def node_failure_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """If one node of the current ring failed: which nodes take over its records, and how many they hold then.
+
+    The records are placed once, on ranges that carry both their owner and its stand-in.
+    """
+    ring_hash = RingHash("murmur")
+    ring = failure_takeovers(ring_apply_changes(spark, tables_dir).select("token", "ip"))
+    ranges = ring_intervals(ring, ring_hash, ["ip", "takeover_ip"])
+    keys = _keys(spark, tables_dir).select("record_key")
+    placed = locate(keys, ring_hash.token(F.col("record_key")), ranges, ring_hash, "inner")
+    taken = placed.groupBy("ip", "takeover_ip").agg(F.count(F.lit(1)).alias("n_rows")).checkpoint()
+    loads = taken.groupBy(F.col("ip").alias("takeover_ip")).agg(F.sum("n_rows").alias("own_rows"))
+    load_after = F.when(F.col("takeover_ip").isNotNull(), F.coalesce("own_rows", F.lit(0)) + F.col("n_rows"))
+    return taken.join(loads, "takeover_ip", "left").select(
+        F.col("ip").alias("failed_ip"), "takeover_ip", "n_rows", load_after.cast("bigint").alias("load_after")
+    )
+
+
 def ring_collisions_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens claimed by two or more distinct nodes when labels are the plain node name."""
     vnodes = virtual_nodes(_nodes(spark, tables_dir), RingHash("murmur"), DEFAULT_REPLICAS, plain_label)
@@ -541,6 +564,27 @@ LEFT JOIN placed p ON p.ip = o.ip AND p.version = (SELECT max(v) FROM versions)
 GROUP BY o.ip"""
 )
 
+NODE_FAILURE_PLAN_SQL = (
+    "WITH"
+    + _VERSIONED_RING_CTE
+    + _KEYS_ON_VERSIONS
+    + """,
+final AS (SELECT token, ip FROM ring_v WHERE version = (SELECT max(v) FROM versions)),
+held AS (
+  SELECT p.ip, k.token FROM placed p JOIN keys k USING (key_id) WHERE p.version = (SELECT max(v) FROM versions)
+), others AS (
+  SELECT o.ip AS failed_ip, f.token, f.ip FROM (SELECT DISTINCT ip FROM final) o JOIN final f ON f.ip <> o.ip
+), firsts AS (SELECT failed_ip, arg_min(ip, token) AS ip FROM others GROUP BY failed_ip),
+taken AS (
+  SELECT h.ip AS failed_ip, coalesce(o.ip, f.ip) AS takeover_ip, count(*) AS n_rows
+  FROM held h ASOF LEFT JOIN others o ON h.ip = o.failed_ip AND h.token <= o.token LEFT JOIN firsts f ON f.failed_ip = h.ip
+  GROUP BY ALL
+)
+SELECT failed_ip, takeover_ip, n_rows,
+       CASE WHEN takeover_ip IS NOT NULL THEN n_rows + (SELECT count(*) FROM held h WHERE h.ip = takeover_ip) END AS load_after
+FROM taken"""
+)
+
 
 def _single_change_moves_sql(change_seq: int, token_sql) -> str:
     """Moves between the node-table ring and that ring with one logged change applied."""

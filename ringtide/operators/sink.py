@@ -99,3 +99,12 @@ def append_new_rankings(ranked: DataFrame, sink) -> DataFrame:
     new_rows = rows.join(stored, ["create_date", "item_id"], "left_anti").select(*SINK_COLUMNS).checkpoint()
     sink.append(new_rows)
     return new_rows
+
+
+def write_text_reports(reports: DataFrame, folder: str) -> None:
+    """Write each window's ``report`` to text files, exactly as it is, replacing what ``folder`` holds.
+
+    The text writer ends every row with a newline, which stands for the block's last one.
+    """
+    block = F.expr("substring(report, 1, length(report) - 1)")
+    reports.select(block.alias("report")).write.mode("overwrite").option("lineSep", "\n").text(folder)

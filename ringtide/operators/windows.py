@@ -89,8 +89,15 @@ def sliding_counts(
     The counting is spread by ``end_block`` and item, so a busy hour with many
     items is shared by many tasks. Rows with a null item are not counted.
     """
-    per_row = size_ms // slide_ms
     panes = window_panes(records.where(item.isNotNull()), item, time_ms, size_ms, slide_ms, watermark_ms)
+    return counts_of_panes(panes, size_ms, slide_ms, num_partitions)
+
+
+def counts_of_panes(
+    panes: DataFrame, size_ms: int = HOUR_MS, slide_ms: int = MINUTE_MS, num_partitions: int | None = None
+) -> DataFrame:
+    """The window counts, as in :func:`sliding_counts`, of panes (item_id, first_end, last_end, n)."""
+    per_row = size_ms // slide_ms
     blocks = panes.withColumn(
         "end_block",
         F.explode(

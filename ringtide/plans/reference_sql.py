@@ -44,6 +44,7 @@ def reference_sql() -> dict[str, str]:
         "chat_ingest_stream": chat.CHAT_DECODE_SQL,
         "chat_publish_stream": chat.CHAT_PUBLISH_SQL,
         "topic_audit_stream": topic.TOPIC_AUDIT_SQL,
+        "topic_audit_history": topic.TOPIC_AUDIT_HISTORY_SQL,
         "legacy_ingest_stream": chat.LEGACY_CHAT_DECODE_SQL,
         "shard_export": sharding.SHARD_EXPORT_SQL,
         "trending_rank_changes": trending.TRENDING_RANK_CHANGES_SQL,

@@ -99,3 +99,13 @@ SELECT m.topic, m."partition", m."offset",
 FROM chat_messages m JOIN starts s ON m.topic = s.topic AND m."partition" = s."partition"
 WHERE m."offset" >= s.start_offset"""
 )
+
+TOPIC_AUDIT_HISTORY_SQL = """
+WITH seconds AS (
+  SELECT topic, "partition", date_trunc('second', "timestamp") AS second_start,
+         count(*) AS n, min("offset") AS low, max("offset") AS high
+  FROM chat_messages GROUP BY ALL
+)
+SELECT topic, "partition", second_start, CAST(sum(n) OVER so_far AS BIGINT) AS n_records,
+       min(low) OVER so_far AS min_offset, max(high) OVER so_far AS max_offset
+FROM seconds WINDOW so_far AS (PARTITION BY topic, "partition" ORDER BY second_start)"""

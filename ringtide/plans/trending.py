@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringtide.operators.common import checked_broadcast, landed
 from ringtide.operators.decode import accepted_records, decode_envelope, decode_legacy_lines
-from ringtide.operators.sink import ParquetRankingSink, append_new_rankings
+from ringtide.operators.sink import ParquetRankingSink, append_new_rankings, write_text_reports
 from ringtide.functions.report import BOTTOM_RULE, COUNT_LABEL, END_TIME_LABEL, ITEM_LABEL, TOP_RULE
 from ringtide.plans.chat import CHAT_DECODED_CTE, LEGACY_DECODED_CTE
 from ringtide.operators.windows import (
@@ -88,7 +88,7 @@ def trending_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one leaderboard text block per sliding hour window to text files; return the blocks written."""
     ranked = top_n_per_window(trending_counts(topic_records(spark, tables_dir)), TOP_N, keep_block=True)
     reports = landed(window_reports(ranked), "window_reports")
-    reports.select("report").write.option("lineSep", "\n").text(f"{run_dir(spark, 'report-text')}/reports")
+    write_text_reports(reports, f"{run_dir(spark, 'report-text')}/reports")
     return reports
 
 

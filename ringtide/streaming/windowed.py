@@ -15,7 +15,9 @@ or restarted batch overwrites what it wrote before:
 
 * ``max/batch_id=N``: the last arrival second seen up to batch N, its largest event
   time, and the largest one of all seconds before it (one row);
-* ``counts/batch_id=N``: the counts of windows still open after batch N.
+* ``panes/batch_id=N``: records per item and slide of event time that still count in open
+  windows after batch N. A pane becomes window counts only when its windows close, so the
+  state holds one row per item and minute, however many windows the minute lies in.
 
 An arrival second may be spread over several micro-batches. Its rows keep the
 watermark of the seconds before it, and windows close only by seconds that are
@@ -36,9 +38,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtide.operators.watermark import arrival_second, attach_watermarks, batch_watermarks
-from ringtide.operators.windows import HOUR_MS, MINUTE_MS, sliding_counts
+from ringtide.operators.windows import HOUR_MS, MINUTE_MS, counts_of_panes, window_panes
 
-COUNTS_SCHEMA = "window_end_ms BIGINT, item_id STRING, cnt BIGINT"
+PANES_SCHEMA = "item_id STRING, first_end BIGINT, last_end BIGINT, n BIGINT"
 MAX_SCHEMA = "last_second BIGINT, last_second_max BIGINT, max_before BIGINT"
 
 
@@ -81,16 +83,16 @@ class WindowedCountState:
         return f"{self.state_dir}/{part}/batch_id={batch_id}"
 
     def load(self, batch_id: int) -> tuple[SeenTimes, DataFrame]:
-        """(times seen, open window counts) after ``batch_id``; empty before batch 0."""
+        """(times seen, open panes) after ``batch_id``; empty before batch 0."""
         if batch_id < 0:
-            return SeenTimes(), self.spark.createDataFrame([], COUNTS_SCHEMA)
+            return SeenTimes(), self.spark.createDataFrame([], PANES_SCHEMA)
         row = self.spark.read.schema(MAX_SCHEMA).parquet(self._path("max", batch_id)).first()
-        counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(self._path("counts", batch_id))
-        return SeenTimes(**row.asDict()), counts
+        panes = self.spark.read.schema(PANES_SCHEMA).parquet(self._path("panes", batch_id))
+        return SeenTimes(**row.asDict()), panes
 
-    def save(self, batch_id: int, seen: SeenTimes, open_counts: DataFrame) -> None:
-        open_counts.select("window_end_ms", "item_id", "cnt").write.mode("overwrite").parquet(
-            self._path("counts", batch_id)
+    def save(self, batch_id: int, seen: SeenTimes, open_panes: DataFrame) -> None:
+        open_panes.select("item_id", "first_end", "last_end", "n").write.mode("overwrite").parquet(
+            self._path("panes", batch_id)
         )
         row = (seen.last_second, seen.last_second_max, seen.max_before)
         self.spark.createDataFrame([row], MAX_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
@@ -102,7 +104,7 @@ class WindowedCountState:
         """Delete what this run saved for batches before ``batch_id``."""
         jvm = self.spark.sparkContext._jvm
         for old in [i for i in self.saved if i < batch_id]:
-            for part in ("max", "counts"):
+            for part in ("max", "panes"):
                 path = jvm.org.apache.hadoop.fs.Path(self._path(part, old))
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
             self.saved.remove(old)
@@ -143,7 +145,7 @@ class WindowedCounter:
         rule = self.rule
         # Batch N - 1 is committed now, so only its state can be asked for again.
         self.state.forget_before(batch_id - 1)
-        seen, open_counts = self.state.load(batch_id - 1)
+        seen, open_panes = self.state.load(batch_id - 1)
         prepared = self.prepare(batch, batch_id)
         rows, held = prepared if isinstance(prepared, tuple) else (prepared, [])
         keyed = rows.withColumn("arrival_second", arrival_second(F.col("arrival_time"))).persist(
@@ -162,62 +164,54 @@ class WindowedCounter:
                 before = None if last["watermark_ms"] is None else last["watermark_ms"] + rule.delay_ms
                 seen = SeenTimes(last["arrival_second"], last["second_max"], before)
             marked = attach_watermarks(keyed, marks, materialized=True)
-            counts = sliding_counts(
-                marked,
+            panes = window_panes(
+                marked.where(F.col("item_id").isNotNull()),
                 F.col("item_id"),
                 F.col("event_ms"),
                 rule.size_ms,
                 rule.slide_ms,
                 watermark_ms=F.col("watermark_ms"),
-            ).select("window_end_ms", "item_id", "cnt")
-            merged = self._merge(open_counts, counts, held)
-            closed, still_open = self._split(merged, seen.max_before)
-            self.emit(closed, str(batch_id))
-            self.state.save(batch_id, seen, still_open)
+            ).select("item_id", "first_end", "last_end", "n")
+            # Read twice, for the windows that close and for those that stay open.
+            merged = open_panes.unionByName(panes).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(merged)
+            closing = self._last_closed(seen.max_before)
+            self.emit(self._closed(merged, closing), str(batch_id))
+            self.state.save(batch_id, seen, self._still_open(merged, closing))
         finally:
             keyed.unpersist()
             for df in held:
                 df.unpersist()
 
+    def _last_closed(self, max_event_ms: int | None) -> int | None:
+        """The last window end, in slides, that this event time closes."""
+        return None if max_event_ms is None else (max_event_ms - self.rule.delay_ms) // self.rule.slide_ms
+
+    def _closed(self, panes: DataFrame, last: int | None) -> DataFrame:
+        """The counts of the windows up to ``last``."""
+        if last is None:
+            panes = panes.limit(0)
+        ended = panes.where(F.col("first_end") <= F.lit(last)).withColumn("last_end", F.least("last_end", F.lit(last).cast("bigint")))
+        return counts_of_panes(ended, self.rule.size_ms, self.rule.slide_ms).select("window_end_ms", "item_id", "cnt")
+
     @staticmethod
-    def _merge(open_counts: DataFrame, counts: DataFrame, held: list[DataFrame]) -> DataFrame:
-        """Add the batch's window counts to the open windows carried from earlier batches.
-
-        Only windows that can already be open (ending no later than the last
-        carried window) go through the merge aggregation; the others pass
-        straight through. The result is read twice (closed and open windows),
-        so it is cached for the batch.
-        """
-        last_open = open_counts.agg(F.max("window_end_ms")).first()[0]
-        if last_open is None:
-            merged = counts
-        else:
-            counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(counts)
-            overlapping = (
-                open_counts.unionByName(counts.where(F.col("window_end_ms") <= last_open))
-                .groupBy("window_end_ms", "item_id")
-                .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-            )
-            merged = overlapping.unionByName(counts.where(F.col("window_end_ms") > last_open))
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(merged)
-        return merged
-
-    def _split(self, counts: DataFrame, max_event_ms: int | None) -> tuple[DataFrame, DataFrame]:
-        """The windows that this event time closes, and the others."""
-        if max_event_ms is None:
-            return counts.limit(0), counts
-        ended = F.col("window_end_ms") <= max_event_ms - self.rule.delay_ms
-        return counts.where(ended), counts.where(~ended)
+    def _still_open(panes: DataFrame, last: int | None) -> DataFrame:
+        """What the panes add to later windows, one row for all records of an item and slide."""
+        if last is not None:
+            panes = panes.where(F.col("last_end") > last).withColumn("first_end", F.greatest("first_end", F.lit(last + 1).cast("bigint")))
+        return panes.groupBy("item_id", "first_end", "last_end").agg(F.sum("n").alias("n"))
 
     def flush(self, all_windows: bool = True) -> None:
         """The input has ended: close every open window, or only those that the last second closes."""
         last = self.state.last_batch_id()
         if last is None:
             return
-        seen, open_counts = self.state.load(last)
-        self.emit(open_counts if all_windows else self._split(open_counts, seen.max_event_ms)[0], "end")
+        seen, panes = self.state.load(last)
+        if all_windows:
+            closed = counts_of_panes(panes, self.rule.size_ms, self.rule.slide_ms).select("window_end_ms", "item_id", "cnt")
+        else:
+            closed = self._closed(panes, self._last_closed(seen.max_event_ms))
+        self.emit(closed, "end")
 
 
 def end_block_of(window_end_ms, rule: WindowRule):

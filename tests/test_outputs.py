@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ringtide.functions.report import leaderboard_text
 from ringtide.operators.offsets import group_lag, resume_positions
 from ringtide.operators.sequence import with_global_index
-from ringtide.operators.sink import ParquetRankingSink, append_new_rankings
+from ringtide.operators.sink import ParquetRankingSink, append_new_rankings, write_text_reports
 
 ORIGIN = 1704067200000  # 2024-01-01 00:00:00 UTC
 
@@ -101,3 +101,9 @@ def test_resumed_group_continues_where_it_stopped(spark, sf_small):
     first, commits = resume_group(topic, offsets, TRENDING_GROUP)
     again, _ = resume_group(topic, commits, TRENDING_GROUP)
     assert first.count() > 0 and again.count() == 0
+
+
+def test_report_files_hold_the_blocks_as_they_are(spark, tmp_path):
+    block = "===\nNO 1\n===\n\n"
+    write_text_reports(spark.createDataFrame([(block,)], "report string"), str(tmp_path / "text"))
+    assert "".join(part.read_text() for part in (tmp_path / "text").glob("part-*")) == block

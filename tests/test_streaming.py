@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ringtide.plans.lateness import stream_rule_topn
 from ringtide.plans.streams import run_trending_rankings
 from ringtide.sources.topic import ENVELOPE_SCHEMA, archive_stream
-from ringtide.streaming.jobs import legacy_ingest, offset_committer
+from ringtide.streaming.audit import AUDIT_SCHEMA, audit_at
+from ringtide.streaming.jobs import legacy_ingest, offset_committer, topic_audit
 
 ORIGIN = 1704067200000  # 2024-01-01 00:00:00 UTC, in epoch ms
 MIN = 60_000
@@ -174,3 +175,53 @@ def test_ingest_names_files_by_their_path_below_the_folder(spark, tmp_path):
     legacy_ingest(spark, *folders)
     assert [tuple(r) for r in spark.read.parquet(folders[1]).select("file_name", "line_no", "answer").collect()] == [("old/a.jsonl", 1, "a")]
     assert [tuple(r) for r in spark.read.parquet(folders[2]).select("line_no", "reason").collect()] == [(2, "malformed")]
+
+
+def test_large_dump_files_are_read_in_splits(spark, tmp_path):
+    """Two files of 3,000 made-up lines each, some of them empty, in splits of 16 KB."""
+    folders = [str(tmp_path / name) for name in ("dump", "chat", "quarantine", "checkpoint")]
+    (tmp_path / "dump").mkdir()
+    lines = ["" if i % 7 == 3 else json.dumps({"answer": f"a{i}", "timestamp": 1709512345678 + i}) for i in range(3000)]
+    for name in ("x.jsonl", "y.jsonl"):
+        (tmp_path / "dump" / name).write_text("\ufeff" + "\n".join(lines) + "\r")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "16k")
+    try:
+        assert spark.read.text(folders[0]).rdd.getNumPartitions() > 10
+        legacy_ingest(spark, *folders)
+    finally:
+        spark.conf.set(setting, before)
+    landed = sorted(map(tuple, spark.read.parquet(folders[1]).select("file_name", "line_no", "answer").collect()))
+    assert landed == sorted((name, i + 1, f"a{i}") for name in ("x.jsonl", "y.jsonl") for i in range(3000) if lines[i])
+
+
+def test_audit_can_be_read_for_any_second(spark, tmp_path):
+    """Three micro-batches; the second one goes on with the last second of the first."""
+    topic_dir, work = str(tmp_path / "topic"), str(tmp_path / "job")
+
+    def second(n):
+        return dt.datetime(2024, 1, 1, 3, 0, n, tzinfo=dt.timezone.utc)
+
+    audits = []
+    for deliveries in ([(1, 0, 10), (1, 1, 5), (2, 0, 11)], [(2, 0, 12), (2, 1, 4), (4, 0, 9)], [(7, 1, 6)]):
+        rows = [(None, None, "t", partition, offset, second(at), 0) for at, partition, offset in deliveries]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(topic_dir)
+        audit = topic_audit(spark, archive_stream(spark, topic_dir), work, f"{work}/checkpoint", input_ends=deliveries[0][0] == 7)
+        audits.append(sorted(map(tuple, spark.read.schema(AUDIT_SCHEMA).parquet(f"{work}/audit").collect())))
+    assert audits == [
+        [("t", 0, 2, 10, 11), ("t", 1, 1, 5, 5)], [("t", 0, 4, 9, 12), ("t", 1, 2, 4, 5)], [("t", 0, 4, 9, 12), ("t", 1, 3, 4, 6)]
+    ]
+    history = audit.history()
+    assert history.count() == 6
+    assert sorted(map(tuple, audit_at(history, second(3)).collect())) == [("t", 0, 3, 10, 12), ("t", 1, 2, 4, 5)]
+    assert sorted(map(tuple, audit_at(history, second(1)).collect())) == [("t", 0, 1, 10, 10), ("t", 1, 1, 5, 5)]
+
+
+def test_state_holds_one_row_per_item_and_minute(spark, tmp_path):
+    topic_dir, work = str(tmp_path / "topic"), str(tmp_path / "job")
+    rows = [(f"answer-{i % 2}", i * 1000) for i in range(180)]
+    _envelope(spark, 1, rows, 0).coalesce(1).write.parquet(topic_dir)
+    run_trending_rankings(spark, archive_stream(spark, topic_dir), work, 5, input_ends=False)
+    panes = spark.read.parquet(f"{work}/state/panes/batch_id=0")
+    assert panes.count() == 6 and panes.agg(F.sum("n")).first()[0] == 180

@@ -101,7 +101,7 @@ def _phrases(store: DataFrame, items: DataFrame, postings: DataFrame, window: in
 
 
 def find_passages(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, near_terms: int = 3, near_words: int = 20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, near_terms: int = 3, near_words: int = 20, phrases_only: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Search every document for every item.
 
@@ -116,6 +116,8 @@ def find_passages(
       apart as in the item, give or take ``near_words`` words, or whose ``near_terms`` rarest terms stand within
       ``near_words`` words.
 
+    With ``phrases_only`` there are no proximity matches, and their terms are not looked up.
+
     An item shorter than ``window`` words is one phrase. Null or empty texts have
     no words, so they match nothing. Items without an id are searched for but
     add no id. Repeated rows are searched one by one.
@@ -134,7 +136,10 @@ def find_passages(
         .withColumn("item", F.xxhash64("phrase")),
         "items",
     )
-    terms = broadcast_if_small(stored(_index_terms(store, items, window, near_terms), "terms"))
+    terms = _index_terms(store, items, window, near_terms)
+    if phrases_only:
+        terms = terms.where("in_window").withColumns({flag: F.lit(False) for flag in ("in_rarest", "in_part")})
+    terms = broadcast_if_small(stored(terms, "terms"))
     in_context = F.arrays_zip(
         F.col("words").alias("term"),
         F.slice("words", 2, F.size("words")).alias("next_word"),
@@ -178,14 +183,15 @@ def find_passages(
     return store.select("row", "doc_id", "n_words"), phrases, near
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, phrases_only: bool = False) -> DataFrame:
     """Per document, how much of it stands in the benchmark.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a shared phrase),
     ``item_ids`` (sorted as strings), ``near_ids`` (items with a proximity
-    match, sorted alike) and ``contaminated``, one row per input row.
+    match, sorted alike; none with ``phrases_only``) and ``contaminated``, one row per
+    input row.
     """
-    rows, phrases, near = find_passages(documents, benchmark, window)
+    rows, phrases, near = find_passages(documents, benchmark, window, phrases_only=phrases_only)
     found = stored(phrases, "phrases")
     hits = (
         found.select("row", "length", F.explode("starts").alias("start"))

@@ -56,7 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that hold a passage of the benchmark."""
     keyed = _keyed(docs)
-    found = decontamination.contamination(_texts(keyed), read_table(spark, tables_dir, "benchmark"))
+    found = decontamination.contamination(_texts(keyed), read_table(spark, tables_dir, "benchmark"), phrases_only=True)
     clean = found.where("not contaminated").select(F.col("doc_id").alias(ROW))
     return keyed.join(clean, ROW, "left_semi").select(docs.columns)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ringtide.llm.components import connected_components, spanning_links
 from ringtide.llm.embedding_dedup import near_duplicate_vectors
@@ -117,3 +119,28 @@ def test_repeated_strings_equal_a_count_of_all_of_them(spark):
         want[doc, len(text), bytes(b for b, g in zip(text, gone) if not g), spans, sum(gone)] += 1
     got = drop_repeated_strings(documents(spark, rows), length).collect()
     assert Counter((r[0], r[1], bytes(r[2]), r[3], r[4]) for r in got) == want
+
+
+def test_repeated_runs_equal_plain_comparison(spark):
+    """Short documents from a few lines, so that many runs repeat, overlap and touch."""
+    at_random = random.Random(8)
+    lines = [" ".join(f"w{i}" for _ in range(at_random.choice([3, 5, 12]))) for i in range(9)]
+    texts = {i: [at_random.choice([*lines, ""]) for _ in range(at_random.randint(0, 14))] for i in range(60)}
+    expected = {}
+    for doc_id, own in texts.items():
+        real = [i for i, line in enumerate(own) if line]
+        gone = set()
+        for a in range(len(real)):
+            for b in range(a + 1, len(real) + 1):
+                run = [own[i] for i in real[a:b]]
+                if sum(len(line.split()) for line in run) < 20:
+                    continue
+                for other in range(doc_id + 1):
+                    there = [line for line in texts[other] if line]
+                    last = a if other == doc_id else len(there)
+                    if any(there[at : at + len(run)] == run for at in range(last)):
+                        gone |= set(range(real[a], real[b - 1] + 1))
+        expected[doc_id] = ("\n".join(line for i, line in enumerate(own) if i not in gone), len(gone))
+    rows = documents(spark, [(i, "\n".join(own)) for i, own in texts.items()]).withColumn("_cuts", F.lit(1))
+    found = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(rows, 20).collect()}
+    assert found == expected

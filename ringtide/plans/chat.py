@@ -83,6 +83,27 @@ def chat_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions that the service failed to answer, how often, and the answer they usually get otherwise.
+
+    Repeated sends count once. Records are counted per question and answer first, so a
+    question that everyone asks takes few rows into the second step.
+    """
+    records = chat_dedup(spark, tables_dir).where(F.col("question").isNotNull())
+    counts = records.groupBy("question", "answer").agg(F.count(F.lit(1)).alias("n"))
+    failed = F.col("answer").isin("", "no-answer") | F.col("answer").startswith("fallback-")
+    usual = F.min(F.when(~failed, F.struct((-F.col("n")).alias("fewer"), "answer")))
+    summed = counts.groupBy("question").agg(
+        F.sum(F.when(failed, F.col("n")).otherwise(0)).alias("n_unanswered"),
+        F.sum(F.when(failed, 0).otherwise(F.col("n"))).alias("n_answered"),
+        usual.alias("usual"),
+    )
+    return summed.where("n_unanswered > 0").select(
+        "question", "n_unanswered", "n_answered", F.col("usual.answer").alias("usual_answer"),
+        F.coalesce(-F.col("usual.fewer"), F.lit(0)).cast("bigint").alias("usual_cnt"),
+    )
+
+
 def chat_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the topic messages that fail validation to a quarantine table, with the first failing reason."""
     rejects = rejected_records(decoded_topic(spark, tables_dir, (*ENVELOPE_KEY, "key", "value")))
@@ -229,6 +250,17 @@ SELECT topic, arg_min("partition", (broker_time, "partition", "offset")) AS "par
 FROM decoded WHERE reason IS NULL GROUP BY topic, key_text, v"""
 )
 
+UNANSWERED_QUESTIONS_SQL = f"""
+WITH sends AS ({CHAT_DEDUP_SQL}),
+counts AS (
+  SELECT question, answer, count(*) AS n, answer IN ('', 'no-answer') OR starts_with(answer, 'fallback-') AS failed
+  FROM sends WHERE question IS NOT NULL GROUP BY question, answer
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY question, failed ORDER BY n DESC, answer) AS place FROM counts)
+SELECT question, CAST(sum(n) FILTER (failed) AS BIGINT) AS n_unanswered,
+       CAST(coalesce(sum(n) FILTER (NOT failed), 0) AS BIGINT) AS n_answered,
+       max(answer) FILTER (NOT failed AND place = 1) AS usual_answer, coalesce(max(n) FILTER (NOT failed), 0) AS usual_cnt
+FROM ranked GROUP BY question HAVING count(*) FILTER (failed) > 0"""
+
 CHAT_STRICT_CHECK_SQL = (
     "WITH" + CHAT_DECODED_CTE + """,
 stops AS (

@@ -21,6 +21,8 @@ def reference_sql() -> dict[str, str]:
         "shard_lookup_replay": missed_keys.SHARD_LOOKUP_REPLAY_SQL,
         "shard_misplaced_rows": missed_keys.SHARD_MISPLACED_ROWS_SQL,
         "shard_key_variants": missed_keys.SHARD_KEY_VARIANTS_SQL,
+        "sensor_hourly_temperature": sensors.SENSOR_HOURLY_TEMPERATURE_SQL,
+        "unanswered_questions": chat.UNANSWERED_QUESTIONS_SQL,
         "lookup_hotspots": missed_keys.LOOKUP_HOTSPOTS_SQL,
         "node_failure_plan": sharding.NODE_FAILURE_PLAN_SQL,
         "chat_rejects": chat.CHAT_REJECTS_SQL,

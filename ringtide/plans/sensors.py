@@ -47,6 +47,25 @@ def sensor_fault_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sensor_hourly_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest, mean and highest temperature per sensor and clock hour, from sound readings only.
+
+    Faulty temperatures and readings without a set clock are left out, repeated readings
+    count once, and ids that differ in case or surrounding spaces are one sensor.
+    """
+    readings = read_table(spark, tables_dir, "sensor_readings")
+    temperature = F.col("temperature")
+    finite = ~F.isnan(temperature) & (F.abs(temperature) != F.lit(float("inf")))
+    sound = readings.where(finite & (temperature != FAULT_TEMPERATURE) & (F.col("reading_ms") != 0)).select(
+        F.lower(F.btrim("sensor_id")).alias("sensor_id"), "reading_ms", "temperature"
+    )
+    hour = F.col("reading_ms") - F.pmod("reading_ms", F.lit(60 * MINUTE_MS))
+    return sound.distinct().groupBy("sensor_id", hour.alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.min("temperature").alias("min_temp"),
+        F.avg("temperature").alias("mean_temp"), F.max("temperature").alias("max_temp"),
+    )
+
+
 # DuckDB reference SQL over the table views, used by the tests as an independent check.
 SENSOR_MINUTE_COUNTS_SQL = """
 SELECT (CAST(floor(reading_ms / 60000.0) AS BIGINT) + 1) * 60000 AS window_end_ms, sensor_id, count(*) AS cnt
@@ -61,3 +80,12 @@ WITH per_value AS (
 )
 SELECT sensor_id, hour_start_ms, sum(n) AS n_readings, sum(n * is_faulty) AS n_faulty, sum(n - 1) AS n_repeated
 FROM per_value GROUP BY 1, 2"""
+
+SENSOR_HOURLY_TEMPERATURE_SQL = """
+SELECT sensor_id, hour_start_ms, count(*) AS n_readings, min(temperature) AS min_temp, avg(temperature) AS mean_temp,
+       max(temperature) AS max_temp
+FROM (
+  SELECT DISTINCT lower(trim(sensor_id)) AS sensor_id, reading_ms, temperature,
+         CAST(floor(reading_ms / 3600000) AS BIGINT) * 3600000 AS hour_start_ms
+  FROM sensor_readings WHERE isfinite(temperature) AND temperature <> 9999.0 AND reading_ms <> 0
+) GROUP BY ALL"""

@@ -22,6 +22,7 @@ from ringtide.plans.trending import TRENDING_TOPN_SQL, counts_sql, ranked_sql, r
 from ringtide.sources.tables import read_table
 
 TRENDING_DELAY_MS = 10_000
+CANDIDATE_DELAYS_S = (0, 10, 60, 600, 3600, 7200)
 SENSOR_DELAY_MS = 5_000
 WINDOWS_PER_ROW = 60
 ANSWER_MARK = "answer"
@@ -78,6 +79,60 @@ def trending_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def window_lateness(marked: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per ranked window, the longest delay in ms that still publishes it wrong; null if every delay gets it right.
+
+    ``marked`` has ``item_id``, ``timestamp`` and ``seen_ms``, the largest event time of earlier
+    seconds. A window's ranking comes out wrong exactly if a record of one of its ranked items
+    is left out: that lowers the item's count. Leaving out other items' records moves nothing up.
+    """
+    pane = _floor_to(F.col("timestamp"), MINUTE_MS)
+    latest = marked.groupBy("item_id", pane.alias("pane")).agg(F.max("seen_ms").alias("seen_ms"))
+    first_end = F.col("pane") + F.lit(MINUTE_MS)
+    last_end = F.least(F.col("pane") + F.lit(WINDOWS_PER_ROW * MINUTE_MS), _floor_to(F.col("seen_ms"), MINUTE_MS))
+    missed = (
+        latest.where(F.col("seen_ms") >= first_end)
+        .select("item_id", "seen_ms", F.explode(F.sequence(first_end, last_end, F.lit(MINUTE_MS))).alias("window_end_ms"))
+        .groupBy("window_end_ms", "item_id")
+        .agg(F.max(F.col("seen_ms") - F.col("window_end_ms")).alias("behind_ms"))
+    )
+    return (
+        ranked.select("window_end_ms", "item_id")
+        .join(missed, ["window_end_ms", "item_id"], "left")
+        .groupBy("window_end_ms")
+        .agg(F.max("behind_ms").alias("behind_ms"))
+    )
+
+
+def watermark_delay_choice(spark: SparkSession, tables_dir: str, delays_s: tuple[int, ...] = CANDIDATE_DELAYS_S) -> DataFrame:
+    """What each candidate watermark delay costs: late and lost records, and windows published with a wrong top 5.
+
+    The topic is decoded and counted once. How far a record or window lies behind the event
+    times already seen tells for every delay at once whether it comes out right.
+    """
+    marked = marked_topic_records(spark, tables_dir).where(F.col("answer").contains(ANSWER_MARK)).select(
+        F.col("answer").alias("item_id"), "timestamp", (F.col("watermark_ms") + F.lit(TRENDING_DELAY_MS)).alias("seen_ms")
+    )
+    full = top_n_per_window(sliding_counts(marked, F.col("item_id"), F.col("timestamp")), 5)
+    behind_first = F.col("seen_ms") - _floor_to(F.col("timestamp"), MINUTE_MS) - F.lit(MINUTE_MS)
+    behind_last = behind_first - F.lit((WINDOWS_PER_ROW - 1) * MINUTE_MS)
+
+    def per_delay(rows: DataFrame, **behind) -> DataFrame:
+        counts = [
+            F.struct(
+                F.lit(delay).cast("bigint").alias("delay_s"),
+                *[F.count_if(by >= F.lit(delay * 1000)).alias(name) for name, by in behind.items()],
+                F.count(F.lit(1)).alias("n_rows"),
+            )
+            for delay in delays_s
+        ]
+        return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+    records = per_delay(marked, n_late=behind_first, n_lost=behind_last).drop("n_rows")
+    windows = per_delay(window_lateness(marked, full), n_wrong=F.col("behind_ms")).withColumnRenamed("n_rows", "n_windows")
+    return records.join(windows, "delay_s").select("delay_s", "n_late", "n_lost", "n_windows", "n_wrong")
+
+
 def late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records that the watermark shut out of at least one of their 60 windows.
 
@@ -180,6 +235,25 @@ SELECT window_end_ms, item_id, p.cnt AS stream_cnt, p.rnk AS stream_rnk, f.cnt A
 FROM published p FULL JOIN final f USING (window_end_ms, item_id)
 WHERE p.cnt IS DISTINCT FROM f.cnt OR p.rnk IS DISTINCT FROM f.rnk"""
 
+def _delay_sql(delay_s: int) -> str:
+    """One candidate delay's row, by ranking every window again as the stream would under it."""
+    kept = f"(SELECT answer AS item_id, ts_ms, wm + {TRENDING_DELAY_MS - delay_s * 1000} AS wm FROM marked WHERE contains(answer, 'answer'))"
+    end = "(CAST(floor(ts_ms / 60000.0) AS BIGINT) + {}) * 60000"
+    return f"""
+SELECT CAST({delay_s} AS BIGINT) AS delay_s,
+       (SELECT count(*) FROM {kept} WHERE wm >= {end.format(1)}) AS n_late,
+       (SELECT count(*) FROM {kept} WHERE wm >= {end.format(60)}) AS n_lost,
+       (SELECT count(DISTINCT window_end_ms) FROM final) AS n_windows,
+       (SELECT count(DISTINCT window_end_ms)
+        FROM ({ranked_sql(counts_sql(kept, admitted=True), 5)}) p FULL JOIN final f USING (window_end_ms, item_id)
+        WHERE p.cnt IS DISTINCT FROM f.cnt OR p.rnk IS DISTINCT FROM f.rnk) AS n_wrong"""
+
+
+WATERMARK_DELAY_CHOICE_SQL = (
+    "WITH" + topic_rule_cte() + ", final AS (" + ranked_sql(counts_sql(KEPT_MARKED), 5) + ")"
+    + " UNION ALL ".join(map(_delay_sql, CANDIDATE_DELAYS_S))
+)
+
 LATE_DROPS_SQL = (
     "WITH" + topic_rule_cte() + """
 SELECT topic, "partition", "offset", answer AS item_id, ts_ms AS "timestamp", wm AS watermark_ms,

@@ -35,6 +35,7 @@ def reference_sql() -> dict[str, str]:
         "trending_all_sources": trending.TRENDING_ALL_SOURCES_SQL,
         "trending_jdbc": trending.TRENDING_JDBC_SQL,
         "late_drops": lateness.LATE_DROPS_SQL,
+        "watermark_delay_choice": lateness.WATERMARK_DELAY_CHOICE_SQL,
         "sensor_late_rows": lateness.SENSOR_LATE_ROWS_SQL,
         "trending_topn_stream": lateness.STREAM_TOPN_SQL,
         "trending_restart": lateness.STREAM_TOPN_SQL,

@@ -49,6 +49,7 @@ def reference_sql() -> dict[str, str]:
         "topic_audit_stream": topic.TOPIC_AUDIT_SQL,
         "topic_audit_history": topic.TOPIC_AUDIT_HISTORY_SQL,
         "legacy_ingest_stream": chat.LEGACY_CHAT_DECODE_SQL,
+        "shard_store_stream": missed_keys.SHARD_STORE_SQL,
         "shard_export": sharding.SHARD_EXPORT_SQL,
         "trending_rank_changes": trending.TRENDING_RANK_CHANGES_SQL,
         "chat_filter": trending.CHAT_FILTER_SQL,

@@ -11,6 +11,8 @@ in a text that holds the entity.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ PATTERNS = {
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"[\p{L}\p{N}]++"
 REACH = 120  # characters on either side of an entity that count as close by
+BLOCK = 8192  # characters of a text that are rewritten at a time; more than REACH
+RUN = 256
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def matches(text: Column, pattern: str, base: Column | int = 0) -> Column:
@@ -40,16 +49,32 @@ def matches(text: Column, pattern: str, base: Column | int = 0) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.slice(F.split(text, pattern, -1), 1, F.size(values))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    first = F.struct((F.lit(0) + base).cast("int").alias("at"), none.alias("found"))
+    pairs = F.arrays_zip(between.alias("between"), values.alias("value"))
 
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.length(pair["between"])
-        end = start + F.length(pair["value"])
-        one = F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))
-        return F.struct(end.alias("at"), F.concat(so_far["found"], one).alias("found"))
+    def total(lengths: Column, start: Column | int, count: Column | int) -> Column:
+        return F.aggregate(F.slice(lengths, F.lit(1) + start, F.lit(0) + count), F.lit(0), lambda so_far, length: so_far + length)
 
-    pairs = F.arrays_zip(between.alias("between"), values.alias("value"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, first, add)["found"]).otherwise(none)
+    def placed(known: Column) -> Column:
+        """The matches, each at the sum of the lengths before it: those of whole runs, then of its own run."""
+
+        def place(pair: Column, i: Column) -> Column:
+            run = F.floor(i / RUN).cast("int")
+            end = base + total(known["runs"], 0, run) + total(known["lengths"], run * RUN, i % RUN + 1)
+            return F.struct((end - F.length(pair["value"])).cast("int").alias("start"), end.cast("int").alias("end"), pair["value"].alias("value"))
+
+        return F.transform(known["pairs"], place)
+
+    def with_runs(known: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(known["lengths"]), F.lit(RUN))
+        runs = F.transform(starts, lambda start: total(known["lengths"], start, RUN))
+        return once(F.struct(known["pairs"].alias("pairs"), known["lengths"].alias("lengths"), runs.alias("runs")), placed)
+
+    def with_lengths(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda pair: F.length(pair["between"]) + F.length(pair["value"]))
+        return once(F.struct(pairs.alias("pairs"), lengths.alias("lengths")), with_runs)
+
+    found = once(pairs, with_lengths)
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def digits(value: Column) -> Column:
@@ -90,16 +115,50 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*map(tagged, PATTERNS)))
 
 
-def _neighbours(text: Column, entity: Column, words: int) -> Column:
-    """The whole words next to an entity, up to ``words`` and ``REACH`` characters on either side."""
-    begin = F.greatest(entity["start"] - REACH, F.lit(0))
+def _rewritten(text: Column, spans: Column, new: Callable[[Column, Column, Column], Column]) -> Column:
+    """The text as an array of blocks, with ``new(span, at, length)`` in place of the spans, which are ordered by start.
+
+    ``at`` is where the span begins that is not replaced yet, in this block, and
+    ``length`` what is left of it there. Finding a place in a string takes a walk from its
+    start, so long texts are worked on in blocks.
+    """
+
+    def rewrite(block: Column, i: Column) -> Column:
+        base = i * BLOCK
+        inside = F.filter(spans, lambda span: (span["start"] < base + BLOCK) & (span["end"] > base))
+        first = F.struct(base.alias("at"), F.lit("").alias("out"))
+
+        def add(so_far: Column, span: Column) -> Column:
+            end = F.greatest(F.least(span["end"], base + BLOCK), so_far["at"])
+            start = F.greatest(span["start"], so_far["at"])
+            between = F.substring(block, so_far["at"] - base + 1, start - so_far["at"])
+            return F.struct(end.alias("at"), F.concat(so_far["out"], between, new(span, start, end - start)).alias("out"))
+
+        def finish(done: Column) -> Column:
+            return F.concat(done["out"], F.substring(block, done["at"] - base + 1, F.lit(BLOCK)))
+
+        return F.when(F.size(inside) == 0, block).otherwise(F.aggregate(inside, first, add, finish))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0)), rewrite)
+
+
+def _neighbours(blocks: Column, entity: Column, words: int) -> Column:
+    """The whole words next to an entity, up to ``words`` and ``REACH`` characters on either side.
+
+    ``blocks`` are those of the text without its entities.
+    """
+
+    def part(start: Column, length: Column) -> Column:
+        i = F.floor(start / BLOCK).cast("int")
+        return F.substring(F.concat(F.get(blocks, i), F.coalesce(F.get(blocks, i + 1), F.lit(""))), start - i * BLOCK + 1, length)
+
+    begin, limit = F.greatest(entity["start"] - REACH, F.lit(0)), entity["end"] + REACH
     before = F.filter(
-        matches(F.substring(text, begin + 1, entity["start"] - begin), WORD, begin),
-        lambda m: (m["start"] > begin) | (begin == 0),
+        once(part(begin, entity["start"] - begin), lambda near: matches(near, WORD, begin)), lambda m: (m["start"] > begin) | (begin == 0)
     )
-    limit = entity["end"] + REACH
-    after = F.filter(matches(F.substring(text, entity["end"] + 1, F.lit(REACH)), WORD, entity["end"]), lambda m: m["end"] < limit)
-    return F.concat(F.slice(before, F.greatest(F.size(before) - words, F.lit(0)) + 1, words), F.slice(after, 1, words))
+    near_after = F.coalesce(part(entity["end"], F.lit(REACH)), F.lit(""))
+    after = F.filter(once(near_after, lambda near: matches(near, WORD, entity["end"])), lambda m: m["end"] < limit)
+    return once(before, lambda before: F.concat(F.slice(before, F.greatest(F.size(before) - words, F.lit(0)) + 1, words), F.slice(after, 1, words)))
 
 
 def _disclosing(documents: DataFrame, beside: DataFrame, n_words: int, disclosure: float, contexts: int) -> DataFrame:
@@ -119,19 +178,6 @@ def _disclosing(documents: DataFrame, beside: DataFrame, n_words: int, disclosur
     return pairs.join(terms, "term").join(seen, "entity").where(shared >= disclosure * own).select("entity", "term")
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """``text`` with spaces in place of the spans, which are ordered by start."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def add(so_far: Column, span: Column) -> Column:
-        between = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        blank = F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(span["start"], so_far["at"]), F.lit(0)))
-        return F.struct(F.greatest(span["end"], so_far["at"]).alias("at"), F.concat(so_far["out"], between, blank).alias("out"))
-
-    done = F.aggregate(spans, start, add)
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-
-
 def _disclosing_in_texts(rows: DataFrame, disclosure: float, contexts: int) -> DataFrame:
     """The pairs ``entity``, ``term`` in which the term discloses the entity, counted per text.
 
@@ -143,7 +189,9 @@ def _disclosing_in_texts(rows: DataFrame, disclosure: float, contexts: int) -> D
     n_texts = rows.count()
     word_pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
     held = stored(
-        texts.where("entities IS NOT NULL").select("row", F.array_min(word_pairs).alias("context"), F.explode("entities").alias("entity")),
+        texts.where("entities IS NOT NULL")
+        .select("row", F.array_min(word_pairs).alias("context"), "entities")  # once per text, not per entity
+        .select("row", "context", F.explode("entities").alias("entity")),
         "entities-in-texts",
     )
     often = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.count_distinct("context").alias("n")).where(F.col("n") >= contexts)
@@ -169,7 +217,7 @@ def _disclosing_in_texts(rows: DataFrame, disclosure: float, contexts: int) -> D
 
 
 def find_private_data(documents: DataFrame, disclosure: float = 0.9, contexts: int = 3, words: int = 5) -> DataFrame:
-    """``doc_id`` and ``spans`` (``start``, ``rank``, ``end``, ``kind``, in order) of every row.
+    """``doc_id``, ``spans`` (``start``, ``rank``, ``end``, ``kind``, in order) and the ``redacted`` text of every row.
 
     ``documents`` needs ``doc_id`` and ``text``. A word of a text that holds an entity
     is a span of kind ``term``, wherever it stands, if it discloses at least the share
@@ -179,24 +227,30 @@ def find_private_data(documents: DataFrame, disclosure: float = 0.9, contexts: i
     anywhere in the text. Null and empty texts have no spans; repeated rows are
     searched one by one. Offsets count code points, ends are exclusive.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = documents.select("doc_id", text.alias("text")).withColumn("entities", entities(F.col("text")))
-    around = F.transform(
-        "entities",
-        lambda e: F.struct(
-            F.concat_ws(":", e["kind"], F.when(e["kind"] == "email", F.lower(e["value"])).otherwise(F.regexp_replace(e["value"], "[^0-9.]", ""))).alias("entity"),
-            e["start"].alias("at"),
-            F.filter(
-                _neighbours(F.col("text"), e, words),
-                lambda m: ~F.exists("entities", lambda other: (m["start"] < other["end"]) & (m["end"] > other["start"])),
-            ).alias("words"),
-        ),
-    )
+    text = F.col("text")
+
+    def around(e: Column, blocks: Column) -> Column:
+        value = F.when(e["kind"] == "email", F.lower(e["value"])).otherwise(F.regexp_replace(e["value"], "[^0-9.]", ""))
+        return F.struct(F.concat_ws(":", e["kind"], value).alias("entity"), e["start"].alias("at"), _neighbours(blocks, e, words).alias("words"))
+
+    def searched(found: Column) -> Column:
+        """What is kept of a text, given its entities; its own words only if it has any."""
+        some = F.size(found) > 0
+        blank = _rewritten(text, found, lambda span, at, length: F.repeat(F.lit(" "), length))
+        beside = once(
+            blank,
+            lambda blocks: F.struct(F.transform(found, lambda e: around(e, blocks)).alias("around"), F.array_join(blocks, "").alias("rest")),
+        )
+        return F.struct(
+            F.transform(found, lambda e: e.dropFields("value")).alias("spans"), F.when(some, beside).alias("beside"), F.when(some, text).alias("original")
+        )
+
+    # As a generator, the search is done once per row, not once per column that it gives.
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = stored(
-        found.select(
+        texts.select("doc_id", "text", F.inline(F.array(once(entities(text), searched)))).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", F.size(F.split("text", " ")).alias("n_words"),
-            F.transform("entities", lambda e: e.dropFields("value")).alias("spans"),
-            F.when(F.size("entities") > 0, around).alias("around"), _blanked(F.col("text"), F.col("entities")).alias("rest"),
+            "spans", "beside.around", F.coalesce("beside.rest", "text").alias("rest"), F.col("original").alias("text"),
         ),
         "entities",
     )
@@ -230,9 +284,9 @@ def find_private_data(documents: DataFrame, disclosure: float = 0.9, contexts: i
             ).alias("terms")
         )
     )
-    return rows.join(terms, "row", "left").select(
-        "doc_id", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms"))).alias("spans")
-    )
+    every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms")))
+    marked = rows.join(terms, "row", "left").select("doc_id", every.alias("spans"), F.coalesce("text", "rest").alias("text"))
+    return marked.select("doc_id", "spans", redact(F.col("text"), F.col("spans")).alias("redacted"))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -241,12 +295,8 @@ def redact(text: Column, spans: Column) -> Column:
     ``spans`` are those that ``find_private_data`` returns; where they overlap, the
     part not yet replaced is dropped.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def add(so_far: Column, span: Column) -> Column:
-        between = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        label = F.when((span["kind"] == "term") | (span["start"] < so_far["at"]), "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(F.greatest(span["end"], so_far["at"]).alias("at"), F.concat(so_far["out"], between, label).alias("out"))
+    def label(span: Column, at: Column, length: Column) -> Column:
+        return F.when((span["kind"] == "term") | (span["start"] < at), "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
 
-    done = F.aggregate(spans, start, add)
-    return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(_rewritten(text, spans, label), ""))

@@ -77,6 +77,15 @@ def test_private_data_and_the_names_beside_it(spark):
     assert clean == "Mail [email], call [phone]; 10.0.0.256 or [ip], card [card] x"
 
 
+def test_private_data_all_along_a_long_text(spark):
+    # Made-up addresses; some of them lie across the blocks in which long texts are rewritten.
+    text = " ".join(f"Größe😀 user{i}@mail{i % 97}.example w{'x' * (i % 11)}" for i in range(3000))
+    address = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    found = find_private_data(documents(spark, [(1, text), (2, None)])).where("doc_id = 1").first()
+    assert [(s.kind, s.start, s.end) for s in found.spans] == [("email", *m.span()) for m in address.finditer(text)]
+    assert found.redacted == address.sub("[email]", text)
+
+
 def test_names_far_from_an_address_are_marked_throughout_its_texts(spark):
     # Made-up names and addresses.
     rows = [(i, f"Zorvald {sentence(i, 60)} zorvald, {sentence(50 + i, 60)} zed@mail.example") for i in range(1, 6)]

@@ -8,7 +8,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -55,6 +57,23 @@ def test_scores_do_not_depend_on_how_counts_are_spread(spark, monkeypatch):
         assert got[4:] == pytest.approx(expected[4:])
 
 
+@pytest.mark.parametrize("first", ["Zero", None])
+def test_texts_keep_their_words_when_a_batch_is_cut_into_blocks(monkeypatch, first):
+    texts = [first, *(f"Word{i} " * i + "É\x0bend" for i in range(40))]
+    batch = pa.RecordBatch.from_pydict(
+        {"doc_id": [*range(41)], "text": pa.array(texts, pa.string()), "training": [True] * 41}
+    )
+    monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", 300)
+    got = []
+    for block in ngram_lm._blocks(iter([batch])):
+        row = block.to_pylist()[0]
+        keys = ngram_lm.unsqueeze(row["words"], np.uint64)[ngram_lm.unsqueeze(row["tokens"], np.uint32)]
+        got += [part.tolist() for part in np.split(keys, np.cumsum(row["n_tokens"])[:-1])]
+        assert len(row["doc_ids"]) < 41
+    words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) for text in texts]
+    assert got == [[ngram_lm.START, *(xxhash.xxh64_intdigest(w) | 1 for w in found), ngram_lm.END] for found in words]
+
+
 def test_mixture_weights_follow_the_better_estimate():
     weights = ngram_lm.learn_weights(np.array([3, 3, 5]), np.array([160, ngram_lm.UNSEEN, -160]), np.array([80, 20, 10]))
     assert weights[3] == pytest.approx(0.8, abs=0.01) and weights[5] < 0.01

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -74,6 +75,21 @@ def test_texts_keep_their_words_when_a_batch_is_cut_into_blocks(monkeypatch, fir
     assert got == [[ngram_lm.START, *(xxhash.xxh64_intdigest(w) | 1 for w in found), ngram_lm.END] for found in words]
 
 
+def test_counting_a_full_block_takes_little_memory():
+    words = np.char.add("w", np.random.default_rng(1).integers(0, 10**5, 2_000_000).astype(str))
+    texts = [" ".join(part) for part in np.array_split(words, 2000)]  # several blocks
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(2000)], "text": texts, "training": [True] * 2000})
+    block = next(ngram_lm._blocks(iter([batch]))).append_column("block", pa.array([0]))
+    tracemalloc.start()
+    try:
+        asked = sum(part.num_rows for part in ngram_lm._ask(2, 4)(iter([block])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert asked == 16
+    assert peak < 64 << 20
+
+
 def test_mixture_weights_follow_the_better_estimate():
     weights = ngram_lm.learn_weights(np.array([3, 3, 5]), np.array([160, ngram_lm.UNSEEN, -160]), np.array([80, 20, 10]))
     assert weights[3] == pytest.approx(0.8, abs=0.01) and weights[5] < 0.01

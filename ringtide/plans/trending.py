trending_question_answers: count answers only near rankings of their question

Symptom: The job shuffled 384 MB for 2.0 million messages (0.05 GB) and broadcast the whole ranking, 21 MB, which grows with the time covered.
Evidence: 215 MB of it were question-answer pairs, counted for every question in every window, although only the five ranked questions of a window are returned.
Fix: Pairs are counted only from records in the clock hours of windows that rank their question. What is broadcast is one row per such question and hour, and the ranking is joined after the answers are summed up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 792 s, shuffle 3.74 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 1208 -> 906 MB; at 6 GB of input CPU 3890 -> 2308 s, shuffle 15.63 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 952 -> 570 MB; with hot keys, at 1 GB of input CPU 1238 -> 800 s, shuffle 3.74 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1208 -> 906 MB.

@@ -141,22 +141,20 @@ def sink_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trending_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent answer to each of the top 5 questions of every sliding hour window.
 
-    Question-answer pairs are counted per window like single items, and meet the few
-    ranked questions before anything is exchanged by window.
+    Question-answer pairs are counted per window like single items, but only from records
+    that lie within an hour's reach of a window that ranks their question.
     """
     kept = topic_records(spark, tables_dir).where(answer_filter(F.col("answer")) & F.col("question").isNotNull())
     records = kept.select("question", "answer", "timestamp").checkpoint()
     ranked = top_n_per_window(trending_counts(records, item="question"), TOP_N).select(
         "window_end_ms", "rnk", F.col("item_id").alias("question"), F.col("cnt").alias("question_cnt")
-    )
-    pairs = sliding_counts(records, F.struct("question", "answer"), F.col("timestamp")).select(
-        "window_end_ms", "item_id.question", "item_id.answer", "cnt"
-    )
+    ).checkpoint()
+    pairs = sliding_counts(
+        records_near_ranking(records, ranked), F.struct("question", "answer"), F.col("timestamp")
+    ).select("window_end_ms", "item_id.question", "item_id.answer", "cnt")
     best = F.min(F.struct((-F.col("cnt")).alias("fewer"), "answer")).alias("best")
     return (
-        pairs.join(checked_broadcast(ranked), ["window_end_ms", "question"])
-        .groupBy("window_end_ms", "rnk", "question", "question_cnt")
-        .agg(best)
+        ranked.join(pairs.groupBy("window_end_ms", "question").agg(best), ["window_end_ms", "question"])
         .select(
             "window_end_ms", "rnk", "question", "question_cnt",
             F.col("best.answer").alias("answer"), (-F.col("best.fewer")).alias("answer_cnt"),
@@ -164,6 +162,19 @@ def trending_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def records_near_ranking(records: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The records of clock hours that a window ranking their question overlaps.
+
+    These include all records that such a window counts. A question takes one row an hour here,
+    however many windows rank it.
+    """
+    first_hour = F.floor((F.col("window_end_ms") - F.lit(HOUR_MS)) / F.lit(HOUR_MS))
+    last_hour = F.floor((F.col("window_end_ms") - F.lit(1)) / F.lit(HOUR_MS))
+    hours = ranked.select("question", F.explode(F.sequence(first_hour, last_hour)).alias("hour")).distinct()
+    timed = records.withColumn("hour", F.floor(F.col("timestamp") / F.lit(HOUR_MS)))
+    return timed.join(checked_broadcast(hours), ["question", "hour"], "left_semi")
+
+
 def rank_changes(ranked: DataFrame, slide_ms: int = MINUTE_MS) -> DataFrame:
     """Items that entered or left the ranking between consecutive window ends.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import re
 
 from collections import Counter
@@ -10,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ringtide.operators.windows import sliding_counts, top_n_per_window
+from ringtide.operators.windows import HOUR_MS, sliding_counts, top_n_per_window
+from ringtide.plans import trending
 
 MIN = 60_000
 
@@ -84,3 +87,36 @@ def test_counts_are_spread_by_hour_and_item_and_ranked_after_a_group_limit(spark
     assert re.search(r"Exchange hashpartitioning\(end_block#\d+L?, item_id#\d+", plan)
     assert re.search(r"Exchange hashpartitioning\(end_block#\d+L?, window_end_ms#\d+", plan)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_only_records_near_a_ranking_of_their_question_are_counted_again(spark):
+    ranked = spark.createDataFrame(
+        [(5 * HOUR_MS, "q"), (9 * HOUR_MS + MIN, "q"), (5 * HOUR_MS, "")], "window_end_ms bigint, question string"
+    )
+    rows = [(q, h * HOUR_MS + ms) for q in ("q", "", "other") for h in range(-1, 12) for ms in (0, HOUR_MS - 1)]
+    records = spark.createDataFrame([*rows, *rows, (None, 4 * HOUR_MS)], "question string, timestamp bigint")
+    near = Counter((r.question, r.timestamp // HOUR_MS) for r in trending.records_near_ranking(records, ranked).collect())
+    assert near == {("q", 4): 4, ("q", 8): 4, ("q", 9): 4, ("", 4): 4}
+
+
+def test_answers_to_ranked_questions_match_brute_force(spark, tmp_path):
+    # Chat turns made up for this test: blank, missing and repeated texts, ties, and two quiet hours.
+    turns = [
+        (f"q{i % 7}" if i % 11 else ("", None)[i % 2], f"answer {i % 3}" if i % 5 else "none", (i % 3 * 3 * 60 + i * 7 % 130) * MIN - i)
+        for i in range(120)
+    ]
+    turns += turns[:30]
+    sent = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    values = [bytearray(json.dumps({"question": q, "answer": a, "timestamp": t}).encode()) for q, a, t in turns]
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    messages = [(None, v, "chat", 0, i, sent, 0) for i, v in enumerate([*values, None])]
+    spark.createDataFrame(messages, columns).write.parquet(str(tmp_path / "chat_messages.parquet"))
+
+    kept = [(q, a, t) for q, a, t in turns if q is not None and "answer" in a]
+    pairs = brute_counts([((q, a), t) for q, a, t in kept], 60, 1)
+    expected = set()
+    for end, question, count, rank in brute_topn(brute_counts([(q, t) for q, _, t in kept], 60, 1), 5):
+        fewer, answer = min((-n, a) for (e, (q, a)), n in pairs.items() if (e, q) == (end, question))
+        expected.add((end, rank, question, count, answer, -fewer))
+    got = [tuple(r) for r in trending.trending_question_answers(spark, str(tmp_path)).collect()]
+    assert len(got) == len(expected) and set(got) == expected

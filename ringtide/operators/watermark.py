trending_topn_stream: cache each batch once and sum up its seconds once

Symptom: For one result the job scanned cached rows 11 times, kept two copies of every batch in memory, and ran the maxima per arrival second twice.
Evidence: The decoded batch was cached with all message texts, then its accepted records were cached again. The watermarks joined the table of seconds to itself, and both sides were computed from the rows.
Fix: One narrow copy serves the quarantine and the counts; only rejects keep their message in it. The table of seconds is written to the checkpoint folder once, and the days' maxima are read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 1041 s, shuffle 0.97 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.21 GB, longest task 62 -> 50 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 4314 -> 3485 s, shuffle 4.24 -> 3.92 GB, spill 1.17 -> 1.05 GB, read 19.23 -> 12.76 GB, longest task 94 -> 72 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 1121 -> 1083 s, shuffle 0.97 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.21 GB, longest task 58 -> 53 s, peak JVM execution memory of a task 772 -> 570 MB.

@@ -10,8 +10,8 @@ exclusive running maximum over arrival seconds. It is computed on the
 per-second maxima (one row per arrival second, bounded by the time span, not by
 the data volume) in two levels: a running maximum inside each arrival day,
 plus the running maximum of the earlier days' maxima. The per-second table is
-materialised in the checkpoint folder and joined back by arrival second,
-broadcast when its checked size allows.
+materialised in the checkpoint folder, so the rows are summed up once, and joined
+back by arrival second, broadcast when its checked size allows.
 """
 
 from __future__ import annotations
@@ -51,25 +51,24 @@ def batch_watermarks(
         Window.unboundedPreceding, -1
     )
     earlier_days = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+    # Materialised, as the days' maxima and the result both read it.
+    in_day = per_second.select(
+        "arrival_second",
+        "arrival_day",
+        "second_max",
+        F.max("second_max").over(earlier_in_day).alias("before_in_day"),
+    ).checkpoint()
     day_prefix = (
-        per_second.groupBy("arrival_day")
+        in_day.groupBy("arrival_day")
         .agg(F.max("second_max").alias("day_max"))
         .select("arrival_day", F.max("day_max").over(earlier_days).alias("before_day"))
     )
     carried = F.lit(carried_max_ms).cast("bigint")
-    return (
-        per_second.select(
-            "arrival_second",
-            "arrival_day",
-            "second_max",
-            F.max("second_max").over(earlier_in_day).alias("before_in_day"),
-        )
-        .join(day_prefix, "arrival_day")
-        .select(
-            "arrival_second",
-            "second_max",
-            (F.greatest("before_in_day", "before_day", carried) - F.lit(delay_ms)).alias("watermark_ms"),
-        )
+    # One row a day, so it is small however much arrives.
+    return in_day.join(F.broadcast(day_prefix), "arrival_day").select(
+        "arrival_second",
+        "second_max",
+        (F.greatest("before_in_day", "before_day", carried) - F.lit(delay_ms)).alias("watermark_ms"),
     )
 
 

@@ -67,7 +67,7 @@ class WindowRule:
 
 
 Emitter = Callable[[DataFrame, str], None]
-# A prepared micro-batch: its rows, or its rows and the cached frames to release afterwards.
+# A prepared micro-batch: its rows, or its rows and the cached frames they are read from, to release afterwards.
 Prepared = DataFrame | tuple[DataFrame, list[DataFrame]]
 
 
@@ -124,8 +124,8 @@ class WindowedCounter:
     """``foreachBatch`` handler: per-arrival-second watermarks, window counts, emission.
 
     ``prepare`` turns a micro-batch into rows with ``item_id`` (null for rows that
-    only advance time), ``event_ms`` and ``arrival_time``; it may also return
-    frames it cached, which are released when the batch is done.
+    only advance time), ``event_ms`` and ``arrival_time``. If it cached them, it also
+    returns the cached frames, which are released when the batch is done.
     """
 
     def __init__(
@@ -148,9 +148,9 @@ class WindowedCounter:
         seen, open_panes = self.state.load(batch_id - 1)
         prepared = self.prepare(batch, batch_id)
         rows, held = prepared if isinstance(prepared, tuple) else (prepared, [])
-        keyed = rows.withColumn("arrival_second", arrival_second(F.col("arrival_time"))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        keyed = rows.withColumn("arrival_second", arrival_second(F.col("arrival_time")))
+        if not held:
+            held.append(keyed.persist(StorageLevel.MEMORY_AND_DISK))
         try:
             times = keyed.select("arrival_second", "event_ms")
             if seen.last_second is not None:
@@ -179,7 +179,6 @@ class WindowedCounter:
             self.emit(self._closed(merged, closing), str(batch_id))
             self.state.save(batch_id, seen, self._still_open(merged, closing))
         finally:
-            keyed.unpersist()
             for df in held:
                 df.unpersist()
 

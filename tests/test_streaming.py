@@ -13,11 +13,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ringtide.operators.watermark import batch_watermarks
 from ringtide.plans.lateness import stream_rule_topn
 from ringtide.plans.streams import run_trending_rankings
 from ringtide.sources.topic import ENVELOPE_SCHEMA, archive_stream
 from ringtide.streaming.audit import AUDIT_SCHEMA, audit_at
-from ringtide.streaming.jobs import legacy_ingest, offset_committer, topic_audit
+from ringtide.streaming.jobs import legacy_ingest, offset_committer, topic_audit, trending_rows
+from ringtide.streaming.windowed import WindowedCounter, WindowRule
 
 ORIGIN = 1704067200000  # 2024-01-01 00:00:00 UTC, in epoch ms
 MIN = 60_000
@@ -225,3 +227,50 @@ def test_state_holds_one_row_per_item_and_minute(spark, tmp_path):
     run_trending_rankings(spark, archive_stream(spark, topic_dir), work, 5, input_ends=False)
     panes = spark.read.parquet(f"{work}/state/panes/batch_id=0")
     assert panes.count() == 6 and panes.agg(F.sum("n")).first()[0] == 180
+
+
+def test_a_batch_is_cached_once_and_only_rejects_keep_their_message(spark, tmp_path):
+    held = []
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = len(cached())
+
+    def prepare(batch, batch_id):
+        rows, frames = trending_rows(f"{tmp_path}/quarantine")(batch, batch_id)
+        held.extend(frames[0].collect())
+        return rows, frames
+
+    def emit(closed, label):
+        held.append(len(cached()) - before)
+
+    counter = WindowedCounter(spark, f"{tmp_path}/state", WindowRule(), prepare, emit)
+    counter(_envelope(spark, 0, [("answer-a", 5000), ("fallback", 6000), ("answer-a", 5000)], 0), 0)
+    *rows, kept = held
+    assert kept == 1
+    assert sorted((r.item_id or "", r.reason or "", bytes(r.value or "", "utf-8")) for r in rows) == [
+        ("", "", b""), ("", "malformed", b"{oops"), ("answer-a", "", b""), ("answer-a", "", b"")
+    ]
+    rejects = spark.read.parquet(f"{tmp_path}/quarantine/batch=0").collect()
+    assert [(r.topic, r.partition, r.offset, r.key, r.value, r.reason) for r in rejects] == [
+        ("qa.chat.records", 0, 3, None, "{oops", "malformed")
+    ]
+    assert len(cached()) == before
+
+
+def test_watermarks_follow_earlier_seconds_across_days(spark):
+    day = 86_400
+    rows = [(day - 1, 9000), (day - 1, 7000), (day, 5000), (day + 1, 20000), (3 * day, None), (3 * day + 5, 1), (None, 30000)]
+    seconds = spark.createDataFrame(rows, "second bigint, event_ms bigint")
+    for carried, first in ((None, None), (8000, 7000)):
+        marks = batch_watermarks(
+            seconds.where("second is not null"), F.col("second"), F.col("event_ms"), 1000, carried
+        )
+        assert {tuple(r) for r in marks.collect()} == {
+            (day - 1, 9000, first), (day, 5000, 8000), (day + 1, 20000, 8000), (3 * day, None, 19000), (3 * day + 5, 1, 19000)
+        }
+    # A record without an arrival time has no mark of its own, and comes before all days.
+    unknown = batch_watermarks(seconds, F.col("second"), F.col("event_ms"), 1000)
+    assert {r.arrival_second: r.watermark_ms for r in unknown.collect()} == dict.fromkeys(
+        (day - 1, day, day + 1, 3 * day, 3 * day + 5), 29000
+    )
+    plan = unknown._jdf.queryExecution().optimizedPlan().toString()
+    assert "event_ms" not in plan

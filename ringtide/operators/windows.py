trending_corrections: count on-time and late records in one pass

Symptom: The job shuffled 158 MB for 2.0 million messages (0.05 GB), and used 1759 CPU seconds a GB.
Evidence: The published and the final ranking each joined the watermarks, counted all records and ranked all windows, although few records are late. Each count shuffled 15 MB of panes and 41 MB of their copies.
Fix: One count gives, for each window and item, the records on time and the late ones. Items without late records in a window are ranked once for both rankings. Window counts of all jobs are now summed up in sorted order without two hash aggregates before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 801 s, shuffle 1.76 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 3134 -> 2614 s, shuffle 7.72 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 1074 -> 839 MB; with hot keys, at 1 GB of input CPU 1010 -> 773 s, shuffle 1.76 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 772 -> 604 MB.

@@ -21,7 +21,7 @@ Plan, chosen for large inputs:
 
 An optional per-row ``watermark`` column drops the windows whose end is at or
 below it, which is how a stream admits a late row into its still-open windows
-only.
+only. What late rows would add to the windows dropped can be counted alongside.
 """
 
 from __future__ import annotations
@@ -51,12 +51,14 @@ def window_panes(
     size_ms: int = HOUR_MS,
     slide_ms: int = MINUTE_MS,
     watermark_ms: Column | None = None,
+    late_too: bool = False,
 ) -> DataFrame:
     """Pane counts: (item_id, pane, first_end, last_end, n), end indices in slide units.
 
     ``first_end`` is the first window end index the rows count in; with a
     watermark it is the first end strictly above it. Rows that count in no window
-    are dropped here.
+    are dropped here. With ``late_too``, the windows that late rows missed follow as
+    panes of their own, whose rows are in ``n_late`` and not in ``n``.
     """
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
@@ -66,13 +68,25 @@ def window_panes(
     if watermark_ms is not None:
         above_wm = _floor_div_long(watermark_ms, slide_ms) + F.lit(1)
         first_end = F.when(watermark_ms.isNull(), first_end).otherwise(F.greatest(first_end, above_wm))
-    return (
-        records.select(item.alias("item_id"), pane.alias("pane"), first_end.alias("first_end"))
-        .where(F.col("first_end") <= F.col("pane") + F.lit(per_row))
+    rows = records.select(item.alias("item_id"), pane.alias("pane"), first_end.alias("first_end"))
+    counts_somewhere = F.col("first_end") <= F.col("pane") + F.lit(per_row)
+    panes = (
+        (rows if late_too else rows.where(counts_somewhere))
         .groupBy("item_id", "pane", "first_end")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("last_end", F.col("pane") + F.lit(per_row))
     )
+    if not late_too:
+        return panes
+    none = F.lit(0).cast("bigint")
+    counted = F.struct("first_end", "last_end", "n", none.alias("n_late"))
+    missed = F.struct(
+        (F.col("pane") + F.lit(1)).alias("first_end"),
+        F.least(F.col("first_end") - F.lit(1), "last_end").alias("last_end"),
+        none.alias("n"),
+        F.col("n").alias("n_late"),
+    )
+    return panes.select("item_id", "pane", F.inline(F.array(counted, missed))).where(F.col("first_end") <= F.col("last_end"))
 
 
 def sliding_counts(
@@ -83,21 +97,24 @@ def sliding_counts(
     slide_ms: int = MINUTE_MS,
     watermark_ms: Column | None = None,
     num_partitions: int | None = None,
+    late_too: bool = False,
 ) -> DataFrame:
     """Counts per window and item: (end_block, window_end_ms, item_id, cnt).
 
     The counting is spread by ``end_block`` and item, so a busy hour with many
     items is shared by many tasks. Rows with a null item are not counted.
+    With ``late_too``, ``late_cnt`` has the rows that the watermark kept out of the window.
     """
-    panes = window_panes(records.where(item.isNotNull()), item, time_ms, size_ms, slide_ms, watermark_ms)
+    panes = window_panes(records.where(item.isNotNull()), item, time_ms, size_ms, slide_ms, watermark_ms, late_too)
     return counts_of_panes(panes, size_ms, slide_ms, num_partitions)
 
 
 def counts_of_panes(
     panes: DataFrame, size_ms: int = HOUR_MS, slide_ms: int = MINUTE_MS, num_partitions: int | None = None
 ) -> DataFrame:
-    """The window counts, as in :func:`sliding_counts`, of panes (item_id, first_end, last_end, n)."""
+    """The window counts, as in :func:`sliding_counts`, of panes (item_id, first_end, last_end, n[, n_late])."""
     per_row = size_ms // slide_ms
+    counts = {"n": "cnt"} | ({"n_late": "late_cnt"} if "n_late" in panes.columns else {})
     blocks = panes.withColumn(
         "end_block",
         F.explode(
@@ -110,57 +127,61 @@ def counts_of_panes(
     parts = [num_partitions] if num_partitions else []
     block_start = F.col("end_block") * F.lit(per_row)
     lo = F.greatest(F.col("first_end"), block_start)
-    hi = F.least(F.col("last_end"), block_start + F.lit(per_row - 1))
-    # Each pane adds n to the window ends lo..hi of the block: +n at lo, -n after hi.
+    next_block = block_start + F.lit(per_row)
+    # Each pane adds n to its window ends in the block: +n at the first, -n after the last if the block goes on.
     changes = blocks.repartition(*parts, "end_block", "item_id").select(
         "end_block",
         "item_id",
         F.explode(
             F.array(
-                F.struct(lo.alias("at"), F.col("n").alias("delta")),
-                F.struct((hi + F.lit(1)).alias("at"), (-F.col("n")).alias("delta")),
+                F.struct(lo.alias("at"), *[F.col(n) for n in counts]),
+                F.struct((F.col("last_end") + F.lit(1)).alias("at"), *[(-F.col(n)).alias(n) for n in counts]),
             )
         ).alias("change"),
-    )
-    per_end = changes.groupBy("end_block", "item_id", F.col("change.at").alias("at")).agg(
-        F.sum("change.delta").alias("delta")
-    )
+    ).where(F.col("change.at") < next_block)
+    # The sums take in all changes at the same window end.
     along = Window.partitionBy("end_block", "item_id").orderBy("at")
-    runs = per_end.select(
+    runs = changes.select("end_block", "item_id", "change.*").select(
         "end_block",
         "item_id",
         "at",
-        F.sum("delta").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"),
-        F.lead("at").over(along).alias("next_at"),
-    ).where(F.col("cnt") > 0)
-    # A run's count holds for every window end from its change up to the next change.
-    ends = runs.select(
+        *[
+            F.sum(n).over(along.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias(cnt)
+            for n, cnt in counts.items()
+        ],
+        F.coalesce(F.lead("at").over(along), next_block).alias("next_at"),
+    )
+    # A run's count holds for every window end from its last change up to the next one.
+    counted = sum((F.col(cnt) for cnt in counts.values()), F.lit(0)) > 0
+    ends = runs.where((F.col("next_at") > F.col("at")) & counted).select(
         "end_block",
         F.explode(F.sequence(F.col("at"), F.col("next_at") - F.lit(1))).alias("end_index"),
         "item_id",
-        F.col("cnt").cast("bigint").alias("cnt"),
+        *[F.col(cnt).cast("bigint").alias(cnt) for cnt in counts.values()],
     )
     return ends.select(
-        "end_block", (F.col("end_index") * F.lit(slide_ms)).alias("window_end_ms"), "item_id", "cnt"
+        "end_block", (F.col("end_index") * F.lit(slide_ms)).alias("window_end_ms"), "item_id", *counts.values()
     )
 
 
-def top_n_per_window(counts: DataFrame, n: int = 5, keep_block: bool = False) -> DataFrame:
+def top_n_per_window(
+    counts: DataFrame, n: int = 5, keep_block: bool = False, parts: tuple[str, ...] = ("end_block",)
+) -> DataFrame:
     """Keep the ``n`` items with the highest count per window, numbered from 1.
 
     Ties are broken by item in ascending code-point (binary) order. ``counts``
     comes from :func:`sliding_counts`. Each task first keeps its own ``n`` best per
     window, so only these are exchanged for the ranking. ``keep_block`` keeps ``end_block`` for a
-    following per-window step.
+    following per-window step. Windows are ranked separately for each value of ``parts``.
     """
-    by_count = Window.partitionBy("end_block", "window_end_ms").orderBy(
+    by_count = Window.partitionBy(*parts, "window_end_ms").orderBy(
         F.col("cnt").desc(), F.col("item_id").asc()
     )
     return (
         counts.withColumn("rnk", F.row_number().over(by_count))
         .where(F.col("rnk") <= n)
         .select(
-            *(["end_block"] if keep_block else []),
+            *(parts if keep_block else []),
             "window_end_ms",
             "item_id",
             "cnt",

@@ -42,10 +42,12 @@ def marked_topic_records(spark: SparkSession, tables_dir: str, envelope: DataFra
     return with_batch_watermark(records, F.col("broker_time"), F.col("timestamp"), TRENDING_DELAY_MS)
 
 
-def admitted_counts(marked: DataFrame, item: str = "answer", size_ms: int = 60 * MINUTE_MS) -> DataFrame:
+def admitted_counts(
+    marked: DataFrame, item: str = "answer", size_ms: int = 60 * MINUTE_MS, late_too: bool = False
+) -> DataFrame:
     kept = marked.where(F.col("answer").contains(ANSWER_MARK))
     return sliding_counts(
-        kept, F.col(item), F.col("timestamp"), size_ms, MINUTE_MS, watermark_ms=F.col("watermark_ms")
+        kept, F.col(item), F.col("timestamp"), size_ms, MINUTE_MS, watermark_ms=F.col("watermark_ms"), late_too=late_too
     )
 
 
@@ -68,15 +70,37 @@ def ranking_corrections(published: DataFrame, final: DataFrame) -> DataFrame:
     return before.join(after, keys, "full").where(~same)
 
 
+# Which ranking of a window an item's count belongs to.
+IN_BOTH, PUBLISHED, FINAL = 0, 1, 2
+
+
+def published_and_final(counts: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Each window's top ``n`` without its late records, and with them, from (..., cnt, late_cnt).
+
+    Most items have no late records in a window, so they count the same in both rankings. The
+    best of these and the best of the others, by either count, hold both rankings.
+    """
+    one = F.struct(F.lit(IN_BOTH).alias("ranking"), "cnt")
+    two = [
+        F.struct(F.lit(PUBLISHED).alias("ranking"), "cnt"),
+        F.struct(F.lit(FINAL).alias("ranking"), (F.col("cnt") + F.col("late_cnt")).alias("cnt")),
+    ]
+    counted = F.when(F.col("late_cnt") > 0, F.array(*two)).otherwise(F.array(one))
+    entries = counts.select("window_end_ms", "item_id", F.inline(counted)).where(F.col("cnt") > 0)
+    best = top_n_per_window(entries, n, keep_block=True, parts=("ranking",)).checkpoint()
+    published, final = (
+        top_n_per_window(best.where(F.col("ranking").isin(IN_BOTH, which)), n, parts=()) for which in (PUBLISHED, FINAL)
+    )
+    return published, final
+
+
 def trending_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What to correct in the stream's published top 5 once late records are counted too.
 
-    Both rankings come from the same decoded records: as the watermark admitted them, and in full.
+    Both rankings come from one count of the decoded records.
     """
-    marked = marked_topic_records(spark, tables_dir)
-    return ranking_corrections(
-        top_n_per_window(admitted_counts(marked), 5), top_n_per_window(admitted_counts(marked.withColumn("watermark_ms", F.lit(None).cast("bigint"))), 5)
-    )
+    counts = admitted_counts(marked_topic_records(spark, tables_dir), late_too=True)
+    return ranking_corrections(*published_and_final(counts, 5))
 
 
 def window_lateness(marked: DataFrame, ranked: DataFrame) -> DataFrame:

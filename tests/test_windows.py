@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ringtide.operators.windows import HOUR_MS, sliding_counts, top_n_per_window
 from ringtide.plans import trending
+from ringtide.plans.lateness import published_and_final
 
 MIN = 60_000
 
@@ -70,6 +71,20 @@ def test_sliding_counts_and_topn_match_brute_force(spark, rows, window):
     assert got_admitted == dict(brute_counts([(i, t) for i, t, _ in rows], size, slide, [w for _, _, w in rows]))
 
 
+@settings(max_examples=12, deadline=None)
+@given(rows_strategy)
+def test_late_rows_are_counted_alongside_and_ranked_both_ways(spark, rows):
+    df = spark.createDataFrame(rows, "item string, t bigint, wm bigint")
+    counts = sliding_counts(df, F.col("item"), F.col("t"), watermark_ms=F.col("wm"), late_too=True)
+    full = brute_counts([(i, t) for i, t, _ in rows], 60, 1)
+    admitted = brute_counts([(i, t) for i, t, _ in rows], 60, 1, [w for _, _, w in rows])
+    got = {(r.window_end_ms, r.item_id): (r.cnt, r.late_cnt) for r in counts.collect()}
+    assert got == {k: (admitted[k], n - admitted[k]) for k, n in full.items()}
+    published, final = published_and_final(counts, 2)
+    assert sorted(tuple(r) for r in published.collect()) == sorted(brute_topn(+admitted, 2))
+    assert sorted(tuple(r) for r in final.collect()) == sorted(brute_topn(full, 2))
+
+
 def test_counts_sum_to_sixty_per_row(spark, sf_small):
     from ringtide.plans.trending import sliding_counts_job, topic_records
 
